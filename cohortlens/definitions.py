@@ -6,12 +6,14 @@ line ``-- uses: a, b`` makes other statements available as tables under their ow
 """
 
 import re
+from functools import cache
 from importlib import resources
 
 _FOLDERS = ("plans", "streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+@cache
 def statements() -> dict[str, str]:
     """The text of every statement, by name."""
     package = resources.files("cohortlens")

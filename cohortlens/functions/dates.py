@@ -46,22 +46,11 @@ def calendar_block(day: str, length: int) -> Column:
     return F.expr(f"floor(unix_date({day}) / {length:d})")
 
 
-def pack_interval(start: str, end: str) -> Column:
-    """One bigint that orders intervals by start, then by end with a missing end last.
+def end_of_earliest(start: str, end: str) -> Column:
+    """Aggregate: the end of the interval that starts first. Ties go to the earliest end, a missing one last.
 
-    It is null without a start. ``min`` over it runs as a hash aggregate with map-side combining,
-    whereas ``min`` over a struct or a ranking window would sort every row.
+    Both dates are packed into one bigint, over which ``min`` runs as a hash aggregate with map-side
+    combining. ``min`` over a struct, like a ranking window, would sort every row.
     """
-    return F.expr(
-        f"shiftleft(bigint(unix_date({start})), 32) + coalesce(unix_date({end}) + {_HALF_WORD}, {_LOW_WORD})"
-    )
-
-
-def packed_start(packed: str) -> Column:
-    """Start date of a :func:`pack_interval` value."""
-    return F.expr(f"date_from_unix_date(int(shiftright({packed}, 32)))")
-
-
-def packed_end(packed: str) -> Column:
-    """End date of a :func:`pack_interval` value."""
-    return F.expr(f"date_from_unix_date(int(nullif({packed} & {_LOW_WORD}, {_LOW_WORD}) - {_HALF_WORD}))")
+    packed = f"shiftleft(bigint(unix_date({start})), 32) + coalesce(unix_date({end}) + {_HALF_WORD}, {_LOW_WORD})"
+    return F.expr(f"date_from_unix_date(int(nullif(min({packed}) & {_LOW_WORD}, {_LOW_WORD}) - {_HALF_WORD}))")

@@ -58,7 +58,9 @@ def feature_balance(weighted: DataFrame) -> DataFrame:
     values = """concat(array(struct('age' AS feature, age AS value),
                              struct('index_year' AS feature, double(year(index_date)) AS value)),
                        transform(traits, trait -> struct(trait AS feature, 1D AS value)))"""
-    mean_squares = "try_divide(treated_squares, size.treated_before) + try_divide(other_squares, size.comparator_before)"
+    mean_squares = """try_divide(treated_squares, size.treated_before)
+                      + try_divide(comparator_squares, size.comparator_before)"""
+    pooled_variance = "greatest(mean_squares - pow(treated_before, 2) - pow(comparator_before, 2), 0) / 2"
     return (
         weighted.selectExpr("treated", "weight", f"inline({values})")
         .groupBy("feature")
@@ -66,7 +68,7 @@ def feature_balance(weighted: DataFrame) -> DataFrame:
             *named(
                 **{name: f"sum(value * {weight})" for name, weight in weights.items()},
                 treated_squares=f"sum(value * value * {weights['treated_before']})",
-                other_squares=f"sum(value * value * {weights['comparator_before']})",
+                comparator_squares=f"sum(value * value * {weights['comparator_before']})",
             )
         )
         .withColumn("size", arm_sizes.scalar())
@@ -75,7 +77,7 @@ def feature_balance(weighted: DataFrame) -> DataFrame:
             *(f"try_divide({name}, size.{name}) AS {name}" for name in weights),
             f"{mean_squares} AS mean_squares",
         )
-        .selectExpr("*", "sqrt(greatest(mean_squares - pow(treated_before, 2) - pow(comparator_before, 2), 0) / 2) AS sd")
+        .selectExpr("*", f"sqrt({pooled_variance}) AS sd")
         .selectExpr(
             "feature",
             *weights,

@@ -51,7 +51,10 @@ def solve_rate_ratios(terms: DataFrame) -> DataFrame:
         .selectExpr("*", f"int(rint(log_odds * {_BINS_PER_UNIT})) AS bin")
         .selectExpr("*", f"log_odds - bin / {_BINS_PER_UNIT} AS offset")
         .groupBy("drug_concept_id", "bin")
-        .agg(*sums("events", "exposed_events"), *named(terms="count(*)", summary=f"array(bin / {_BINS_PER_UNIT}, {moments})"))
+        .agg(
+            *sums("events", "exposed_events"),
+            *named(terms="count(*)", summary=f"array(bin / {_BINS_PER_UNIT}, {moments})"),
+        )
         .groupBy("drug_concept_id")
         .agg(*sums("terms", "events", "exposed_events"), *named(bins="flatten(sort_array(collect_list(summary)))"))
         .withColumn(
@@ -152,7 +155,8 @@ def hazard_ratios(at_risk: DataFrame, person: DataFrame) -> DataFrame:
     return (
         sizes.where(~is_comparator)
         .join(solve_rate_ratios(terms), "drug_concept_id", "left")
-        .select("drug_concept_id", comparator_id.alias("comparator_id"), "at_risk", "cases", *named(hazard_ratio="ratio"))
+        .withColumn("comparator_id", comparator_id)
+        .selectExpr("drug_concept_id", "comparator_id", "at_risk", "cases", "ratio AS hazard_ratio")
     )
 
 

@@ -9,6 +9,8 @@ from cohortlens.functions.columns import named
 from cohortlens.operators.exposures import USER, mapped_eras
 from cohortlens.operators.skew import salted_join
 
+_MOST_STARTS = 5
+
 
 def drug_profiles(cohort: DataFrame, eras: DataFrame) -> DataFrame:
     """The distinct mapped ``drugs``, in order, of each subject who has any."""
@@ -30,7 +32,11 @@ def assign_subgroups(profiles: DataFrame, subgroups: int, seed: int) -> DataFram
     tokens = profiles.selectExpr("*", "CAST(drugs AS array<string>) AS tokens")
     flags = CountVectorizer(inputCol="tokens", outputCol="flags").fit(tokens).transform(tokens)
     vectors = Normalizer(inputCol="flags", outputCol="features").transform(flags)
-    model = KMeans(k=subgroups, seed=seed, predictionCol="subgroup").fit(vectors)
+    # A centre can lose all its people on the way; another start mends that.
+    for attempt in range(_MOST_STARTS):
+        model = KMeans(k=subgroups, seed=seed + attempt, predictionCol="subgroup").fit(vectors)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
     return model.transform(vectors).select(*profiles.columns, "subgroup")
 
 

@@ -81,9 +81,8 @@ def compare_rivals(at_risk: DataFrame, person: DataFrame, classes: DataFrame) ->
     tallies = checkpoint(
         with_demographics(at_risk, person.dropna(subset=["gender_concept_id", "year_of_birth"]))
         .join(classes, "drug_concept_id")
-        .withColumns(
-            {"age_decile": age_decile("year(index_date)"), "started": F.collect_list("drug_concept_id").over(up_to_index)}
-        )
+        .withColumn("age_decile", age_decile("year(index_date)"))
+        .withColumn("started", F.collect_list("drug_concept_id").over(up_to_index))
         .withColumn("rival_id", F.explode("started"))
         .groupBy("drug_concept_id", "rival_id", "class_concept_id", *stratum)
         .agg(*named(**figures))

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import pack_interval, packed_end, packed_start
+from cohortlens.functions.columns import named
+from cohortlens.functions.dates import end_of_earliest
 from cohortlens.operators.intervals import join_person, merge_intervals
 from cohortlens.operators.observation import eligible_stretches, valid_periods
 from cohortlens.operators.skew import hot_keys, salted_join
@@ -53,11 +53,7 @@ def earliest_interval(rows: DataFrame, keys: Sequence[str], start: str, end: str
 
     Ties go to the earliest end, and missing dates come last.
     """
-    return (
-        rows.groupBy(*keys)
-        .agg(F.min(pack_interval(start, end)).alias("earliest"))
-        .select(*keys, packed_start("earliest").alias("index_date"), packed_end("earliest").alias("exposure_end"))
-    )
+    return rows.groupBy(*keys).agg(*named(index_date=f"min({start})", exposure_end=end_of_earliest(start, end)))
 
 
 def first_exposures(eras: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cohortlens.functions.rates import daily_rate_per_100k, proportion, rate_per
 from cohortlens.operators import strata
 from cohortlens.operators.cohorts import cohort_years, episode_dates, episode_years
 from cohortlens.operators.intervals import join_person
-from cohortlens.operators.observation import observed_on, observed_year_runs
+from cohortlens.operators.observation import OBSERVED_IN_YEAR, observed_on, observed_years
 from cohortlens.operators.strata import COHORT_STRATUM, KNOWN_STRATUM, STRATUM
 from cohortlens.operators.vocabulary import attach_name
 from cohortlens.study import ALL_YEARS, YearRange
@@ -128,8 +128,8 @@ def incidence_margins(cohort: DataFrame, person: DataFrame, periods: DataFrame,
     population = _first_years(strata.observed_person_years(person, periods), concept, [], "total")
     case_years = join_person(
         episode_years(cohort).distinct().where(F.array_contains(years, F.col("index_year"))),
-        strata.with_demographics(observed_year_runs(periods), person),
-        "index_year BETWEEN starts AND ends",
+        strata.with_demographics(observed_years(periods), person),
+        OBSERVED_IN_YEAR,
     )
     cases = _first_years(case_years, concept, ["cohort_definition_id"], "person")
     subtotals = [
@@ -173,13 +173,13 @@ def case_attrition(cohort: DataFrame, person: DataFrame, periods: DataFrame, con
     """Count each cohort's cases, a person and a year each, by what stratified incidence does with them."""
     cases = episode_years(cohort).distinct().join(person.selectExpr("*", "true AS has_person"), "person_id", "left")
     alike = (
-        join_person(cases, observed_year_runs(periods), "index_year BETWEEN starts AND ends", "left")
+        join_person(cases, observed_years(periods), OBSERVED_IN_YEAR, "left")
         .groupBy(
             "cohort_definition_id",
             "index_year",
             "gender_concept_id",
             "has_person",
-            *named(age_decile=age_decile("index_year"), observed="starts IS NOT NULL"),
+            *named(age_decile=age_decile("index_year"), observed="year_bits IS NOT NULL"),
         )
         .agg(*named(cases="count(*)"))
     )

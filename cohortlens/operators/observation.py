@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.columns import named
 from cohortlens.operators.intervals import by_start, join_person, merge_intervals, stack_intervals
 from cohortlens.study import STUDY_WINDOW, StudyWindow
 
+# Whether a row of observed_years holds index_year.
+OBSERVED_IN_YEAR = "shiftright(index_year, 6) = year_block AND bit_get(year_bits, index_year & 63) = 1"
+
 
 def valid_periods(periods: DataFrame) -> DataFrame:
     """Periods that cover at least one day, as ``person_id``, ``starts`` and ``ends``."""
     return periods.selectExpr(
         "person_id", "observation_period_start_date AS starts", "observation_period_end_date AS ends"
-    ).where("starts <= ends")
+    ).where("person_id IS NOT NULL AND starts <= ends")
 
 
 def observation_spans(periods: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
@@ -58,9 +62,19 @@ def period_years(periods: DataFrame) -> DataFrame:
     ).where("starts <= ends")
 
 
-def observed_year_runs(periods: DataFrame) -> DataFrame:
-    """Each person's maximal runs of calendar years, ``starts`` to ``ends``, that a period touches."""
-    return merge_intervals(period_years(periods), ["person_id"])
+def observed_years(periods: DataFrame) -> DataFrame:
+    """The calendar years that a person's periods touch, as ``year_bits`` per ``year_block`` of 64 years.
+
+    Nearly everybody has one row, however many periods and years they have. Test it with ``OBSERVED_IN_YEAR``.
+    """
+    from_start = "shiftleft(-1L, greatest(starts - 64 * year_block, 0))"
+    up_to_end = "shiftrightunsigned(-1L, greatest(64 * year_block + 63 - ends, 0))"
+    return (
+        period_years(periods)
+        .selectExpr("*", "explode(sequence(shiftright(starts, 6), shiftright(ends, 6))) AS year_block")
+        .groupBy("person_id", "year_block")
+        .agg(*named(year_bits=f"bit_or({from_start} & {up_to_end})"))
+    )
 
 
 def eligible_stretches(periods: DataFrame, washouts: Sequence[int]) -> DataFrame:

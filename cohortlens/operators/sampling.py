@@ -52,10 +52,10 @@ def distinct_draws(population: str, count: int, *entropy: str) -> Column:
     Each draw picks among the numbers that are left, and then steps over those already taken.
     """
     pick = f"pmod(xxhash64({', '.join(entropy)}, draw), {population} - draw)"
+    untaken = f"aggregate(sort_array(drawn), {pick}, (number, taken) -> if(taken <= number, number + 1, number))"
     return F.expr(
         f"""aggregate(sequence(0L, least({population}, {count:d}) - 1), CAST(array() AS array<bigint>),
-                (drawn, draw) -> array_append(drawn,
-                    aggregate(sort_array(drawn), {pick}, (number, taken) -> if(taken <= number, number + 1, number))))"""
+                      (drawn, draw) -> array_append(drawn, {untaken}))"""
     )
 
 
@@ -115,7 +115,9 @@ def _shelved_pieces(spans: DataFrame) -> DataFrame:
         .selectExpr("*", "length(bin(enters ^ leaves)) - 1 AS level")
         .selectExpr("*", "shiftleft(shiftright(leaves, level), level) AS cut")
         .selectExpr(
-            "person_id AS control_id", *_MATCHED_ON, "stack(2, -cut, cut - enters, cut, leaves - cut) AS (shelf, length)"
+            "person_id AS control_id",
+            *_MATCHED_ON,
+            "stack(2, -cut, cut - enters, cut, leaves - cut) AS (shelf, length)",
         )
         .where("length > 0")
     )
@@ -129,7 +131,10 @@ def _risk_sets(cases: DataFrame, pieces: DataFrame, levels: int) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level")
         .selectExpr("*", "shiftleft(shiftright(day, level) | 1, level) AS cut")
         .selectExpr(
-            *_MATCHED_ON, "day", "if(day < cut, -cut, cut) AS shelf", "if(day < cut, cut - day, day - cut + 1) AS length"
+            *_MATCHED_ON,
+            "day",
+            "if(day < cut, -cut, cut) AS shelf",
+            "if(day < cut, cut - day, day - cut + 1) AS length",
         )
     )
     stock = pieces.groupBy(*_MATCHED_ON, "shelf", "length").agg(*named(pieces="count(*)"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import named, sums
 from cohortlens.functions.dates import age_decile
 from cohortlens.operators.cohorts import episode_years
-from cohortlens.operators.observation import observed_year_runs
+from cohortlens.operators.observation import OBSERVED_IN_YEAR, observed_years
 from cohortlens.operators.vocabulary import attach_name
 from cohortlens.study import ALL_YEARS, YearRange
 
@@ -32,12 +32,12 @@ def reported_years(periods: DataFrame, years: YearRange = ALL_YEARS) -> Column:
     return year_spine(periods, years).agg(F.collect_set("index_year")).scalar()
 
 
-def each_year(runs: DataFrame, years: Column) -> DataFrame:
-    """Repeat runs of years for each ``index_year`` of an array that they cover.
+def each_year(ranges: DataFrame, years: Column) -> DataFrame:
+    """Repeat ranges of years, ``starts`` to ``ends``, for each ``index_year`` of an array that they cover.
 
-    Going through the array, not through the run, keeps a placeholder end such as 9999 cheap.
+    Going through the array, not through the range, keeps a placeholder end such as 9999 cheap.
     """
-    return runs.withColumn("index_year", F.explode(years)).where("index_year BETWEEN starts AND ends")
+    return ranges.withColumn("index_year", F.explode(years)).where("index_year BETWEEN starts AND ends")
 
 
 def with_demographics(rows: DataFrame, person: DataFrame, how: str = "inner") -> DataFrame:
@@ -66,7 +66,11 @@ def total_by_stratum(rows: DataFrame, concept: DataFrame, keys: Sequence[str] =
 
 def observed_person_years(person: DataFrame, periods: DataFrame, years: YearRange = ALL_YEARS) -> DataFrame:
     """One row, with demographics, per person and reported year that one of their periods touches."""
-    return each_year(with_demographics(observed_year_runs(periods), person), reported_years(periods, years))
+    return (
+        with_demographics(observed_years(periods), person)
+        .withColumn("index_year", F.explode(reported_years(periods, years)))
+        .where(OBSERVED_IN_YEAR)
+    )
 
 
 def population_by_stratum(

@@ -96,8 +96,9 @@ def on_drug_episodes(eras: DataFrame, outcome_days: DataFrame) -> DataFrame:
     blocks = outcome_days.groupBy("person_id", *named(block=calendar_block("outcome_date", _BUNDLE_DAYS))).agg(
         *named(first_day="min(outcome_date)", last_day="max(outcome_date)", days="collect_set(outcome_date)")
     )
+    overlapping = "last_day > drug_era_start_date AND first_day <= drug_era_end_date"
     return (
-        salted_join(eras, blocks, "person_id", condition="last_day > drug_era_start_date AND first_day <= drug_era_end_date")
+        salted_join(eras, blocks, "person_id", condition=overlapping)
         .selectExpr("*", "explode(days) AS outcome_date")
         .where("outcome_date > drug_era_start_date AND outcome_date <= drug_era_end_date")
         .selectExpr(

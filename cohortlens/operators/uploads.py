@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.columns import named
 from cohortlens.sources.schemas import COHORT_COLUMNS
 
 ACCEPTED = "status = 'ok'"
@@ -39,7 +40,8 @@ def parse_lines(upload: DataFrame) -> DataFrame:
         upload.where("line_no <> 1")
         .withColumn("fields", F.split("line_text", ","))
         .withColumns(fields)
-        .withColumns(typed)
+        # A generator stops later filters from being pushed down, each with its own copy of the parsing.
+        .select("*", F.inline(F.array(F.struct(*named(**typed)))))
         .withColumn("status", F.expr(status))
         .selectExpr(*upload.columns, "status", *(f"if({ACCEPTED}, {name}, NULL) AS {name}" for name in COHORT_COLUMNS))
     )

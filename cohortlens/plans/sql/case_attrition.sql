@@ -1,4 +1,4 @@
--- uses: population_by_stratum, person_strata
+-- uses: population_by_stratum, observed_person_years
 SELECT
     cohort_definition_id,
     CASE
@@ -21,5 +21,5 @@ LEFT JOIN population_by_stratum AS population
     ON population.index_year = case_year
     AND population.gender = concept_name
     AND population.age_decile = (case_year - year_of_birth) // 10
-LEFT JOIN person_strata AS own ON own.person_id = subject_id AND own.index_year = case_year
+LEFT JOIN observed_person_years AS own ON own.person_id = subject_id AND own.index_year = case_year
 GROUP BY ALL

@@ -1,10 +1,10 @@
--- uses: person_strata, cohort_ids
+-- uses: observed_person_years, cohort_ids
 WITH subtotals AS (
     SELECT
         memberships.cohort_definition_id, index_year, gender, age_decile,
         count(DISTINCT subject_id) AS person_count,
         count(DISTINCT person_id) AS total_count
-    FROM (FROM person_strata, cohort_ids WHERE gender IS NOT NULL AND age_decile IS NOT NULL) AS memberships
+    FROM (FROM observed_person_years, cohort_ids WHERE gender IS NOT NULL AND age_decile IS NOT NULL) AS memberships
     LEFT JOIN cohort
         ON cohort.cohort_definition_id = memberships.cohort_definition_id
         AND subject_id = person_id AND year(cohort_start_date) = index_year

@@ -1,4 +1,4 @@
--- uses: person_strata
+-- uses: observed_person_years
 SELECT index_year, gender, age_decile, count(*) AS total_count
-FROM person_strata
+FROM observed_person_years
 GROUP BY ALL

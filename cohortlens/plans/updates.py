@@ -39,12 +39,13 @@ def uploaded_cohort_incidence(
 ) -> DataFrame:
     """From analysts' own cohort files to stratified incidence, by way of a stored cohort table named ``table``.
 
-    The folder ``uploaded`` gets ``<cohort id>_<source name>_stratified.csv`` for each cohort.
+    The files are taken in by :func:`cohort_file_import`. The folder ``uploaded`` then gets
+    ``<cohort id>_<source name>_stratified.csv`` for each cohort.
     """
     folder = output_folder(spark, out_dir)
     cdm = Cdm(spark, replace(Cdm(spark, source).source, cohort_location=folder, cohort_table=table))
     source_name = cdm.source_name
-    write_table(uploads.accepted_episodes(uploads.parse_lines(cdm.table("cohort_upload"))), table_path(folder, table))
+    cohort_file_import(spark, source, table=table, out_dir=folder)
     rows = checkpoint(incidence.stratified_incidence_by_cohort(cdm.cohort, cdm.person, cdm.periods, cdm.concept))
     write_csv_per_cohort(rows, f"{folder}/uploaded", source_name, "stratified", strata.STRATUM)
     return rows

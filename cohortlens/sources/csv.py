@@ -34,7 +34,10 @@ def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[str] = ()
 
 def read_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a published output back, with every column as text."""
-    return spark.read.csv(literal_path(f"{folder}/{_path_safe(name)}"), multiLine=True, **_DIALECT)
+    path = literal_path(f"{folder}/{_path_safe(name)}")
+    # When it looks for a header in multi-line mode, Spark takes even an escaped path for a pattern.
+    header = spark.read.csv(path, **_DIALECT).schema
+    return spark.read.csv(path, header, multiLine=True, **_DIALECT)
 
 
 def write_csv_per_cohort(

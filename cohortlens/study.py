@@ -25,6 +25,9 @@ class YearRange:
         if self.first is not None and self.last is not None and self.first > self.last:
             raise ValueError(f"first year {self.first} is after last year {self.last}")
 
+    def __str__(self) -> str:
+        return f"{self.first or ''}:{self.last or ''}"
+
     def encloses(self, start: str, end: str | None = None) -> Column:
         """Whether a date, or a pair of dates, lies in the range.
 
@@ -49,6 +52,9 @@ class StudyWindow:
         if self.start > self.end:
             raise ValueError(f"study start {self.start} is after study end {self.end}")
 
+    def __str__(self) -> str:
+        return f"{self.start}:{self.end}"
+
     def years(self) -> Column:
         """Array of the calendar years that the window touches."""
         return F.expr(f"sequence({self.start.year}, {self.end.year})")

@@ -1,6 +1,9 @@
 """Comparing Spark results with SQL run by DuckDB, or with each other."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,29 +16,30 @@ from cohortlens.sources.schemas import TABLES
 
 
 class Sql:
-    """DuckDB with a view of each table in a source folder."""
+    """A source folder, with DuckDB views of its tables."""
 
     def __init__(self, folder: str):
-        self.connection = duckdb.connect(config={"threads": 4})
+        self.folder = folder
+        self.connection = duckdb.connect()
         for table in TABLES:
             path = Path(folder) / f"{table}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 self.connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
 
-    def table(self, statement: str) -> pa.Table:
+    def table(self, statement: str, *uses: str) -> pa.Table:
+        """The result of a statement, in which the named definitions can be used as tables."""
+        for name in uses:
+            self.connection.execute(f"CREATE OR REPLACE VIEW {name} AS {definition(name)}")
         return self.connection.sql(statement).to_arrow_table()
 
+    def frame(self, statement: str, *uses: str) -> pd.DataFrame:
+        return self.table(statement, *uses).to_pandas()
+
     def defined(self, name: str) -> pa.Table:
         """The result of one of the library's SQL definitions."""
         return self.table(definition(name))
 
-    def frame(self, statement: str, *uses: str) -> pd.DataFrame:
-        """The result of a statement, in which the named definitions can be used as tables."""
-        for name in uses:
-            self.connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS {definition(name)}")
-        return self.table(statement).to_pandas()
-
 
 def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in an order that rounding errors do not disturb."""
@@ -74,3 +78,18 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
         return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
     return [(field.name, kind(field.type)) for field in table.schema]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_distributed(plans: list[str]) -> None:
+    """No plan joins without a key, calls Python row by row, or runs a window over a whole table."""
+    unpartitioned_window = r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
+    for plan in plans:
+        found = re.search(rf"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{unpartitioned_window}", plan)
+        assert not found, f"{found.group()} in\n{plan}"
