@@ -11,7 +11,7 @@ from cohortlens.jobs import all_jobs
 from cohortlens.session import build_session
 from cohortlens.sources.cdm import CatalogSchema, Location, Source
 from cohortlens.sources.jdbc import JdbcConnection, JdbcSchema
-from cohortlens.sources.storage import write_table
+from cohortlens.sources.storage import literal_path
 from cohortlens.study import StudyWindow, YearRange
 
 
@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--connection", type=connection_file, required=not reads_source, help="JSON file with url and properties"
         )
-        command.add_argument("--save", metavar="PATH", help="also store the returned rows as a Parquet table")
+        command.add_argument("--save", metavar="PATH", help="also store the returned rows as a new Parquet table")
         for option in _options(job):
             required = option.default is option.empty
             shown = option.default if isinstance(option.default, tuple) else [option.default]
@@ -100,7 +100,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         )
     job = all_jobs()[given.job]
     rows = job(build_session(), origin, **{option.name: getattr(given, option.name) for option in _options(job)})
-    (write_table(rows, given.save) if given.save else rows).show(truncate=60)
+    if given.save:
+        rows.write.parquet(given.save)
+        rows = rows.sparkSession.read.parquet(literal_path(given.save))
+    rows.show(truncate=60)
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:

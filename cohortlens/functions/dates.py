@@ -47,10 +47,11 @@ def calendar_block(day: str, length: int) -> Column:
 
 
 def end_of_earliest(start: str, end: str) -> Column:
-    """Aggregate: the end of the interval that starts first. Ties go to the earliest end, a missing one last.
+    """Aggregate: the end of the interval that starts first. Ties go to the earliest end; missing dates come last.
 
     Both dates are packed into one bigint, over which ``min`` runs as a hash aggregate with map-side
     combining. ``min`` over a struct, like a ranking window, would sort every row.
     """
-    packed = f"shiftleft(bigint(unix_date({start})), 32) + coalesce(unix_date({end}) + {_HALF_WORD}, {_LOW_WORD})"
+    start_word = f"shiftleft(coalesce(unix_date({start}), {_HALF_WORD - 1}L), 32)"
+    packed = f"{start_word} + coalesce(unix_date({end}) + {_HALF_WORD}, {_LOW_WORD})"
     return F.expr(f"date_from_unix_date(int(nullif(min({packed}) & {_LOW_WORD}, {_LOW_WORD}) - {_HALF_WORD}))")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import named
 from cohortlens.functions.dates import DAYS_PER_YEAR
 from cohortlens.functions.rates import daily_rate_per_1000
+from cohortlens.sources.storage import spread
 
 
 def bootstrap_rates(at_risk: DataFrame, resamples: int, seed: int) -> DataFrame:
@@ -22,16 +23,14 @@ def bootstrap_rates(at_risk: DataFrame, resamples: int, seed: int) -> DataFrame:
     def limits(drugs: pd.Series, days: pd.Series, cases: pd.Series, people: pd.Series) -> pd.Series:
         return pd.Series(
             [
-                _percentiles(np.random.default_rng([seed % 2**64, drug]), resamples, *kinds)
-                for drug, *kinds in zip(drugs, days, cases, people)
+                _percentiles(np.random.default_rng([seed % 2**64, drug]), resamples, *counts)
+                for drug, *counts in zip(drugs, days, cases, people)
             ]
         )
 
+    kinds = at_risk.groupBy("drug_concept_id", "itt_days", "itt_case").agg(*named(people="count(*)"))
     per_drug = (
-        at_risk.groupBy("drug_concept_id", "itt_days", "itt_case")
-        .agg(*named(people="count(*)"))
-        # Few bytes carry much arithmetic here, so the partitions must not be merged by size.
-        .repartition(at_risk.sparkSession.sparkContext.defaultParallelism, "drug_concept_id")
+        spread(kinds, "drug_concept_id")
         .groupBy("drug_concept_id")
         .agg(
             *named(

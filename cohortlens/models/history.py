@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from cohortlens.functions.columns import named
 from cohortlens.operators.cohorts import onsets
-from cohortlens.operators.exposures import first_exposures
 from cohortlens.operators.intervals import join_person
 
 # Numeric features, centred so that 0 is an ordinary value. They stay in years: beside traits that
@@ -23,17 +22,14 @@ _PRIOR_PRECISION = 10.0
 _MOST_ITERATIONS = 40
 
 
-def describe_people(subjects: DataFrame, eras: DataFrame, cohort: DataFrame) -> DataFrame:
+def describe_people(subjects: DataFrame, exposures: DataFrame, cohort: DataFrame) -> DataFrame:
     """Add ``age`` and ``traits`` to rows with a distinct ``person_id``, an ``index_date`` and demographics.
 
     The traits are the gender and each drug and cohort that the person began before the index date.
-    There is at most one per concept or cohort, however many records the person has.
+    They come from first ``exposures`` and onsets, so there is at most one per drug or cohort.
     """
-    beginnings = (
-        first_exposures(eras)
-        .selectExpr("person_id", "index_date AS since", "'drug' AS kind", "drug_concept_id AS trait_id")
-        .union(onsets(cohort).selectExpr("person_id", "onset", "'cohort'", "cohort_definition_id"))
-    )
+    drugs = exposures.selectExpr("person_id", "index_date AS since", "'drug' AS kind", "drug_concept_id AS trait_id")
+    beginnings = drugs.union(onsets(cohort).selectExpr("person_id", "onset", "'cohort'", "cohort_definition_id"))
     earlier = "collect_list(concat(kind, ':', trait_id))"
     return (
         join_person(subjects, beginnings, "since < index_date", "left")

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import named
 from cohortlens.models.history import describe_people, fit_classifier, with_chance
+from cohortlens.operators.exposures import USER, new_users
 from cohortlens.operators.strata import with_demographics
+from cohortlens.sources.storage import checkpoint
 
 # Propensities stay this far from 0 and 1, so that everybody keeps a weight.
 _MARGIN = 1e-9
 
 
-def two_drug_arms(users: DataFrame, person: DataFrame, eras: DataFrame, cohort: DataFrame) -> DataFrame:
+def two_drug_arms(exposures: DataFrame, periods: DataFrame, person: DataFrame, cohort: DataFrame) -> DataFrame:
     """The described new users of the most started drug (``treated``) and of the next; empty without two drugs.
 
     A user of both belongs to the one started first, and to neither on a tie. The two drugs are not
     among the traits.
     """
+    users = checkpoint(new_users(exposures, periods).select(*USER, "index_date"))
     ranked = users.groupBy("drug_concept_id").count().orderBy(F.desc("count"), "drug_concept_id")
     drugs = [row.drug_concept_id for row in ranked.take(2)]
     target, comparator = drugs if len(drugs) == 2 else ("NULL", "NULL")
@@ -33,8 +36,8 @@ def two_drug_arms(users: DataFrame, person: DataFrame, eras: DataFrame, cohort:
         .where("NOT tied")
         .drop("tied")
     )
-    other_eras = eras.where(~F.col("drug_concept_id").isin(drugs))
-    return describe_people(with_demographics(arms, person.where("year_of_birth IS NOT NULL")), other_eras, cohort)
+    other_drugs = exposures.where(~F.col("drug_concept_id").isin(drugs))
+    return describe_people(with_demographics(arms, person.where("year_of_birth IS NOT NULL")), other_drugs, cohort)
 
 
 def overlap_weights(arms: DataFrame) -> DataFrame:

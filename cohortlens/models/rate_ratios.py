@@ -24,7 +24,7 @@ from cohortlens.operators.exposures import USER, valid_eras
 from cohortlens.operators.intervals import merge_intervals
 from cohortlens.operators.observation import observed_on
 from cohortlens.operators.risk import life_table
-from cohortlens.operators.skew import hot_keys, salted_join
+from cohortlens.operators.skew import hot_keys, lookup_join, salted_join
 from cohortlens.operators.strata import with_demographics
 from cohortlens.sources.storage import checkpoint
 
@@ -102,15 +102,14 @@ def case_series(eras: DataFrame, spans: DataFrame, outcome: DataFrame) -> DataFr
         )
         .where("events > 0")
     )
-    hot = hot_keys(eras, "person_id")
-    of_cases = salted_join(valid_eras(eras), timelines.select("person_id").distinct(), "person_id", hot=hot)
+    of_cases = lookup_join(valid_eras(eras), timelines.select("person_id").distinct(), "person_id")
     terms = (
         salted_join(
             merge_intervals(of_cases, USER),
             timelines,
             "person_id",
             condition="starts <= last_day AND ends >= first_day",
-            hot=hot,
+            hot=hot_keys(eras, "person_id"),
         )
         .groupBy(*USER, "events", "observed_days")
         .agg(

@@ -9,6 +9,7 @@ from cohortlens.functions.rates import daily_rate_per_1000
 from cohortlens.operators.cohorts import outcome_dates
 from cohortlens.operators.exposures import USER, dated_eras
 from cohortlens.operators.intervals import join_person, merge_intervals
+from cohortlens.operators.skew import lookup_join
 from cohortlens.operators.strata import with_demographics
 from cohortlens.operators.vocabulary import rivals
 from cohortlens.sources.storage import checkpoint
@@ -76,11 +77,11 @@ def compare_rivals(at_risk: DataFrame, person: DataFrame, classes: DataFrame) ->
     """
     stratum = ["gender_concept_id", "age_decile"]
     figures = {"users": "count(*)", "cases": "count_if(itt_case)", "days": "sum(itt_days)"}
+    described = with_demographics(at_risk, person.dropna(subset=["gender_concept_id", "year_of_birth"]))
     up_to_index = Window.partitionBy("person_id", "class_concept_id").orderBy("index_date")
     # The drugs started so far include the row's own, under which it adds to the drug's totals.
     tallies = checkpoint(
-        with_demographics(at_risk, person.dropna(subset=["gender_concept_id", "year_of_birth"]))
-        .join(classes, "drug_concept_id")
+        lookup_join(described, classes, "drug_concept_id")
         .withColumn("age_decile", age_decile("year(index_date)"))
         .withColumn("started", F.collect_list("drug_concept_id").over(up_to_index))
         .withColumn("rival_id", F.explode("started"))

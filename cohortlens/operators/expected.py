@@ -45,14 +45,19 @@ def observed_expected_by_outcome(
         "greatest(index_date, outcome_date) AS index_date",
     )
     lost = _followed_days(after_onset, "observation_end", concept, pair, observed="itt_case")
+    risks = _daily_risks(rates)
+    gross = full.join(risks, STRATUM).groupBy(pair).agg(*sums("days"), *named(expected="sum(days * daily_risk)"))
+    corrections = (
+        lost.join(risks, ["outcome_cohort_id", *STRATUM])
+        .groupBy(pair)
+        .agg(*sums("observed"), *named(days_lost="sum(days)", expected_lost="sum(days * daily_risk)"))
+    )
+    # Whole days tell exactly whether anything is left; the difference of two rounded sums would not.
     return (
-        full.join(_daily_risks(rates), STRATUM)
-        .join(lost.withColumnRenamed("days", "days_lost"), [*pair, *STRATUM], "left")
-        .groupBy(*pair)
-        .agg(
-            *named(observed="coalesce(sum(observed), 0)", expected="sum((days - coalesce(days_lost, 0)) * daily_risk)")
-        )
-        .where("expected > 0")
+        gross.join(corrections, pair, "left")
+        .fillna(0)
+        .where("days > days_lost")
+        .selectExpr(*pair, "observed", "expected - expected_lost AS expected")
     )
 
 

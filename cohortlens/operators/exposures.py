@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame
 from cohortlens.functions.columns import named
 from cohortlens.functions.dates import end_of_earliest
 from cohortlens.operators.intervals import join_person, merge_intervals
-from cohortlens.operators.observation import eligible_stretches, valid_periods
-from cohortlens.operators.skew import hot_keys, salted_join
+from cohortlens.operators.observation import eligible_stretches, join_periods
 from cohortlens.study import PERSISTENCE_DAYS, WASHOUT_DAYS
 
 USER = ("person_id", "drug_concept_id")
 
-# Each period of a person meets each of their drugs, so far fewer periods than usual make them hot.
-_HOT_PERIOD_ROWS = 1_000
-
 
 def mapped_eras(eras: DataFrame) -> DataFrame:
     """Drop the eras of unmapped drugs, whose id is null, 0 or negative."""
     return eras.where("drug_concept_id > 0")
 
 
+def drugs_in_use(eras: DataFrame) -> DataFrame:
+    """The distinct mapped drug ids."""
+    return mapped_eras(eras).select("drug_concept_id").distinct()
+
+
 def dated_eras(eras: DataFrame, *extra: str) -> DataFrame:
     """Mapped eras with a start, as intervals. An end that is missing or too early counts as the start."""
     return (
@@ -72,14 +73,8 @@ def new_users(exposures: DataFrame, periods: DataFrame, washouts: Sequence[int]
 
 def new_user_cohort(eras: DataFrame, periods: DataFrame, washout_days: int = WASHOUT_DAYS) -> DataFrame:
     """A cohort table with a cohort per drug: each first era, once per period row in which it passes washout."""
-    passed = salted_join(
-        valid_periods(periods),
-        first_exposures(eras),
-        "person_id",
-        condition=f"index_date BETWEEN starts + {washout_days:d} AND ends",
-        hot=hot_keys(periods, "person_id", _HOT_PERIOD_ROWS),
-    )
-    return exposures_as_cohort(passed)
+    passes = f"index_date BETWEEN starts + {washout_days:d} AND ends"
+    return exposures_as_cohort(join_periods(periods, first_exposures(eras), passes))
 
 
 def exposures_as_cohort(exposures: DataFrame, *extra: str) -> DataFrame:

@@ -16,7 +16,8 @@ from cohortlens.functions.rates import proportion_per_1000, rate_per_1000
 from cohortlens.operators.cohorts import as_outcomes, members
 from cohortlens.operators.exposures import earliest_interval, first_exposures
 from cohortlens.operators.intervals import join_person
-from cohortlens.operators.observation import period_depth, valid_periods
+from cohortlens.operators.observation import join_periods, period_depth, valid_periods
+from cohortlens.operators.skew import lookup_join
 from cohortlens.operators.vocabulary import attach_name
 from cohortlens.study import WASHOUT_DAYS
 
@@ -70,9 +71,8 @@ def followup_totals(
     Periods are stacked into disjoint stretches that carry their count and their summed ends, so an
     exposure meets one stretch per outcome however many period rows hold it.
     """
-    observed = valid_periods(periods)
     stretches = period_depth(
-        observed.unionByName(observed.join(outcomes, "person_id"), allowMissingColumns=True),
+        valid_periods(periods).unionByName(join_periods(periods, outcomes), allowMissingColumns=True),
         washout_days,
         ["person_id", "outcome_cohort_id", "outcome_date"],
         summed_ends="unix_date(ends)",
@@ -162,16 +162,16 @@ def cohort_outcome_summary(cohort: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def class_outcome_summary(
-    eras: DataFrame, periods: DataFrame, cohort: DataFrame, concept: DataFrame, paths: DataFrame
+    eras: DataFrame, periods: DataFrame, cohort: DataFrame, concept: DataFrame, ancestors: DataFrame
 ) -> DataFrame:
     """:func:`outcome_rates` of one outcome for each person's first era of any drug under each class.
 
-    ``paths`` comes from :func:`cohortlens.operators.vocabulary.class_paths`. The first era of a
+    ``ancestors`` comes from :func:`cohortlens.operators.vocabulary.drug_ancestors`. The first era of a
     class is the first era of one of its drugs, so only those are repeated for the classes above.
     """
     by = "class_concept_id"
-    classes = paths.selectExpr("origin AS drug_concept_id", f"target AS {by}")
-    under_class = first_exposures(eras).join(classes, "drug_concept_id")
+    classes = ancestors.where("min_levels > 0").selectExpr("drug_concept_id", f"ancestor_concept_id AS {by}")
+    under_class = lookup_join(first_exposures(eras), classes, "drug_concept_id")
     exposures = earliest_interval(under_class, ["person_id", by], "index_date", "exposure_end")
     rates = outcome_rates(followup_totals(exposures, periods, as_outcomes(members(cohort)), by), by)
     return attach_name(rates, concept, by, "class_name").select(by, "class_name", *RATES)

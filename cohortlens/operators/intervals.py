@@ -6,28 +6,22 @@ sees at most one row per calendar day of a key, however many rows the key has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import named, sums
+from cohortlens.functions.columns import named
 
 
 def by_start(intervals: DataFrame, keys: Sequence[str], **counts: str) -> DataFrame:
-    """One row per key and start, with its latest end and its neighbours.
+    """One row per key and start, with its latest end, the ``next_start`` and the ``reach``.
 
-    ``earlier_reach`` is the latest end among the key's earlier starts, and ``next_start`` is the
-    following start. ``counts`` are further aggregates over the rows that share the start.
+    The reach is the latest end among this and the key's earlier starts. ``counts`` are further
+    aggregates over the rows that share the start.
     """
-    in_order = Window.partitionBy(*keys).orderBy("starts")
     return (
         intervals.groupBy(*keys, "starts")
         .agg(*named(ends="max(ends)", **counts))
-        .withColumns(
-            {
-                "earlier_reach": F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-                "next_start": F.lead("starts").over(in_order),
-            }
-        )
+        .selectExpr("*", f"max(ends) {_so_far(keys)} AS reach", f"lead(starts) {_in_order(keys)} AS next_start")
     )
 
 
@@ -37,13 +31,34 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], gap: int = 1, **c
     The default fuses those that overlap or touch. ``counts`` are aggregates that can be taken per
     start and then added up over each merged interval.
     """
-    so_far = Window.partitionBy(*keys).orderBy("starts").rowsBetween(Window.unboundedPreceding, 0)
-    opening_start = F.expr(f"if(starts <= earlier_reach + {gap:d}, NULL, starts)")
+    # Only the last row of each merged interval is kept. The one kept before it knows where it began.
     return (
         by_start(intervals, keys, **counts)
-        .withColumn("starts", F.max(opening_start).over(so_far))
-        .groupBy(*keys, "starts")
-        .agg(*named(ends="max(ends)"), *sums(*counts))
+        .selectExpr(
+            *keys,
+            "starts",
+            "reach",
+            "next_start",
+            f"min(starts) {_so_far(keys)} AS first_start",
+            *(f"sum({name}) {_so_far(keys)} AS {name}" for name in counts),
+        )
+        .where(f"next_start IS NULL OR next_start > reach + {gap:d}")
+        .selectExpr(
+            *keys,
+            f"coalesce(lag(next_start) {_in_order(keys)}, first_start) AS starts",
+            "reach AS ends",
+            *(f"{name} - lag({name}, 1, 0) {_in_order(keys)} AS {name}" for name in counts),
+        )
+    )
+
+
+def overlapping_starts(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The starts of the intervals that share a day with another of their key, with their number of ``copies``."""
+    return (
+        by_start(intervals, keys, copies="count(*)")
+        .selectExpr("*", f"lag(reach) {_in_order(keys)} AS earlier_reach")
+        .where("copies > 1 OR earlier_reach >= starts OR next_start <= ends")
+        .select(*keys, "starts", "copies")
     )
 
 
@@ -53,16 +68,16 @@ def stack_intervals(intervals: DataFrame, keys: Sequence[str], weights: Sequence
     A point then matches one stretch instead of every interval that holds it. Gaps come out as
     stretches of weight 0. The result is partitioned by the first key, ready for a join on it.
     """
-    in_order = Window.partitionBy(*keys).orderBy("starts")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
         intervals.selectExpr("*", "explode(array(1, -1)) AS direction")
-        .groupBy(*keys, F.expr("if(direction = 1, starts, ends + 1) AS starts"))
+        .groupBy(*keys, *named(starts="if(direction = 1, starts, ends + 1)"))
         .agg(*named(**{weight: f"sum(direction * {weight})" for weight in weights}))
         .repartition(keys[0])
-        .withColumns(
-            {"ends": F.lead("starts").over(in_order) - 1}
-            | {weight: F.sum(weight).over(so_far) for weight in weights}
+        .selectExpr(
+            *keys,
+            "starts",
+            f"lead(starts) {_in_order(keys)} - 1 AS ends",
+            *(f"sum({weight}) {_so_far(keys)} AS {weight}" for weight in weights),
         )
         .where("ends IS NOT NULL")
     )
@@ -81,3 +96,11 @@ def join_person(left: DataFrame, right: DataFrame, condition: str, how: str = "i
     """Equi-join on ``person_id`` with a further condition, usually that a date lies in an interval."""
     other = right.withColumnRenamed("person_id", "other_person_id")
     return left.join(other, F.expr(f"person_id = other_person_id AND ({condition})"), how).drop("other_person_id")
+
+
+def _in_order(keys: Sequence[str], frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY starts {frame})"
+
+
+def _so_far(keys: Sequence[str]) -> str:
+    return _in_order(keys, "ROWS UNBOUNDED PRECEDING")

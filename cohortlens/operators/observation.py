@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import named
 from cohortlens.operators.intervals import by_start, join_person, merge_intervals, stack_intervals
+from cohortlens.operators.skew import hot_keys, salted_join
 from cohortlens.study import STUDY_WINDOW, StudyWindow
 
 # Whether a row of observed_years holds index_year.
 OBSERVED_IN_YEAR = "shiftright(index_year, 6) = year_block AND bit_get(year_bits, index_year & 63) = 1"
+# Each of a person's periods meets each of their drugs or outcomes, so fewer rows than usual make them hot.
+_HOT_PERIOD_ROWS = 1_000
 
 
 def valid_periods(periods: DataFrame) -> DataFrame:
@@ -20,6 +23,12 @@ def valid_periods(periods: DataFrame) -> DataFrame:
     ).where("person_id IS NOT NULL AND starts <= ends")
 
 
+def join_periods(periods: DataFrame, per_person: DataFrame, condition: str = "true") -> DataFrame:
+    """Join the :func:`valid_periods` row by row to a person's drugs or outcomes, spreading hot people."""
+    hot = hot_keys(periods, "person_id", _HOT_PERIOD_ROWS)
+    return salted_join(valid_periods(periods), per_person, "person_id", condition=condition, hot=hot)
+
+
 def observation_spans(periods: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
     """Each person's maximal runs of observed days inside the window.
 
@@ -86,9 +95,7 @@ def eligible_stretches(periods: DataFrame, washouts: Sequence[int]) -> DataFrame
     lengths = ", ".join(f"{_checked(days):d}" for days in sorted(set(washouts)))
     return (
         by_start(valid_periods(periods), ["person_id"])
-        .selectExpr(
-            "*", "greatest(ends, earlier_reach) AS observation_end", f"explode(array({lengths})) AS washout_days"
-        )
+        .selectExpr("*", "reach AS observation_end", f"explode(array({lengths})) AS washout_days")
         .selectExpr(
             "person_id",
             "washout_days",

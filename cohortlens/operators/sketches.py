@@ -23,17 +23,16 @@ _GRID_TILES = 16
 
 
 def stratified_incidence(cohort: DataFrame, person: DataFrame, periods: DataFrame, concept: DataFrame) -> DataFrame:
-    """Every cohort's strata with cases, with HyperLogLog estimates in place of the two distinct counts."""
-    estimate = f"hll_sketch_estimate({_HLL})"
-    person_years = strata.each_year(
-        salted_join(period_years(periods), person, "person_id"), strata.reported_years(periods)
-    )
+    """Every cohort's strata with cases, with a HyperLogLog estimate of the distinct cases.
+
+    That spares all cohorts' episodes the shuffle that removes repeats. The one shared denominator
+    stays exact, because a bit mask of each person's years costs less than sketching every year.
+    """
     episodes = salted_join(episode_years(cohort), person, "person_id")
-    return align_strata(
-        strata.total_by_stratum(person_years, concept, total_count=estimate),
-        strata.total_by_stratum(episodes, concept, ["cohort_definition_id"], person_count=estimate),
-        "inner",
+    cases = strata.total_by_stratum(
+        episodes, concept, ["cohort_definition_id"], person_count=f"hll_sketch_estimate({_HLL})"
     )
+    return align_strata(strata.population_by_stratum(person, periods, concept), cases, "inner")
 
 
 def population_sketches(periods: DataFrame, window: StudyWindow) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 20_000
 _PROBE_FRACTION = 0.01
 _MOST_HOT_KEYS = 1_000
+# The most rows, of a few numbers each, that are sent to every executor: some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> dict[int, int]:
@@ -70,6 +72,18 @@ def salted_join(
     return rows.join(lookup, F.expr(matches), how).drop("lookup_key", "row_salt", "lookup_salt")
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table of a few numeric columns may be broadcast. It is counted, so it should be cheap to read."""
+    return lookup.count() <= BROADCAST_ROWS
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join without shuffling ``rows`` if the lookup :func:`fits_broadcast`, and by :func:`salted_join` if not."""
+    if fits_broadcast(lookup):
+        return salted_join(rows, F.broadcast(lookup), key, how, hot={})
+    return salted_join(rows, lookup, key, how)
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], slices: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import named
+from cohortlens.operators.skew import lookup_join
 from cohortlens.sources.storage import checkpoint
 
 
@@ -22,9 +23,10 @@ def links(relationships: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def direct_classes(relationships: DataFrame) -> DataFrame:
-    """Each ``drug_concept_id`` with each ``class_concept_id`` directly above it."""
-    return links(relationships, "Is a").toDF("drug_concept_id", "class_concept_id").distinct()
+def direct_classes(drugs: DataFrame, relationships: DataFrame) -> DataFrame:
+    """Each of some ``drug_concept_id`` with each ``class_concept_id`` directly above it."""
+    parents = links(relationships, "Is a").toDF("drug_concept_id", "class_concept_id")
+    return parents.join(drugs, "drug_concept_id", "left_semi").distinct()
 
 
 def rivals(classes: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def remap_summary(eras: DataFrame, codes: DataFrame) -> DataFrame:
 def remap_eras(eras: DataFrame, codes: DataFrame) -> DataFrame:
     """All eras under their current drug id. Unmapped ids and ids that lead into a loop stay."""
     return (
-        eras.join(codes, "drug_concept_id", "left")
+        lookup_join(eras, codes, "drug_concept_id", "left")
         .withColumn("drug_concept_id", F.coalesce("current_concept_id", "drug_concept_id"))
         .select(eras.columns)
     )

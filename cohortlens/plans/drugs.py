@@ -12,7 +12,7 @@ from cohortlens.operators.observation import observation_spans
 from cohortlens.plans.steps import followed_users, population_rates, users_at_risk
 from cohortlens.sources.cdm import Cdm, SourceLike, table_path
 from cohortlens.sources.schemas import ERA_COLUMNS
-from cohortlens.sources.storage import checkpoint, output_folder, stage, write_partitioned, write_table
+from cohortlens.sources.storage import checkpoint, output_folder, spread, write_partitioned, write_table
 from cohortlens.study import DEFAULT_COHORT, STUDY_WINDOW, WASHOUT_DAYS, StudyWindow
 
 
@@ -54,7 +54,8 @@ def drug_outcome_all_cohorts(spark: SparkSession, source: SourceLike, *, out_dir
     restart cannot double a row.
     """
     path = table_path(output_folder(spark, out_dir), "drug_outcomes")
-    return write_partitioned(_all_outcomes(Cdm(spark, source)), path, "condition_concept_id")
+    rows = spread(_all_outcomes(Cdm(spark, source)), "condition_concept_id")
+    return write_partitioned(rows, path, "condition_concept_id")
 
 
 def top_drugs_per_outcome(spark: SparkSession, source: SourceLike, *, count: int = 10, min_cases: int = 3) -> DataFrame:
@@ -73,9 +74,9 @@ def drug_class_outcome_summary(
 ) -> DataFrame:
     """The drug-outcome summary for new users of whole drug classes, at every level of the hierarchy."""
     cdm = Cdm(spark, source)
-    paths = stage(vocabulary.class_paths(cdm.relationships))
+    ancestors = checkpoint(vocabulary.drug_ancestors(exposures.drugs_in_use(cdm.eras), cdm.relationships))
     outcome = select_cohort(cdm.cohort, cohort_id)
-    return followup.class_outcome_summary(cdm.eras, cdm.periods, outcome, cdm.concept, paths)
+    return followup.class_outcome_summary(cdm.eras, cdm.periods, outcome, cdm.concept, ancestors)
 
 
 def followup_breakdown(spark: SparkSession, source: SourceLike, *, cohort_id: int = DEFAULT_COHORT) -> DataFrame:
@@ -198,7 +199,7 @@ def same_class_comparison(
 ) -> DataFrame:
     """Outcome rates compared between new users of rival drugs of one class, adjusted for age and gender."""
     cdm = Cdm(spark, source)
-    classes = vocabulary.direct_classes(cdm.relationships)
+    classes = checkpoint(vocabulary.direct_classes(exposures.drugs_in_use(cdm.eras), cdm.relationships))
     return drug_pairs.compare_rivals(users_at_risk(cdm, cohort_id, study_end), cdm.person, classes)
 
 

@@ -10,7 +10,7 @@ from cohortlens.operators.observation import observation_spans
 from cohortlens.plans.steps import population_rates
 from cohortlens.sources.cdm import Cdm, SourceLike, table_path
 from cohortlens.sources.csv import write_csv_per_cohort
-from cohortlens.sources.storage import checkpoint, output_folder, replace_partition, write_partitioned
+from cohortlens.sources.storage import checkpoint, output_folder, replace_partition, spread, write_partitioned
 from cohortlens.study import DEFAULT_COHORT, STUDY_WINDOW, StudyWindow, YearRange
 
 # Four blocks of four years, and the two open-ended halves of the records.
@@ -64,7 +64,7 @@ def stratified_incidence_all_cohorts(
     cdm = Cdm(spark, source)
     path = table_path(output_folder(spark, out_dir), "stratified_incidence")
     if only_cohort is None:
-        return write_partitioned(_all_cohorts(cdm), path, "cohort_definition_id")
+        return write_partitioned(spread(_all_cohorts(cdm), "cohort_definition_id"), path, "cohort_definition_id")
     cohort = select_cohort(cdm.cohort, only_cohort)
     rows = incidence.stratified_incidence_by_cohort(cohort, cdm.person, cdm.periods, cdm.concept)
     return replace_partition(rows, path, "cohort_definition_id", only_cohort)

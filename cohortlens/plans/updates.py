@@ -60,10 +60,15 @@ def cohort_table_refresh(spark: SparkSession, source: SourceLike, *, out_dir: st
     cdm = Cdm(spark, source)
     target = table_path(output_folder(spark, out_dir), "shared_cohort")
     episodes = uploads.accepted_episodes(uploads.parse_lines(cdm.table("cohort_upload"))).distinct()
+
+    def store(rows: DataFrame, origin: str) -> DataFrame:
+        # The rebalance gives a small cohort one file and splits a large one over many tasks.
+        balanced = rows.selectExpr("*", f"'{origin}' AS origin").hint("rebalance", "cohort_definition_id")
+        return write_partitioned(balanced, target, "cohort_definition_id", keep_others=origin == "upload")
+
     if not is_finished(spark, target):
-        write_partitioned(cdm.cohort.selectExpr("*", "'kept' AS origin"), target, "cohort_definition_id")
-    uploaded = episodes.selectExpr("*", "'upload' AS origin")
-    return write_partitioned(uploaded, target, "cohort_definition_id", keep_others=True)
+        store(cdm.cohort, "kept")
+    return store(episodes, "upload")
 
 
 def observation_period_upsert(spark: SparkSession, source: SourceLike, *, out_dir: str | None = None) -> DataFrame:

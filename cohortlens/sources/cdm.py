@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources import schemas
 from cohortlens.sources.jdbc import SPLIT_COLUMNS, JdbcSchema
-from cohortlens.sources.storage import literal_path
+from cohortlens.sources.storage import is_single_file, literal_path
 
 _VOCABULARY_TABLES = ("concept", "concept_relationship", "cdm_source")
+# By default a stream skips a new file whose time stamp is a week behind the newest, as in a backfill.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -77,15 +79,17 @@ class Cdm:
         location, name = self.source.locate(table)
         if isinstance(location, JdbcSchema):
             raise ValueError(f"{table} is in a database and cannot be streamed; extract it to files first")
-        reader = self.spark.readStream
+        checked = self.table(table, *columns).columns
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if isinstance(location, CatalogSchema):
-            return schemas.conform(reader.table(f"{location.name}.{name}"), table, columns)
-        # The file source refuses the path of a single file, but not a pattern that matches it.
-        pattern = table_path(literal_path(str(location)), f"{{{literal_path(name)}}}")
-        checked = self.table(table, *columns)
-        return reader.schema(schemas.declared_schema(table, checked.columns)).parquet(pattern)
+            return schemas.conform(reader.table(f"{location.name}.{name}"), table, checked)
+        path = literal_path(table_path(location, name))
+        if is_single_file(self.spark, table_path(location, name)):
+            # The file source refuses the path of a single file, but not a pattern that matches only it.
+            path = path.removesuffix("parquet") + "{parquet}"
+        return reader.schema(schemas.declared_schema(table, checked)).parquet(path).select(checked)
 
     def _open(self, table: str) -> DataFrame:
         location, name = self.source.locate(table)

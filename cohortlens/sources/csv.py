@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.sources.storage import literal_path, rename_children
+from cohortlens.sources.storage import literal_path, rename_children, spread
 
 _DIALECT = {
     "header": True,
@@ -47,7 +47,7 @@ def write_csv_per_cohort(
 
     All cohorts are written by one Spark job, after which the folders that it made get their names.
     """
-    ordered = rows.orderBy("cohort_definition_id", *order)
+    ordered = spread(rows, "cohort_definition_id").sortWithinPartitions("cohort_definition_id", *order)
     writer = _writer(ordered, null).option("partitionOverwriteMode", "static")
     writer.partitionBy("COHORT_DEFINITION_ID").csv(folder)
     suffix = _path_safe(result_name("", source_name, kind))

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,13 +37,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute a result once, as a table in the shared folder.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Distribute aggregated rows over all cores by key.
 
-    Unlike a checkpoint, the table tells the planner its true size. Spark then broadcasts it if it
-    is under the broadcast threshold, without first shuffling the other side, and not otherwise.
+    For steps that cost by the key rather than by the byte, such as writing a file or fitting a model
+    for each. Adaptive execution would merge their small partitions into one task.
     """
-    return write_table(rows, output_folder(rows.sparkSession))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def literal_path(path: str) -> str:
@@ -53,29 +53,24 @@ def literal_path(path: str) -> str:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what reads back from it."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows).parquet(path)
     return _read_back(rows, path)
 
 
 def write_partitioned(rows: DataFrame, path: str, key: str, keep_others: bool = False) -> DataFrame:
     """Write a table with one folder per value of ``key`` and return what reads back from it.
 
-    With ``keep_others`` only the folders of the values in ``rows`` are replaced. The rebalance
-    gives a small value one file and splits a large one over many tasks.
+    With ``keep_others`` only the folders of the values in ``rows`` are replaced. Distribute the rows
+    by the key first, or every task writes to every folder.
     """
-    (
-        rows.hint("rebalance", key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(key)
-        .parquet(path)
-    )
+    mode = "dynamic" if keep_others else "static"
+    _replacing(rows).option("partitionOverwriteMode", mode).partitionBy(key).parquet(path)
     return _read_back(rows, path)
 
 
 def replace_partition(rows: DataFrame, path: str, key: str, value: int) -> DataFrame:
     """Replace one folder of a :func:`write_partitioned` table, even by no rows, and return the whole table."""
-    rows.drop(key).write.mode("overwrite").parquet(f"{path}/{key}={value:d}")
+    _replacing(rows.drop(key)).parquet(f"{path}/{key}={value:d}")
     return _read_back(rows, path)
 
 
@@ -96,6 +91,12 @@ def write_bucketed(rows: DataFrame, table: str, path: str, key: str, buckets: in
     return rows.sparkSession.table(table)
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a table is one file rather than a folder."""
+    location, file_system = _hadoop_path(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to the end."""
     marker, file_system = _hadoop_path(spark, f"{path}/_SUCCESS")
@@ -120,6 +121,11 @@ def rename_children(spark: SparkSession, folder: str, prefix: str, suffix: str)
     return names
 
 
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    """Restarts rely on the ``_SUCCESS`` marker, which some clusters turn off."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).selectExpr(*rows.columns)
 

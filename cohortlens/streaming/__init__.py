@@ -1,10 +1,11 @@
 """Jobs that keep a stored result current as files are added to the source's tables.
 
 A job works through everything that has arrived, in micro-batches of at most ``files_per_batch``
-files, and returns the stored result. Called again with the same ``out_dir`` it resumes where it
-stopped, so it is run on a schedule. Records can arrive years late, so there are no watermarks and
-nothing is dropped. Each batch writes its own version of each table and reads only earlier ones,
-which makes repeating a batch harmless; see :mod:`cohortlens.sources.versions`.
+files, and returns the stored result. Called again with the same ``out_dir`` and study options it
+resumes where it stopped, so it is run on a schedule. The tables that it does not stream are taken to
+stay as they are. Records can arrive years late, so there are no watermarks and nothing is dropped.
+Each batch writes its own version of each table and reads only earlier ones, which makes repeating a
+batch harmless; see :mod:`cohortlens.sources.versions`.
 
 ``sql/`` states in plain SQL what each job returns once it has seen all rows.
 """

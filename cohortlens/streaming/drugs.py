@@ -13,7 +13,7 @@ from cohortlens.operators.skew import hot_keys, salted_join
 from cohortlens.operators.timing import on_drug_episodes
 from cohortlens.sources.cdm import Cdm, SourceLike
 from cohortlens.sources.schemas import COHORT_COLUMNS, ERA_COLUMNS, declared_schema
-from cohortlens.sources.storage import output_folder, stage
+from cohortlens.sources.storage import checkpoint, output_folder
 from cohortlens.sources.versions import KeyedTable, RunningTotals, VersionedTable
 from cohortlens.streaming.runner import drain
 from cohortlens.study import DEFAULT_COHORT, WASHOUT_DAYS
@@ -35,7 +35,7 @@ def stream_new_user_cohort(
     cdm = Cdm(spark, source)
     folder = f"{output_folder(spark, out_dir)}/stream_new_user_cohort"
     cohort = KeyedTable(spark, f"{folder}/cohort", declared_schema("cohort", COHORT_COLUMNS), COHORT_COLUMNS[:2])
-    stretches = stage(eligible_stretches(cdm.periods, [washout_days]).select("person_id", "starts", "ends"))
+    stretches = checkpoint(eligible_stretches(cdm.periods, [washout_days]).select("person_id", "starts", "ends"))
 
     def apply_batch(firsts: DataFrame, version: int) -> None:
         judged = join_person(firsts, stretches, "index_date BETWEEN starts AND ends", "left")

@@ -29,11 +29,13 @@ def arrow_table(table: str, rows: list[tuple]) -> pa.Table:
     return pa.table(columns)
 
 
-def add_file(folder: Path | str, table: str, rows: list[tuple]) -> None:
+def add_file(folder: Path | str, table: str, rows: list[tuple]) -> Path:
     """Add one file of rows to a table of a source."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"part-{len(list(path.iterdir())):04d}.parquet")
+    file = path / f"part-{len(list(path.iterdir())):04d}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    return file
 
 
 def write_source(folder: Path, **tables: list[tuple]) -> str:

@@ -41,13 +41,13 @@ def test_merging_gives_the_maximal_runs(spark, rows, gap):
 def test_stacking_counts_the_intervals_over_each_day(spark, rows):
     depth = Counter((key, day) for key, start, end in rows for day in range(start, end + 1))
     stretches = sorted_rows(stack_intervals(table(spark, rows).selectExpr("*", "1 AS depth"), ["key"], ["depth"]))
-    days = [((key, day), count) for key, start, count, end in stretches for day in range(start, end + 1) if count]
+    days = [((key, day), count) for key, start, end, count in stretches for day in range(start, end + 1) if count]
     assert days == sorted(depth.items())
 
 
 def test_earliest_interval_orders_extreme_and_missing_dates(spark):
     first, last, epoch = date(1, 1, 1), date(9999, 12, 31), date(1970, 1, 1)
-    winners = [(1, first, last), (2, epoch, first), (3, date(1969, 12, 31), None), (4, last, last), (5, None, None)]
-    losers = [(1, first, None), (2, epoch, epoch), (3, epoch, first), (4, None, first), (5, None, epoch)]
+    winners = [(1, first, last), (2, epoch, first), (3, date(1969, 12, 31), None), (4, last, last), (5, None, epoch)]
+    losers = [(1, first, None), (2, epoch, epoch), (3, epoch, first), (4, None, first), (5, None, None)]
     rows = spark.createDataFrame(losers + winners, "key int, starts date, ends date")
     assert_rows(earliest_interval(rows, ["key"], "starts", "ends"), winners)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from cohortlens.models import history
+from cohortlens.operators.exposures import first_exposures
 from cohortlens.operators.strata import with_demographics
 from cohortlens.plans import estimation
 from cohortlens.sources.cdm import Cdm
@@ -41,7 +42,8 @@ def test_risk_model_population_storage_and_blindness_to_held_out_labels(spark, t
     cdm = Cdm(spark, tangled.folder)
     subjects = with_demographics(risks.select("person_id", "index_date"), cdm.person)
     stored = PipelineModel.load(f"{tmp_path}/outcome_risk_model")
-    scored = history.with_chance(stored, history.describe_people(subjects, cdm.eras, cdm.cohort), "risk")
+    described = history.describe_people(subjects, first_exposures(cdm.eras), cdm.cohort)
+    scored = history.with_chance(stored, described, "risk")
     assert_same(scored.select("person_id", "risk"), risks.select("person_id", "risk"))
 
     tables = tangled_tables(seed=1)

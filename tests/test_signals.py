@@ -8,6 +8,7 @@ import pytest
 
 from cohortlens.models import calibration, matching
 from cohortlens.operators import expected, vocabulary
+from cohortlens.operators.exposures import drugs_in_use
 from cohortlens.plans import drugs, estimation, steps
 from cohortlens.sources.cdm import Cdm
 from cohortlens.study import STUDY_WINDOW
@@ -41,7 +42,7 @@ def test_matching_removes_confounding_and_keeps_a_real_effect(spark, tmp_path, s
 def test_couples_are_disjoint_and_followed_while_both_are(spark, tangled):
     cdm = Cdm(spark, tangled.folder)
     users = matching.describe_users(cdm.eras, cdm.periods, cdm.cohort, cdm.person, STUDY_WINDOW.end)
-    rivals = vocabulary.rivals(vocabulary.direct_classes(cdm.relationships))
+    rivals = vocabulary.rivals(vocabulary.direct_classes(drugs_in_use(cdm.eras), cdm.relationships))
     arms = spark.createDataFrame(matching.rival_arms(users, rivals).toArrow())
     couples = spark.createDataFrame(matching.match_users(arms, matching.fit_propensities(arms), 0.5, seed=0).toArrow())
 

@@ -32,6 +32,15 @@ def test_salted_join_equals_the_plain_one(spark, lopsided, how):
     assert_same(*(rows.groupBy(rows.columns).count() for rows in (salted, plain)))
 
 
+@pytest.mark.parametrize(("size", "strategy"), [(10, "BroadcastHashJoin"), (11, "row_salt")])
+def test_lookup_is_broadcast_only_up_to_the_limit(spark, lopsided, settings, monkeypatch, size, strategy):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    joined = skew.lookup_join(lopsided, spark.range(size).toDF("key"), "key")
+    assert [name for name in ("BroadcastHashJoin", "row_salt") if name in plan_of(joined)] == [strategy]
+    assert joined.count() == lopsided.where(lopsided.key < size).count()
+
+
 def test_rows_are_numbered_through_the_slices_of_a_group(spark):
     rows = spark.range(200).selectExpr("id", "id % 2 AS side", "id div 17 AS slice")
     numbers = skew.number_rows(rows, ["side"], ["slice"], ["id"]).select("id", "position", "group_size")

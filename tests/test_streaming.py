@@ -1,12 +1,15 @@
 """Streams give the batch answer after every run, whatever the order of arrival, and survive a stop."""
 
+import os
 import random
+import time
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortlens.jobs import all_jobs
+from cohortlens.sources.cdm import Cdm
 from cohortlens.sources.versions import VersionedTable
 from cohortlens.streaming.drugs import stream_drug_outcome_summary, stream_new_user_cohort
 from cohortlens.streaming.episodes import stream_cohort_eras
@@ -74,10 +77,17 @@ def test_late_earlier_era_withdraws_a_new_user_for_good(spark, tmp_path, job):
     assert job(spark, source, out_dir=tmp_path).count() == 0
 
 
-def test_late_episode_fuses_two_spells(spark, tmp_path):
+def test_reads_a_single_file_and_a_partitioned_folder(spark, tiny, tmp_path):
+    Cdm(spark, tiny.folder).cohort.write.partitionBy("cohort_definition_id").parquet(f"{tmp_path}/cohort.parquet")
+    for source in (tiny.folder, str(tmp_path)):
+        assert_same(stream_cohort_eras(spark, source), tiny.defined("stream_cohort_eras"))
+
+
+def test_episode_in_a_backfilled_file_fuses_two_spells(spark, tmp_path):
     source = write_source(tmp_path / "in", cohort=[(1, 1, "2020-01-01"), (1, 1, "2020-03-01")])
     assert stream_cohort_eras(spark, source, out_dir=tmp_path).count() == 2
-    add_file(source, "cohort", [(1, 1, "2020-01-31")])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(add_file(source, "cohort", [(1, 1, "2020-01-31")]), (a_year_ago, a_year_ago))
     for _ in range(2):
         spells = stream_cohort_eras(spark, source, out_dir=tmp_path)
         assert_rows(spells, [(1, 1, date(2020, 1, 1), date(2020, 3, 1), 3)])
