@@ -27,6 +27,12 @@ def study_window(text: str) -> StudyWindow:
     return StudyWindow(start, end)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Parse ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def connection_file(path: str) -> JdbcConnection:
     """Read the fields of a connection from a JSON file, which keeps passwords off the command line."""
     return JdbcConnection(**json.loads(Path(path).read_text(encoding="utf-8")))
@@ -65,6 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
             "--connection", type=connection_file, required=not reads_source, help="JSON file with url and properties"
         )
         command.add_argument("--save", metavar="PATH", help="also store the returned rows as a new Parquet table")
+        command.add_argument(
+            "--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+        )
         for option in _options(job):
             required = option.default is option.empty
             shown = option.default if isinstance(option.default, tuple) else [option.default]
@@ -99,10 +108,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
             given.source_name,
         )
     job = all_jobs()[given.job]
-    rows = job(build_session(), origin, **{option.name: getattr(given, option.name) for option in _options(job)})
+    spark = build_session(overrides=dict(given.conf))
+    rows = job(spark, origin, **{option.name: getattr(given, option.name) for option in _options(job)})
     if given.save:
         rows.write.parquet(given.save)
-        rows = rows.sparkSession.read.parquet(literal_path(given.save))
+        rows = spark.read.parquet(literal_path(given.save))
     rows.show(truncate=60)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from cohortlens.functions.columns import named
 from cohortlens.functions.dates import end_of_earliest
 from cohortlens.operators.intervals import join_person, merge_intervals
-from cohortlens.operators.observation import eligible_stretches, join_periods
+from cohortlens.operators.observation import eligible_stretches, people_with_many_periods, valid_periods
+from cohortlens.operators.skew import salted_join
 from cohortlens.study import PERSISTENCE_DAYS, WASHOUT_DAYS
 
 USER = ("person_id", "drug_concept_id")
@@ -74,7 +75,9 @@ def new_users(exposures: DataFrame, periods: DataFrame, washouts: Sequence[int]
 def new_user_cohort(eras: DataFrame, periods: DataFrame, washout_days: int = WASHOUT_DAYS) -> DataFrame:
     """A cohort table with a cohort per drug: each first era, once per period row in which it passes washout."""
     passes = f"index_date BETWEEN starts + {washout_days:d} AND ends"
-    return exposures_as_cohort(join_periods(periods, first_exposures(eras), passes))
+    hot = people_with_many_periods(periods)
+    passed = salted_join(valid_periods(periods), first_exposures(eras), "person_id", condition=passes, hot=hot)
+    return exposures_as_cohort(passed)
 
 
 def exposures_as_cohort(exposures: DataFrame, *extra: str) -> DataFrame:

@@ -15,9 +15,8 @@ from cohortlens.functions.dates import DAYS_PER_YEAR, days_to_years
 from cohortlens.functions.rates import proportion_per_1000, rate_per_1000
 from cohortlens.operators.cohorts import as_outcomes, members
 from cohortlens.operators.exposures import earliest_interval, first_exposures
-from cohortlens.operators.intervals import join_person
-from cohortlens.operators.observation import join_periods, period_depth, valid_periods
-from cohortlens.operators.skew import lookup_join
+from cohortlens.operators.observation import people_with_many_periods, period_depth, valid_periods
+from cohortlens.operators.skew import calendar_join, lookup_join, salted_join
 from cohortlens.operators.vocabulary import attach_name
 from cohortlens.study import WASHOUT_DAYS
 
@@ -71,8 +70,9 @@ def followup_totals(
     Periods are stacked into disjoint stretches that carry their count and their summed ends, so an
     exposure meets one stretch per outcome however many period rows hold it.
     """
+    observed, hot = valid_periods(periods), people_with_many_periods(periods)
     stretches = period_depth(
-        valid_periods(periods).unionByName(join_periods(periods, outcomes), allowMissingColumns=True),
+        observed.unionByName(salted_join(observed, outcomes, "person_id", hot=hot), allowMissingColumns=True),
         washout_days,
         ["person_id", "outcome_cohort_id", "outcome_date"],
         summed_ends="unix_date(ends)",
@@ -80,7 +80,7 @@ def followup_totals(
         days_past_outcome="greatest(datediff(ends, outcome_date), 0)",
     ).where("washed_out > 0")
     return (
-        join_person(exposures, stretches, "index_date BETWEEN starts AND ends")
+        calendar_join(exposures, stretches, "index_date", hot)
         .selectExpr(
             "*",
             "washed_out * holding AS copies",

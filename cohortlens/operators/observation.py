@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import named
 from cohortlens.operators.intervals import by_start, join_person, merge_intervals, stack_intervals
-from cohortlens.operators.skew import hot_keys, salted_join
+from cohortlens.operators.skew import hot_keys
 from cohortlens.study import STUDY_WINDOW, StudyWindow
 
 # Whether a row of observed_years holds index_year.
@@ -23,10 +23,9 @@ def valid_periods(periods: DataFrame) -> DataFrame:
     ).where("person_id IS NOT NULL AND starts <= ends")
 
 
-def join_periods(periods: DataFrame, per_person: DataFrame, condition: str = "true") -> DataFrame:
-    """Join the :func:`valid_periods` row by row to a person's drugs or outcomes, spreading hot people."""
-    hot = hot_keys(periods, "person_id", _HOT_PERIOD_ROWS)
-    return salted_join(valid_periods(periods), per_person, "person_id", condition=condition, hot=hot)
+def people_with_many_periods(periods: DataFrame) -> dict[int, int]:
+    """The :func:`cohortlens.operators.skew.hot_keys` to spread when periods are joined row by row."""
+    return hot_keys(periods, "person_id", _HOT_PERIOD_ROWS)
 
 
 def observation_spans(periods: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:

@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.dates import calendar_block
+
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 20_000
 _PROBE_FRACTION = 0.01
 _MOST_HOT_KEYS = 1_000
-# The most rows, of a few numbers each, that are sent to every executor: some tens of megabytes.
+_BLOCK_DAYS = 16
+# The most rows, of a few short values each, that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -72,8 +75,26 @@ def salted_join(
     return rows.join(lookup, F.expr(matches), how).drop("lookup_key", "row_salt", "lookup_salt")
 
 
+def calendar_join(points: DataFrame, intervals: DataFrame, day: str, hot: dict[int, int]) -> DataFrame:
+    """Join each row to its person's intervals that hold ``day``, dividing a hot person up by the calendar.
+
+    For when a hot person is large on both sides. Blocks of days are dealt out to their salts in turn,
+    so a short interval is not repeated, and it meets only the points of its own share of the calendar.
+    """
+    keys = ["person_id"]
+    if hot:
+        salts = salt_count("person_id", hot)
+        own, first, last = (calendar_block(name, _BLOCK_DAYS) for name in (day, "starts", "ends"))
+        blocks = F.sequence(first, F.least(last, first + salts - 1))
+        points = points.withColumn("day_salt", F.pmod(own, salts))
+        intervals = intervals.withColumn("day_salt", F.explode(blocks))
+        intervals = intervals.withColumn("day_salt", F.pmod("day_salt", salts))
+        keys.append("day_salt")
+    return points.join(intervals, keys).where(f"{day} BETWEEN starts AND ends").drop("day_salt")
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table of a few numeric columns may be broadcast. It is counted, so it should be cheap to read."""
+    """Whether a table of a few narrow columns may be broadcast. It is counted, so it should be cheap to read."""
     return lookup.count() <= BROADCAST_ROWS
 
 

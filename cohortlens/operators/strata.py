@@ -45,6 +45,11 @@ def with_demographics(rows: DataFrame, person: DataFrame, how: str = "inner") ->
     return rows.join(person.select("person_id", "gender_concept_id", "year_of_birth"), "person_id", how)
 
 
+def gender_names(person: DataFrame, concept: DataFrame) -> DataFrame:
+    """Each ``gender_concept_id`` that is in use and has a concept row, with its name as ``gender``."""
+    return attach_name(person.select("gender_concept_id").distinct(), concept, "gender_concept_id", "gender")
+
+
 def total_by_gender(
     rows: DataFrame, concept: DataFrame, keys: Sequence[str], how: str = "inner", **totals: str
 ) -> DataFrame:

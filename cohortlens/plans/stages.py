@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.dates import age_decile
 from cohortlens.operators import strata
 from cohortlens.operators.exposures import first_exposures
-from cohortlens.operators.vocabulary import attach_name
+from cohortlens.operators.skew import lookup_join
 from cohortlens.sources.cdm import Cdm, SourceLike
+from cohortlens.sources.storage import checkpoint
 from cohortlens.study import YearRange
 
 
@@ -23,7 +24,8 @@ def observed_person_years(
     """Who is in each denominator: every person with their stratum in each reported year in which they are observed."""
     cdm = Cdm(spark, source)
     person_years = strata.observed_person_years(cdm.person, cdm.periods, YearRange(year_start, year_end))
-    return attach_name(person_years, cdm.concept, "gender_concept_id", "gender").select(
+    genders = checkpoint(strata.gender_names(cdm.person, cdm.concept))
+    return lookup_join(person_years, genders, "gender_concept_id").select(
         "person_id", "index_year", "gender", age_decile("index_year").alias("age_decile")
     )
 

@@ -74,8 +74,9 @@ def cohort_table_refresh(spark: SparkSession, source: SourceLike, *, out_dir: st
 def observation_period_upsert(spark: SparkSession, source: SourceLike, *, out_dir: str | None = None) -> DataFrame:
     """Apply the feed of period changes to the target ``observation_period_versions``, and return the result.
 
-    Each run writes a new version beside the last, so a stop leaves the target as it was. Changes of
-    an unknown type go to ``quarantine/observation_period_change``.
+    The feed holds all changes since the periods were copied. Each run writes a new version beside the
+    last, so a stop leaves the target as it was. Changes of an unknown type go to
+    ``quarantine/observation_period_change``.
     """
     cdm = Cdm(spark, source)
     folder = output_folder(spark, out_dir)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the jobs. Any other session works too."""
+"""A Spark session with the settings that suit the jobs. Any other session gives the same results."""
 
 from pyspark.sql import SparkSession
 
@@ -6,10 +6,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are a few numbers each, so even a small partition is much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Lets a task keep one sketch per drug or stratum in memory instead of sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.sql.session.timeZone": "UTC",
+    # One report generates more classes than the default cache holds, and a stream repeats them in each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

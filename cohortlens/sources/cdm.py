@@ -94,7 +94,8 @@ class Cdm:
     def _open(self, table: str) -> DataFrame:
         location, name = self.source.locate(table)
         if isinstance(location, JdbcSchema):
-            return location.read(self.spark, name, SPLIT_COLUMNS.get(table))
+            extent = location.measure(self.spark, name, SPLIT_COLUMNS[table]) if table in SPLIT_COLUMNS else None
+            return location.read(self.spark, name, extent)
         if isinstance(location, CatalogSchema):
             return self.spark.table(f"{location.name}.{name}")
         return self.spark.read.parquet(literal_path(table_path(location, name)))

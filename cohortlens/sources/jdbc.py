@@ -4,8 +4,9 @@ import math
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The integer column by whose ranges each table is divided. Row ids are preferred to the person,
 # because they stay evenly spread when one person holds many rows.
@@ -39,6 +40,15 @@ class JdbcConnection:
         return {"url": self.url, "fetchsize": "10000", **self.properties}
 
 
+class Extent(NamedTuple):
+    """The range of a table's split column and its number of rows, as the database reports them."""
+
+    column: str
+    low: int
+    high: int
+    rows: int
+
+
 @dataclass(frozen=True)
 class JdbcSchema:
     """A schema of a relational database, as a location of tables."""
@@ -46,32 +56,27 @@ class JdbcSchema:
     connection: JdbcConnection
     name: str
 
-    def read(self, spark: SparkSession, table: str, split_column: str | None) -> DataFrame:
-        """Read a table in ranges of ``split_column``.
+    def measure(self, spark: SparkSession, table: str, column: str) -> Extent:
+        """Ask the database for the extent of a table."""
+        figures = f"MIN({column}) AS lowest, MAX({column}) AS highest, {_ROW_COUNT} AS total"
+        query = f"SELECT {figures} FROM {self._qualified(table)}"
+        answer = spark.read.format("jdbc").load(query=query, **self.connection.options()).first()
+        return Extent(column, *(int(figure or 0) for figure in answer))
+
+    def read(self, spark: SparkSession, table: str, extent: Extent | None = None) -> DataFrame:
+        """Read a table, in ranges of its split column if its extent is given.
 
         Spark leaves the first and the last range open and gives nulls to the first, so every row is
         read exactly once wherever the bounds fall.
         """
         reader = spark.read.format("jdbc").options(dbtable=self._qualified(table), **self.connection.options())
-        if split_column is None:
+        if extent is None or extent.low == extent.high:
             return reader.load()
-        low, high, rows = self._ask(spark, table, f"MIN({split_column})", f"MAX({split_column})", _ROW_COUNT)
-        if low is None:
-            return reader.load()
-        ranges = min(math.ceil(rows / self.connection.rows_per_connection), self.connection.max_connections)
+        ranges = min(math.ceil(extent.rows / self.connection.rows_per_connection), self.connection.max_connections)
         return reader.load(
-            partitionColumn=split_column, lowerBound=int(low), upperBound=int(high), numPartitions=ranges
+            partitionColumn=extent.column, lowerBound=extent.low, upperBound=extent.high, numPartitions=ranges
         )
 
-    def count_rows(self, spark: SparkSession, table: str) -> int:
-        """The size of a table, as the database itself counts it."""
-        return int(self._ask(spark, table, _ROW_COUNT)[0] or 0)
-
-    def _ask(self, spark: SparkSession, table: str, *aggregates: str) -> Row:
-        figures = ", ".join(f"{aggregate} AS figure_{n}" for n, aggregate in enumerate(aggregates))
-        query = f"SELECT {figures} FROM {self._qualified(table)}"
-        return spark.read.format("jdbc").load(query=query, **self.connection.options()).first()
-
     def _qualified(self, table: str) -> str:
         name = f"{self.name}.{table}"
         if not _QUALIFIED_NAME.fullmatch(name):

@@ -89,7 +89,7 @@ class KeyedTable:
     def upsert(self, version: int, rows: DataFrame, deleted: str = "false") -> DataFrame:
         """Replace the rows of the keys in ``rows``, or remove them where ``deleted`` holds. Returns the new rows."""
         written = self.changes.write(version, rows.selectExpr("*", f"{deleted} AS deleted", f"{version}L AS version"))
-        if version % self.compact_every == 0:
+        if version % self.compact_every == 0 and version not in self.snapshots.versions():
             whole = self.read(before=version + 1)
             self.snapshots.write(version, whole.selectExpr("*", "false AS deleted", f"{version}L AS version"))
         return written.where("NOT deleted").drop("deleted", "version")

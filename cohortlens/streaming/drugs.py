@@ -9,7 +9,7 @@ from cohortlens.operators import exposures, followup
 from cohortlens.operators.cohorts import select_cohort
 from cohortlens.operators.intervals import join_person
 from cohortlens.operators.observation import eligible_stretches
-from cohortlens.operators.skew import hot_keys, salted_join
+from cohortlens.operators.skew import lookup_join
 from cohortlens.operators.timing import on_drug_episodes
 from cohortlens.sources.cdm import Cdm, SourceLike
 from cohortlens.sources.schemas import COHORT_COLUMNS, ERA_COLUMNS, declared_schema
@@ -73,10 +73,9 @@ def stream_drug_outcome_summary(
     )
     concept = cdm.concept
     summary = VersionedTable(spark, f"{folder}/summary", followup.drug_outcome_summary(totals.empty, concept).schema)
-    hot = hot_keys(cdm.periods, "person_id")
 
     def contribution(people: DataFrame) -> DataFrame:
-        periods = salted_join(cdm.periods, people.select("person_id").distinct(), "person_id", hot=hot)
+        periods = checkpoint(lookup_join(cdm.periods, people.select("person_id").distinct(), "person_id"))
         outcomes = people.where("drug_concept_id IS NULL").selectExpr(
             "person_id", f"{cohort_id:d}L AS outcome_cohort_id", "index_date AS outcome_date"
         )
@@ -85,7 +84,8 @@ def stream_drug_outcome_summary(
     def apply_batch(batch: DataFrame, version: int) -> None:
         before = firsts.read(before=version, keys_of=batch)
         earliest = exposures.earliest_interval(batch.unionByName(before), exposures.USER, "index_date", "exposure_end")
-        current = totals.update(version, contribution(firsts.upsert(version, earliest)), contribution(before))
+        added = contribution(firsts.upsert(version, earliest))
+        current = totals.update(version, added, contribution(checkpoint(before)) if version > 1 else None)
         summary.write(version, followup.drug_outcome_summary(current, concept))
 
     drain(arrivals, apply_batch, folder)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import YearRange
 from cohortlens.jobs import all_jobs
-from cohortlens.operators import skew
+from cohortlens.operators import followup, skew
 from cohortlens.plans import drugs, incidence
 from tests.support.compare import Sql, assert_rows, assert_same, plan_of
 from tests.support.sources import numbered, tangled_tables, write_source
@@ -67,6 +67,12 @@ def test_jobs_that_join_raw_rows_spread_a_hot_person(spark, hot_person, stored_p
     assert_same(result, hot_person.defined(name))
 
 
+def test_dividing_people_by_the_calendar_changes_no_summary(spark, tangled, stored_plans, monkeypatch):
+    monkeypatch.setattr(followup, "people_with_many_periods", lambda periods: {n: n for n in range(1, 100)})
+    assert_same(drugs.drug_outcome_all_cohorts(spark, tangled.folder), tangled.defined("drug_outcome_all_cohorts"))
+    assert any("day_salt" in plan for plan in stored_plans)
+
+
 def test_pairs_of_periods_are_counted_without_being_listed(spark, tmp_path):
     copies = 100_000
     source = write_source(

@@ -61,13 +61,16 @@ def test_database_extract_loses_and_doubles_nothing(spark, tangled, tmp_path):
         assert_same(Cdm(spark, str(tmp_path)).table(table), original.table(table))
         assert sizes[table] == original.table(table).count()
 
+    in_place = Source(JdbcSchema(connection, "clinic"), JdbcSchema(connection, "results"), "episodes")
+    assert_same(drugs.new_user_attrition(spark, in_place), tangled.defined("new_user_attrition"))
+
 
 def test_database_names_are_not_pasted_into_sql_unchecked(spark):
     # The password is made up for the test.
     schema = JdbcSchema(JdbcConnection("jdbc:none", {"password": "made-up"}), "cdm")
     assert "made-up" not in repr(schema)
     with pytest.raises(ValueError, match="not a plain table name"):
-        schema.count_rows(spark, "cohort; --")
+        schema.read(spark, "cohort; --")
 
 
 def test_staged_tables_group_and_join_by_person_without_a_shuffle(spark, tangled, tiny, settings, tmp_path):
@@ -95,11 +98,11 @@ def test_unfinished_version_is_not_seen(spark, tmp_path):
     assert_rows(table.appended(), [(0,), (5,)])
 
 
-def test_keyed_table_replaces_and_deletes_across_a_compaction(spark, tmp_path):
+def test_keyed_table_replaces_and_deletes_across_a_repeated_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], compact_every=2)
     steps = ["(1, 10), (1, 11), (2, 20), (3, 30)", "(1, 12), (2, NULL)", "(3, NULL), (2, 21), (2, 22)"]
-    for version, rows in enumerate(steps, start=1):
-        table.upsert(version, spark.sql(f"VALUES {rows} AS step (key, value)"), deleted="value IS NULL")
+    for version in (1, 2, 2, 3):
+        table.upsert(version, spark.sql(f"VALUES {steps[version - 1]} AS step (key, value)"), deleted="value IS NULL")
     assert table.snapshots.versions() == [2]
     assert_rows(table.read(), [(1, 12), (2, 21), (2, 22)])
     assert_rows(table.read(before=3), [(1, 12), (3, 30)])
