@@ -1,5 +1,7 @@
 """Forecasting each cohort's monthly incidence from its trend and its seasons."""
 
+import calendar
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,8 +12,10 @@ from cohortlens.models.glm import fit_counts
 
 _FORECAST = "cohort_definition_id bigint, month_start date, actual_per_1000 double, forecast_per_1000 double"
 
-# A month's weight halves every five years, so that the level follows a series that bends.
-_HALF_LIFE_MONTHS = 60
+# A month's weight halves every three years, so that the level follows a series that bends.
+_HALF_LIFE_MONTHS = 36
+# Trends flatten as the susceptible are used up, so only this share is carried into the future.
+_TREND_DAMPING = 0.5
 # Prior standard deviations on the log scale: of the change per year, and of the yearly and
 # half-yearly waves. A sparse cohort falls back to a flat line; a large one overrules them.
 _TREND_SPREAD = 0.04
@@ -37,15 +41,20 @@ def _forecast_cohort(series: pd.DataFrame) -> pd.DataFrame:
     forecast = np.zeros(len(future))
     if past.person_count.any():
         recency = 0.5 ** (-past.months_ahead.to_numpy() / _HALF_LIFE_MONTHS)
+        exposure = past.total_count.to_numpy() * _month_days(past)
         intercept, weights = fit_counts(
-            _features(past), recency * past.person_count.to_numpy(), recency * past.total_count.to_numpy(), penalty=1.0
+            _features(past), recency * past.person_count.to_numpy(), recency * exposure, penalty=1.0
         )
-        forecast = 1000 * np.exp(np.minimum(intercept + _features(future) @ weights, 0.0))
+        forecast = 1000 * np.minimum(_month_days(future) * np.exp(intercept + _features(future) @ weights), 1.0)
     return future[["cohort_definition_id", "month_start"]].assign(
         actual_per_1000=future.incidence_per_1000, forecast_per_1000=forecast
     )
 
 
+def _month_days(months: pd.DataFrame) -> np.ndarray:
+    return np.array([calendar.monthrange(start.year, start.month)[1] for start in months.month_start])
+
+
 def _features(months: pd.DataFrame) -> np.ndarray:
     """The trend and the waves, each scaled by its prior spread so that one penalty serves all."""
     years = months.months_ahead.to_numpy() / 12
@@ -54,4 +63,4 @@ def _features(months: pd.DataFrame) -> np.ndarray:
         for cycles, spread in enumerate(_WAVE_SPREADS, start=1)
         for wave in (np.sin, np.cos)
     ]
-    return np.column_stack([_TREND_SPREAD * years, *waves])
+    return np.column_stack([_TREND_SPREAD * np.where(years > 0, _TREND_DAMPING * years, years), *waves])

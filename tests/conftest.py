@@ -5,7 +5,8 @@ import os
 import pytest
 
 from cohortlens.session import build_session
-from tests.support.compare import Sql, plan_of
+from tests.support.compare import Sql
+from tests.support.plans import recorded_plans
 from tests.support.sources import tangled_tables, write_source
 
 
@@ -40,21 +41,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def stored_plans(spark, monkeypatch):
+def stored_plans():
     """The plans of all results that are checkpointed or written during the test."""
-    plans = []
-    frame_type = type(spark.range(1))
-
-    def recording(method):
-        def record(rows):
-            plans.append(plan_of(rows))
-            return method(rows)
-
-        return record
-
-    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
-    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
-    return plans
+    with recorded_plans() as plans:
+        yield plans
 
 
 @pytest.fixture(scope="session")

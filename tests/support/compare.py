@@ -1,9 +1,6 @@
 """Comparing Spark results with SQL run by DuckDB, or with each other."""
 
-import io
 import math
-import re
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -78,18 +75,3 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
         return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
     return [(field.name, kind(field.type)) for field in table.schema]
-
-
-def plan_of(result: DataFrame) -> str:
-    """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
-
-
-def assert_distributed(plans: list[str]) -> None:
-    """No plan joins without a key, calls Python row by row, or runs a window over a whole table."""
-    unpartitioned_window = r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
-    for plan in plans:
-        found = re.search(rf"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{unpartitioned_window}", plan)
-        assert not found, f"{found.group()} in\n{plan}"

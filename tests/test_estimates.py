@@ -94,14 +94,7 @@ def test_hazard_ratios_risk_set_by_risk_set(spark, source):
 
 def test_bootstrap_limits_are_near_the_normal_ones_and_repeatable(spark, large, settings):
     limits = estimation.bootstrap_rate_intervals(spark, large.folder).toArrow()
-    normal = large.frame(
-        """SELECT drug_concept_id, 365250 * any_value(rate) AS rate,
-                  365250 * sqrt(sum((itt_case::INTEGER - rate * itt_days) ** 2)) / sum(itt_days) AS error
-           FROM (SELECT *, count_if(itt_case) OVER drug / sum(itt_days) OVER drug AS rate
-                 FROM time_at_risk WINDOW drug AS (PARTITION BY drug_concept_id))
-           GROUP BY ALL HAVING bool_or(itt_case)""",
-        "time_at_risk",
-    )
+    normal = large.defined("rate_standard_errors").to_pandas()
     both = limits.to_pandas().merge(normal, how="outer")
     assert np.allclose(both.rate_per_1000, both.rate)
     assert both.ci_low.between(0, both.ci_high).all()
@@ -174,12 +167,7 @@ def test_shrunken_ratios_lie_between_the_drug_and_the_prior(spark, source):
 
 
 def test_forecast_beats_repeating_the_year_before(spark, large):
-    baseline = large.frame(
-        """SELECT cohort_definition_id, month_start, incidence_per_1000 AS actual,
-                  lag(incidence_per_1000, 12) OVER (PARTITION BY cohort_definition_id ORDER BY month_start) AS repeated
-           FROM monthly_incidence QUALIFY year(month_start) = 2023""",
-        "monthly_incidence",
-    )
+    baseline = large.defined("repeated_year_forecast").to_pandas()
     both = estimation.incidence_forecast(spark, large.folder).toPandas().merge(baseline, how="outer")
     assert np.allclose(both.actual_per_1000, both.actual)
     assert (both.forecast_per_1000 - both.actual).abs().sum() < 0.9 * (both.repeated - both.actual).abs().sum()

@@ -12,7 +12,8 @@ from cohortlens.operators.exposures import first_exposures
 from cohortlens.operators.strata import with_demographics
 from cohortlens.plans import estimation
 from cohortlens.sources.cdm import Cdm
-from tests.support.compare import assert_distributed, assert_same
+from tests.support.compare import assert_same
+from tests.support.plans import assert_distributed
 from tests.support.sources import numbered, tangled_tables, write_source
 
 
@@ -30,14 +31,7 @@ def test_risk_model_ranks_and_calibrates_people_it_has_not_seen(spark, large, st
 
 def test_risk_model_population_storage_and_blindness_to_held_out_labels(spark, tangled, tmp_path):
     risks = estimation.outcome_risk_model(spark, tangled.folder, out_dir=tmp_path)
-    population = """
-        SELECT person_id, index_date, coalesce(onset - index_date <= 365, false) AS label, person_id % 5 = 0 AS held_out
-        FROM (SELECT person_id, min(span_start) + 365 AS index_date
-              FROM observation_spans WHERE span_days > 730 GROUP BY 1)
-        JOIN person USING (person_id)
-        LEFT JOIN (FROM onsets WHERE cohort_definition_id = 1) USING (person_id)
-        WHERE year_of_birth IS NOT NULL AND (onset IS NULL OR onset > index_date)"""
-    assert_same(risks.drop("risk"), tangled.table(population, "observation_spans", "onsets"))
+    assert_same(risks.drop("risk"), tangled.defined("risk_model_population"))
 
     cdm = Cdm(spark, tangled.folder)
     subjects = with_demographics(risks.select("person_id", "index_date"), cdm.person)
@@ -79,18 +73,7 @@ def test_weights_balance_the_two_arms(spark, large, tmp_path):
 
 def test_arms_hold_each_new_user_under_the_drug_started_first(spark, tangled):
     scores = estimation.propensity_scores(spark, tangled.folder)
-    arms = """
-        WITH chosen AS (
-            FROM new_users
-            JOIN (SELECT drug_concept_id, row_number() OVER (ORDER BY count(*) DESC, drug_concept_id) AS place
-                  FROM new_users GROUP BY 1 QUALIFY place <= 2) USING (drug_concept_id)
-        )
-        SELECT person_id, index_date, place = 1 AS treated
-        FROM chosen AS own
-        ANTI JOIN chosen AS other
-            ON other.person_id = own.person_id AND other.place <> own.place AND other.index_date <= own.index_date
-        WHERE person_id IN (SELECT person_id FROM person WHERE year_of_birth IS NOT NULL)"""
-    assert_same(scores.select("person_id", "index_date", "treated"), tangled.table(arms, "new_users"))
+    assert_same(scores.select("person_id", "index_date", "treated"), tangled.defined("propensity_arms"))
     for row in scores.collect():
         assert 0 < row.propensity < 1
         assert row.weight == (1 - row.propensity if row.treated else row.propensity)

@@ -14,21 +14,6 @@ from cohortlens.sources.schemas import PERSON_KEYS
 from tests.support.compare import assert_same, sorted_rows
 from tests.support.sources import numbered, tangled_tables, write_source
 
-RISK_SETS = """
-    WITH people AS (
-        FROM observation_spans
-        JOIN person USING (person_id)
-        LEFT JOIN (FROM onsets WHERE cohort_definition_id = 1) USING (person_id)
-    )
-    SELECT cases.person_id AS case_id, cases.onset, list(controls.person_id) AS candidates
-    FROM people AS cases
-    JOIN people AS controls USING (gender_concept_id, year_of_birth)
-    WHERE cases.onset BETWEEN cases.span_start AND cases.span_end
-        AND cases.onset BETWEEN controls.span_start AND controls.span_end
-        AND (controls.onset IS NULL OR controls.onset > cases.onset)
-    GROUP BY ALL
-"""
-
 
 def assert_even(counts: Counter, kinds: int):
     """A chi-square statistic within four standard deviations of its mean."""
@@ -48,7 +33,7 @@ def reordered(tmp_path_factory):
 def test_controls_come_from_the_risk_set(spark, request, fixture):
     source = request.getfixturevalue(fixture)
     drawn = dict(list(matched_controls(spark, source.folder).toPandas().groupby("case_id")))
-    risk_sets = source.frame(RISK_SETS, "observation_spans", "onsets")
+    risk_sets = source.defined("risk_sets").to_pandas()
     assert drawn and set(drawn) == set(risk_sets.case_id)
     for case_id, onset, candidates in risk_sets.itertuples(index=False):
         rows = drawn[case_id]

@@ -12,7 +12,8 @@ from cohortlens.operators.exposures import drugs_in_use
 from cohortlens.plans import drugs, estimation, steps
 from cohortlens.sources.cdm import Cdm
 from cohortlens.study import STUDY_WINDOW
-from tests.support.compare import assert_distributed, assert_rows, assert_same, plan_of
+from tests.support.compare import assert_rows, assert_same
+from tests.support.plans import assert_distributed, plan_of
 from tests.support.sources import numbered, write_source
 
 

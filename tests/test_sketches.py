@@ -39,28 +39,7 @@ def test_stratified_incidence(spark, source):
 
 
 def test_year_ranges(spark, source):
-    exact = source.frame(
-        """
-        WITH ranges AS (
-            SELECT a.range AS year_start, b.range AS year_end
-            FROM range(2008, 2024) AS a JOIN range(2008, 2024) AS b ON a.range <= b.range
-        ),
-        observed AS (
-            SELECT year_start, year_end, count(DISTINCT person_id) AS total_count
-            FROM ranges
-            LEFT JOIN (FROM observation_period
-                       WHERE year(observation_period_start_date) <= year(observation_period_end_date))
-                ON year(observation_period_start_date) <= year_end AND year(observation_period_end_date) >= year_start
-            GROUP BY ALL
-        )
-        SELECT grid.*, count(DISTINCT subject_id) AS person_count
-        FROM (FROM cohort_ids, observed) AS grid
-        LEFT JOIN cohort ON cohort.cohort_definition_id = grid.cohort_definition_id
-            AND year(cohort_start_date) BETWEEN year_start AND year_end
-        GROUP BY ALL
-        """,
-        "cohort_ids",
-    )
+    exact = source.defined("exact_population_year_ranges").to_pandas()
     result = approximate.approx_population_year_ranges(spark, source.folder)
     both = beside(result, exact, ["cohort_definition_id", "year_start", "year_end"])
     assert_estimates(both, "person_count")
@@ -68,11 +47,7 @@ def test_year_ranges(spark, source):
 
 
 def test_time_to_onset(spark, source):
-    exact = source.frame(
-        """SELECT drug_concept_id, outcome_cohort_id, list(itt_days ORDER BY itt_days) AS days
-           FROM time_at_risk_by_outcome WHERE itt_case GROUP BY ALL""",
-        "time_at_risk_by_outcome",
-    )
+    exact = source.defined("exact_time_to_onset").to_pandas()
     result = approximate.approx_time_to_onset(spark, source.folder)
     for row in beside(result, exact, ["drug_concept_id", "outcome_cohort_id"]).itertuples():
         assert (row.cases, row.min_days, row.max_days) == (len(row.days), row.days[0], row.days[-1])
@@ -84,21 +59,7 @@ def test_time_to_onset(spark, source):
 
 
 def test_drug_cohort_overlap(spark, source):
-    exact = source.frame(
-        """
-        WITH users AS (SELECT DISTINCT drug_concept_id, person_id FROM drug_era WHERE drug_concept_id > 0),
-        subjects AS (SELECT DISTINCT cohort_definition_id, subject_id AS person_id FROM cohort)
-        SELECT * REPLACE (coalesce(people_both, 0) AS people_both)
-        FROM (
-            FROM (SELECT drug_concept_id, count(*) AS drug_people FROM users GROUP BY ALL),
-                (SELECT cohort_definition_id, count(*) AS cohort_people FROM subjects GROUP BY ALL)
-        )
-        LEFT JOIN (
-            SELECT drug_concept_id, cohort_definition_id, count(*) AS people_both
-            FROM users JOIN subjects USING (person_id) GROUP BY ALL
-        ) USING (drug_concept_id, cohort_definition_id)
-        """
-    )
+    exact = source.defined("exact_drug_cohort_overlap").to_pandas()
     result = approximate.approx_drug_cohort_overlap(spark, source.folder)
     both = beside(result, exact, ["drug_concept_id", "cohort_definition_id"])
     assert_estimates(both, "drug_people")

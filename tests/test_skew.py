@@ -7,7 +7,8 @@ from cohortlens import YearRange
 from cohortlens.jobs import all_jobs
 from cohortlens.operators import followup, skew
 from cohortlens.plans import drugs, incidence
-from tests.support.compare import Sql, assert_rows, assert_same, plan_of
+from tests.support.compare import Sql, assert_rows, assert_same
+from tests.support.plans import plan_of
 from tests.support.sources import numbered, tangled_tables, write_source
 
 

@@ -13,7 +13,8 @@ from cohortlens.sources.cdm import Cdm
 from cohortlens.sources.csv import describe_csv, result_name, write_csv
 from cohortlens.sources.schemas import PERSON_KEYS, MissingColumnsError
 from cohortlens.sources.versions import KeyedTable, RunningTotals, VersionedTable
-from tests.support.compare import assert_rows, assert_same, plan_of
+from tests.support.compare import assert_rows, assert_same
+from tests.support.plans import plan_of
 
 
 def test_missing_column_fails_instead_of_reading_as_null(spark, tmp_path):
