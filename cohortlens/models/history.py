@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from cohortlens.functions.columns import named
 from cohortlens.operators.cohorts import onsets
 from cohortlens.operators.intervals import join_person
+from cohortlens.sources.storage import checkpoint
 
 # Numeric features, centred so that 0 is an ordinary value. They stay in years: beside traits that
 # are 0 or 1, that leaves them all but free of the penalty.
@@ -51,14 +52,14 @@ def fit_classifier(people: DataFrame, label: str) -> PipelineModel:
         "double(id)", "CAST(array() AS array<string>)", *("0D" for _ in _MEASURES)
     )
     examples = people.select(*named(target=f"double({label})"), "traits", *named(**_MEASURES)).union(neutral)
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", binary=True, minDF=max(10, size // 1000)),
-        VectorAssembler(inputCols=[*_MEASURES, "trait_flags"], outputCol="features"),
-        LogisticRegression(
-            labelCol="target", regParam=_PRIOR_PRECISION / (size + 2), standardization=False, maxIter=_MOST_ITERATIONS
-        ),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    flags = CountVectorizer(inputCol="traits", outputCol="trait_flags", binary=True, minDF=max(10, size // 1000))
+    assembler = VectorAssembler(inputCols=[*_MEASURES, "trait_flags"], outputCol="features")
+    encoder = Pipeline(stages=[flags, assembler]).fit(examples)
+    regression = LogisticRegression(
+        labelCol="target", regParam=_PRIOR_PRECISION / (size + 2), standardization=False, maxIter=_MOST_ITERATIONS
+    )
+    encoded = checkpoint(encoder.transform(examples).select("target", "features"))
+    return PipelineModel([*encoder.stages, regression.fit(encoded)])
 
 
 def with_chance(model: PipelineModel, people: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import named
 from cohortlens.operators.exposures import USER, mapped_eras
 from cohortlens.operators.skew import salted_join
+from cohortlens.sources.storage import checkpoint
 
 _MOST_STARTS = 5
 
@@ -31,7 +32,7 @@ def assign_subgroups(profiles: DataFrame, subgroups: int, seed: int) -> DataFram
         return profiles.withColumn("subgroup", F.lit(0))
     tokens = profiles.selectExpr("*", "CAST(drugs AS array<string>) AS tokens")
     flags = CountVectorizer(inputCol="tokens", outputCol="flags").fit(tokens).transform(tokens)
-    vectors = Normalizer(inputCol="flags", outputCol="features").transform(flags)
+    vectors = checkpoint(Normalizer(inputCol="flags", outputCol="features").transform(flags).drop("tokens", "flags"))
     # A centre can lose all its people on the way; another start mends that.
     for attempt in range(_MOST_STARTS):
         model = KMeans(k=subgroups, seed=seed + attempt, predictionCol="subgroup").fit(vectors)

@@ -1,31 +1,34 @@
 """Observed cases beside those expected from the whole population's rates (indirect standardization).
 
-``rates`` are the rows of :func:`cohortlens.operators.first_ever.person_time_incidence`.
+``rates`` are the rows of :func:`cohortlens.operators.first_ever.person_time_incidence`. Each followed
+day carries the background risk of the stratum that the person is in during that day's year.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from cohortlens.functions.columns import named, sums
+from cohortlens.functions.dates import age_decile
 from cohortlens.functions.rates import proportion
 from cohortlens.operators.intervals import split_by_year
 from cohortlens.operators.risk import affected_users
-from cohortlens.operators.strata import KNOWN_STRATUM, STRATUM, total_by_stratum, with_demographics
+from cohortlens.operators.skew import broadcast_if_small
+from cohortlens.operators.strata import KNOWN_STRATUM, STRATUM, gender_names, total_by_stratum, with_demographics
+from cohortlens.sources.storage import checkpoint
 
 
 def observed_expected(at_risk: DataFrame, person: DataFrame, concept: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each drug's cases of one outcome, and the sum of the background risk of every day it was followed."""
-    days = _followed_days(
-        with_demographics(at_risk, person),
-        "index_date + itt_days",
+    """Each drug's users and cases of one outcome, and the summed background risk of their followed days."""
+    days = total_by_stratum(
+        _followed_years(with_demographics(at_risk, person), "index_date", "index_date + itt_days"),
         concept,
         ["drug_concept_id"],
-        at_risk="true",
-        observed="itt_case",
+        at_risk="count_if(first_day = index_date)",
+        observed="count_if(first_day = index_date AND itt_case)",
+        days="sum(days)",
     )
     return (
-        days.join(_daily_risks(rates), STRATUM, "left")
+        days.where(KNOWN_STRATUM)
+        .join(_daily_risks(rates), STRATUM, "left")
         .groupBy("drug_concept_id")
         .agg(*sums("at_risk", "observed"), *named(expected="coalesce(sum(days * daily_risk), 0D)"))
         .withColumn("ratio", proportion("observed", "expected"))
@@ -35,24 +38,36 @@ def observed_expected(at_risk: DataFrame, person: DataFrame, concept: DataFrame,
 def observed_expected_by_outcome(
     users: DataFrame, cohort: DataFrame, person: DataFrame, concept: DataFrame, rates: DataFrame
 ) -> DataFrame:
-    """``observed`` and ``expected`` cases for every drug and outcome of which any are expected."""
+    """``observed`` and ``expected`` cases for every drug and outcome of which any are expected.
+
+    Each drug's full follow-up is totalled once by stratum. Every outcome applies its risks to that,
+    and takes off the days that its members were no longer at risk.
+    """
+    pair, stratum = ["drug_concept_id", "outcome_cohort_id"], ["index_year", "gender_concept_id", "age_decile"]
+    by_gender_id = _daily_risks(rates).join(gender_names(person, concept), "gender").drop("gender")
+    risks = broadcast_if_small(checkpoint(by_gender_id))
     described = with_demographics(users, person)
-    pair = ["drug_concept_id", "outcome_cohort_id"]
-    full = _followed_days(described, "observation_end", concept, ["drug_concept_id"])
-    after_onset = affected_users(described, cohort).selectExpr(
-        "* EXCEPT (index_date)",
-        "outcome_date > index_date AS itt_case",
-        "greatest(index_date, outcome_date) AS index_date",
+    gross = (
+        _followed_years(described, "index_date", "observation_end")
+        .groupBy("drug_concept_id", *stratum)
+        .agg(*sums("days"))
+        .join(risks, stratum)
+        .groupBy(pair)
+        .agg(*sums("days"), *named(expected="sum(days * daily_risk)"))
     )
-    lost = _followed_days(after_onset, "observation_end", concept, pair, observed="itt_case")
-    risks = _daily_risks(rates)
-    gross = full.join(risks, STRATUM).groupBy(pair).agg(*sums("days"), *named(expected="sum(days * daily_risk)"))
     corrections = (
-        lost.join(risks, ["outcome_cohort_id", *STRATUM])
+        _followed_years(affected_users(described, cohort), "greatest(index_date, outcome_date)", "observation_end")
+        .join(risks, ["outcome_cohort_id", *stratum])
         .groupBy(pair)
-        .agg(*sums("observed"), *named(days_lost="sum(days)", expected_lost="sum(days * daily_risk)"))
+        .agg(
+            *named(
+                observed="count_if(first_day = outcome_date AND outcome_date > index_date)",
+                days_lost="sum(days)",
+                expected_lost="sum(days * daily_risk)",
+            )
+        )
     )
-    # Whole days tell exactly whether anything is left; the difference of two rounded sums would not.
+    # Whole days tell exactly whether anything is left; the difference of two inexact sums would not.
     return (
         gross.join(corrections, pair, "left")
         .fillna(0)
@@ -61,19 +76,10 @@ def observed_expected_by_outcome(
     )
 
 
-def _followed_days(rows: DataFrame, until: str, concept: DataFrame, keys: Sequence[str], **counts: str) -> DataFrame:
-    """The ``days`` after ``index_date`` up to ``until``, each in the stratum of its own year.
-
-    ``counts`` are conditions; a row that meets one is counted in the stratum of its index date.
-    """
-    on_index = "first_day = index_date"
-    return total_by_stratum(
-        split_by_year(rows, "index_date", until),
-        concept,
-        keys,
-        days=f"sum(datediff(last_day, first_day) + if({on_index}, 0, 1))",
-        **{name: f"count_if({on_index} AND {test})" for name, test in counts.items()},
-    ).where(KNOWN_STRATUM)
+def _followed_years(rows: DataFrame, after: str, until: str) -> DataFrame:
+    """Split the ``days`` that come after one date, up to another, by ``index_year`` and ``age_decile``."""
+    days = f"datediff(last_day, greatest(first_day - 1, {after}))"
+    return split_by_year(rows, after, until).select("*", *named(days=days, age_decile=age_decile("index_year")))
 
 
 def _daily_risks(rates: DataFrame) -> DataFrame:

@@ -93,14 +93,17 @@ def calendar_join(points: DataFrame, intervals: DataFrame, day: str, hot: dict[i
     return points.join(intervals, keys).where(f"{day} BETWEEN starts AND ends").drop("day_salt")
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table of a few narrow columns may be broadcast. It is counted, so it should be cheap to read."""
-    return lookup.count() <= BROADCAST_ROWS
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table of a few narrow columns for broadcast if it has at most ``BROADCAST_ROWS``.
+
+    It is counted, so it should be cheap to read. A larger one is left to a shuffle join.
+    """
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join without shuffling ``rows`` if the lookup :func:`fits_broadcast`, and by :func:`salted_join` if not."""
-    if fits_broadcast(lookup):
+    """Like a join to :func:`broadcast_if_small`, except that a larger lookup goes to :func:`salted_join`."""
+    if lookup.count() <= BROADCAST_ROWS:
         return salted_join(rows, F.broadcast(lookup), key, how, hot={})
     return salted_join(rows, lookup, key, how)
 
