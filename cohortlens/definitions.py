@@ -1,9 +1,9 @@
 """What the jobs return, stated in plain SQL.
 
 The statements in ``plans/sql`` and ``streaming/sql`` are written for clarity, not for speed. They run
-in DuckDB over views that are named like the input tables, and the tests hold the jobs to them. One that is
-named like a job states its result; the others are shared steps or yardsticks for an estimate. A
-line ``-- uses: a, b`` makes other statements available as tables under their own names.
+in DuckDB over views that are named like the input tables, and the tests hold the jobs to them. One
+that is named like a job states its result; the others are shared steps or yardsticks for an estimate.
+A line ``-- uses: a, b`` makes other statements available as tables under their own names.
 """
 
 import re

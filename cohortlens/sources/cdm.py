@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources import schemas
-from cohortlens.sources.jdbc import SPLIT_COLUMNS, JdbcSchema
+from cohortlens.sources.jdbc import JdbcSchema
 from cohortlens.sources.storage import is_single_file, literal_path
 
 _VOCABULARY_TABLES = ("concept", "concept_relationship", "cdm_source")
@@ -94,8 +94,7 @@ class Cdm:
     def _open(self, table: str) -> DataFrame:
         location, name = self.source.locate(table)
         if isinstance(location, JdbcSchema):
-            extent = location.measure(self.spark, name, SPLIT_COLUMNS[table]) if table in SPLIT_COLUMNS else None
-            return location.read(self.spark, name, extent)
+            return location.read(self.spark, table, name).rows
         if isinstance(location, CatalogSchema):
             return self.spark.table(f"{location.name}.{name}")
         return self.spark.read.parquet(literal_path(table_path(location, name)))

@@ -8,9 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The integer column by whose ranges each table is divided. Row ids are preferred to the person,
-# because they stay evenly spread when one person holds many rows.
-SPLIT_COLUMNS = {
+# The integer column by which each table is divided among connections.
+_ID_COLUMNS = {
     "person": "person_id",
     "observation_period": "observation_period_id",
     "drug_era": "drug_era_id",
@@ -20,6 +19,10 @@ SPLIT_COLUMNS = {
     "concept": "concept_id",
     "concept_relationship": "concept_id_1",
 }
+# Episodes have no id of their own. Their month helps to divide those of a person who has many.
+_EPISODE_MONTH = "COALESCE(12 * {fn YEAR(cohort_start_date)} + {fn MONTH(cohort_start_date)}, 0)"
+# Row ids are dense if there is one in so many numbers. No range then holds more than so many shares.
+_DENSE_ONE_IN = 2
 
 _QUALIFIED_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 # COUNT(*) is a 32-bit integer in some databases.
@@ -37,16 +40,14 @@ class JdbcConnection:
 
     def options(self) -> dict[str, str]:
         """Options for Spark's JDBC reader. Without a fetch size some clients buffer a whole result."""
-        return {"url": self.url, "fetchsize": "10000", **self.properties}
+        return {"fetchsize": "10000", **self.properties}
 
 
-class Extent(NamedTuple):
-    """The range of a table's split column and its number of rows, as the database reports them."""
+class JdbcTable(NamedTuple):
+    """A table's rows, and how many the database counted before they were read."""
 
-    column: str
-    low: int
-    high: int
-    rows: int
+    rows: DataFrame
+    size: int
 
 
 @dataclass(frozen=True)
@@ -56,29 +57,44 @@ class JdbcSchema:
     connection: JdbcConnection
     name: str
 
-    def measure(self, spark: SparkSession, table: str, column: str) -> Extent:
-        """Ask the database for the extent of a table."""
-        figures = f"MIN({column}) AS lowest, MAX({column}) AS highest, {_ROW_COUNT} AS total"
-        query = f"SELECT {figures} FROM {self._qualified(table)}"
-        answer = spark.read.format("jdbc").load(query=query, **self.connection.options()).first()
-        return Extent(column, *(int(figure or 0) for figure in answer))
+    def read(self, spark: SparkSession, table: str, stored_name: str) -> JdbcTable:
+        """Read a declared table in parts that together hold every row once.
 
-    def read(self, spark: SparkSession, table: str, extent: Extent | None = None) -> DataFrame:
-        """Read a table, in ranges of its split column if its extent is given.
-
-        Spark leaves the first and the last range open and gives nulls to the first, so every row is
-        read exactly once wherever the bounds fall.
+        Dense row ids are read in ranges, which an index can serve. Otherwise a few stray ids could
+        leave nearly everything in one range, so the rows are dealt out by the remainder of their id.
         """
-        reader = spark.read.format("jdbc").options(dbtable=self._qualified(table), **self.connection.options())
-        if extent is None or extent.low == extent.high:
-            return reader.load()
-        ranges = min(math.ceil(extent.rows / self.connection.rows_per_connection), self.connection.max_connections)
-        return reader.load(
-            partitionColumn=extent.column, lowerBound=extent.low, upperBound=extent.high, numPartitions=ranges
-        )
+        url, options = self.connection.url, self.connection.options()
+        qualified, column = self._qualified(stored_name), _ID_COLUMNS.get(table, "0")
+        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest, {_ROW_COUNT} AS total FROM {qualified}"
+        extent = spark.read.format("jdbc").load(url=url, query=query, **options).first()
+        low, high, size = (int(figure or 0) for figure in extent)
+        parts = min(math.ceil(size / self.connection.rows_per_connection), self.connection.max_connections)
+        if parts <= 1:
+            conditions = None
+        elif table == "cohort":
+            conditions = _by_remainder(column, parts, _EPISODE_MONTH)
+        elif high - low < _DENSE_ONE_IN * size:
+            conditions = _by_range(column, parts, low, high)
+        else:
+            conditions = _by_remainder(column, parts)
+        return JdbcTable(spark.read.jdbc(url, qualified, predicates=conditions, properties=options), size)
 
     def _qualified(self, table: str) -> str:
         name = f"{self.name}.{table}"
         if not _QUALIFIED_NAME.fullmatch(name):
             raise ValueError(f"not a plain table name: {name!r}")
         return name
+
+
+def _by_range(column: str, parts: int, low: int, high: int) -> list[str]:
+    cuts = [low + (high - low + 1) * part // parts for part in range(1, parts)]
+    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def _by_remainder(column: str, most_parts: int, offset: str = "0") -> list[str]:
+    """The divisor is prime, so that ids which go up in steps still reach every part."""
+    parts = next(n for n in range(most_parts, 1, -1) if all(n % factor for factor in range(2, n)))
+    # In JDBC escape syntax, which each database translates into its own functions.
+    remainder = f"{{fn MOD(ABS({{fn MOD(COALESCE({column}, 0), {parts})}}) + {offset}, {parts})}}"
+    return [f"{remainder} = {part}" for part in range(parts)]

@@ -4,6 +4,7 @@ import uuid
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens import CatalogSchema, JdbcConnection, JdbcSchema, Source
 from cohortlens.operators.exposures import first_exposures, new_users
@@ -42,10 +43,32 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(cluster({}))
 
 
-def test_database_extract_loses_and_doubles_nothing(spark, tangled, tmp_path):
-    """The database is embedded in the JVM of the test and held in memory."""
+@pytest.fixture
+def url(spark, tmp_path):
+    """A new database, embedded in the JVM of the tests and held in memory."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.mark.parametrize(
+    ("table", "ids"),
+    [
+        pytest.param("person", "nullif(id, 5) - 500 AS PERSON_ID", id="dense"),
+        pytest.param("person", "if(id = 0, 9223372036854775807, 10 * nullif(id, 5) - 500) AS PERSON_ID", id="stray"),
+        pytest.param("cohort", "if(id % 2 = 0, 7, id) AS SUBJECT_ID", id="hot person"),
+    ],
+)
+def test_database_tables_are_divided_evenly(spark, url, table, ids):
+    rows = spark.range(1000).selectExpr(ids, "DATE'2010-01-01' + int(nullif(id, 6)) AS COHORT_START_DATE")
+    rows.write.jdbc(url, "clinic.records")
+    schema = JdbcSchema(JdbcConnection(url, max_connections=8, rows_per_connection=10), "clinic")
+    read = schema.read(spark, table, "records")
+    assert_same(read.rows, rows)
+    assert read.size == 1000
+    assert max(size for _, size in read.rows.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
+def test_database_extract_loses_and_doubles_nothing(spark, tangled, url, tmp_path):
     original = Cdm(spark, tangled.folder)
     for table in loading.EXTRACTED_TABLES:
         rows = original.table(table)
@@ -71,7 +94,7 @@ def test_database_names_are_not_pasted_into_sql_unchecked(spark):
     schema = JdbcSchema(JdbcConnection("jdbc:none", {"password": "made-up"}), "cdm")
     assert "made-up" not in repr(schema)
     with pytest.raises(ValueError, match="not a plain table name"):
-        schema.read(spark, "cohort; --")
+        schema.read(spark, "cohort", "cohort; --")
 
 
 def test_staged_tables_group_and_join_by_person_without_a_shuffle(spark, tangled, tiny, settings, tmp_path):
