@@ -42,9 +42,11 @@ def test_matching_removes_confounding_and_keeps_a_real_effect(spark, tmp_path, s
 
 def test_couples_are_disjoint_and_followed_while_both_are(spark, tangled):
     cdm = Cdm(spark, tangled.folder)
-    users = matching.describe_users(cdm.eras, cdm.periods, cdm.cohort, cdm.person, STUDY_WINDOW.end)
-    rivals = vocabulary.rivals(vocabulary.direct_classes(drugs_in_use(cdm.eras), cdm.relationships))
-    arms = spark.createDataFrame(matching.rival_arms(users, rivals).toArrow())
+    outcomes = matching.onsets_by_person(cdm.cohort)
+    classes = vocabulary.direct_classes(drugs_in_use(cdm.eras), cdm.relationships)
+    users = matching.describe_users(cdm.eras, cdm.periods, cdm.person, outcomes, classes, STUDY_WINDOW.end)
+    arms = spark.createDataFrame(matching.rival_arms(users, vocabulary.rivals(classes)).toArrow())
+    assert_same(arms.select(*matching.PAIR, "in_a", "person_id", *matching.COVARIATES), tangled.defined("rival_arms"))
     couples = spark.createDataFrame(matching.match_users(arms, matching.fit_propensities(arms), 0.5, seed=0).toArrow())
 
     gender = tangled.frame("FROM person").set_index("person_id").gender_concept_id
@@ -62,7 +64,7 @@ def test_couples_are_disjoint_and_followed_while_both_are(spark, tangled):
         .sum()
         .query("a + b > 0")
     )
-    effects = matching.matched_effects(couples, matching.covariate_balance(arms, couples))
+    effects = matching.matched_effects(couples, outcomes, matching.covariate_balance(arms, couples))
     assert len(counts) > 0
     assert_rows(effects.select(effects.columns[:6]), list(counts.itertuples(index=False)))
 
