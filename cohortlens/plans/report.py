@@ -85,8 +85,15 @@ def cohort_report(
 ) -> DataFrame:
     """Run and publish all three analyses of one cohort, and describe the four outputs as they read back.
 
-    The year bounds apply to the two incidence analyses only. Every run replaces every output, and
-    Spark shows an output's files only once all are written, so running again mends a stopped run.
+    Every run replaces every output, so running again mends a run that was stopped.
+
+    Args:
+        source: The location of the tables, or a ``Source`` that also gives the cohort table's name
+            and location, or the source name.
+        cohort_id: The cohort to report on, which is also the outcome of the drug summary.
+        year_start: First year of the two incidence analyses. The drug summary has no year bounds.
+        year_end: Their last year.
+        out_dir: The folder that gets the four CSV outputs.
     """
     report = _Report(spark, source, cohort_id, out_dir, YearRange(year_start, year_end))
     concurrently(spark, lambda publish: publish(), [report.drug_outcome_summary, report.stratified, report.aggregated])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import changes, incidence, strata, uploads
 from cohortlens.plans.steps import concurrently
-from cohortlens.sources.cdm import Cdm, SourceLike, table_path
+from cohortlens.sources.cdm import Cdm, Source, SourceLike, table_path
 from cohortlens.sources.csv import write_csv_per_cohort
 from cohortlens.sources.schemas import COHORT_COLUMNS
 from cohortlens.sources.storage import checkpoint, is_finished, output_folder, write_partitioned, write_table
@@ -43,7 +43,7 @@ def uploaded_cohort_incidence(
     ``<cohort id>_<source name>_stratified.csv`` for each cohort.
     """
     folder = output_folder(spark, out_dir)
-    cdm = Cdm(spark, replace(Cdm(spark, source).source, cohort_location=folder, cohort_table=table))
+    cdm = Cdm(spark, replace(Source.of(source), cohort_location=folder, cohort_table=table))
     source_name = cdm.source_name
     cohort_file_import(spark, source, table=table, out_dir=folder)
     rows = checkpoint(incidence.stratified_incidence_by_cohort(cdm.cohort, cdm.person, cdm.periods, cdm.concept))
@@ -61,14 +61,14 @@ def cohort_table_refresh(spark: SparkSession, source: SourceLike, *, out_dir: st
     target = table_path(output_folder(spark, out_dir), "shared_cohort")
     episodes = uploads.accepted_episodes(uploads.parse_lines(cdm.table("cohort_upload"))).distinct()
 
-    def store(rows: DataFrame, origin: str) -> DataFrame:
+    def store(rows: DataFrame, origin: str, keep_others: bool) -> DataFrame:
         # The rebalance gives a small cohort one file and splits a large one over many tasks.
         balanced = rows.selectExpr("*", f"'{origin}' AS origin").hint("rebalance", "cohort_definition_id")
-        return write_partitioned(balanced, target, "cohort_definition_id", keep_others=origin == "upload")
+        return write_partitioned(balanced, target, "cohort_definition_id", keep_others)
 
     if not is_finished(spark, target):
-        store(cdm.cohort, "kept")
-    return store(episodes, "upload")
+        store(cdm.cohort, "kept", keep_others=False)
+    return store(episodes, "upload", keep_others=True)
 
 
 def observation_period_upsert(spark: SparkSession, source: SourceLike, *, out_dir: str | None = None) -> DataFrame:

@@ -43,6 +43,11 @@ class Source:
     vocabulary_location: Location | None = None
     name: str | None = None
 
+    @classmethod
+    def of(cls, source: "Source | Location") -> "Source":
+        """Accept a source, or a bare location that holds all its tables."""
+        return source if isinstance(source, cls) else cls(source)
+
     def locate(self, table: str) -> tuple[Location, str]:
         """The location and the stored name of a declared table."""
         if table == "cohort":
@@ -68,7 +73,7 @@ class Cdm:
 
     def __init__(self, spark: SparkSession, source: SourceLike):
         self.spark = spark
-        self.source = source if isinstance(source, Source) else Source(source)
+        self.source = Source.of(source)
 
     def table(self, table: str, *columns: str) -> DataFrame:
         """The given columns of a table, or all its declared ones."""
