@@ -101,11 +101,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", condition: str = "true") -> DataFrame:
     """Like a join to :func:`broadcast_if_small`, except that a larger lookup goes to :func:`salted_join`."""
     if lookup.count() <= BROADCAST_ROWS:
-        return salted_join(rows, F.broadcast(lookup), key, how, hot={})
-    return salted_join(rows, lookup, key, how)
+        return salted_join(rows, F.broadcast(lookup), key, how, condition, hot={})
+    return salted_join(rows, lookup, key, how, condition)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], slices: Sequence[str], order: Sequence[str]) -> DataFrame:
