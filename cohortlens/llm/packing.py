@@ -57,7 +57,7 @@ def cut_pieces(
     return tokenized.select("doc_id", F.inline(let(F.col("all_ids"), pieces)))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 4096, classes: int = 512) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 4096, classes: int = 256) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns pass through, and
