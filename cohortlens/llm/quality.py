@@ -55,8 +55,8 @@ class Policy:
 BASE_POLICY = Policy("v1", fatal=(TOO_SHORT, REPEATED_PASSAGES))
 CURRENT_POLICY = Policy(
     "v2",
-    fatal=(*BASE_POLICY.fatal, SYMBOLS, SHOUTING, FEW_LETTERS),
-    minor=(REPEATED_LINES, WORD_LENGTH, FEW_DISTINCT_WORDS),
+    fatal=(*BASE_POLICY.fatal, SYMBOLS, SHOUTING, FEW_DISTINCT_WORDS),
+    minor=(FEW_LETTERS, REPEATED_LINES, WORD_LENGTH),
     tolerated=1,
 )
 
