@@ -26,6 +26,22 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """At each place of an array, the ``width`` values from there on combined into one, in few passes by doubling.
+
+    ``combine`` gets the results of two runs that may overlap. Near the end the second one is null.
+    """
+
+    def widened(runs: Column, step: int) -> Column:
+        return let(runs, lambda left: F.zip_with(left, F.slice(left, step + 1, F.size(left)), lambda a, b: combine(a, b)))
+
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = widened(values, step), covered + step
+    return values
+
+
 def count_below(ascending: Sequence[int], value: Column) -> Column:
     """How many of the sorted constants are less than ``value``, found by binary search. Null gives 0."""
     if not ascending:

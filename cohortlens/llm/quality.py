@@ -11,9 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import indices, let, text_or_empty
+from cohortlens.llm.frames import let, sliding, text_or_empty
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _REPEAT_WINDOW = 8
 
 
@@ -116,32 +115,37 @@ def measurements(text: Column) -> Column:
     words in runs of eight that occur more than once, the first occurrence included.
     """
 
-    def characters(allowed: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{allowed}]+", ""))
+    def count_of(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, word_chars: Column, lines: Column) -> Column:
         values = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")),
-            "n_symbols": characters(r"#*$%&|<>"),
+            "word_chars": word_chars,
+            "n_symbols": count_of(r"[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_letters": characters(r"\p{L}\p{M}"),
-            "n_capitals": characters(r"\p{Lu}"),
+            "n_letters": word_chars - count_of(r"[^\p{L}\s\p{M}]"),
+            "n_capitals": count_of(r"\p{Lu}"),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
-    hashed_words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.xxhash64(word))
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return let(hashed_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
+    def from_parts(parts: Column) -> Column:
+        hashed_words = F.transform(F.array_remove(parts, ""), lambda word: F.xxhash64(word))
+        word_chars = F.length(text) - (F.size(parts) - 1)
+        worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+        return let(hashed_words, lambda words: let(worded_lines, lambda lines: counts(words, word_chars, lines)))
+
+    # Splitting at one plain character is several times faster than matching words.
+    return let(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), from_parts)
 
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in windows that occur twice. Only texts that have such a window pay for sorting."""
-    starts = indices(F.size(words) - (_REPEAT_WINDOW - 1))
-    hashed = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, _REPEAT_WINDOW)))
+    whole_windows = F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0))
+    hashed = F.slice(sliding(words, _REPEAT_WINDOW, F.xxhash64), 1, whole_windows)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
