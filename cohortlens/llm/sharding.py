@@ -7,7 +7,8 @@ search starts on a coarse grid of them, and Spark supplies finer ones until ever
 
 import math
 from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from heapq import nlargest
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -119,9 +120,10 @@ class _Line:
         earliest = [self.end]
         for _ in range(shards - 1):
             earliest.append(self._round_up(earliest[-1] - capacity))
-        cuts, at = [], 0
+        groups = ((end.total - start.total, start.total) for start, end in pairwise(self.known) if _adjoin(start, end))
+        largest, cuts, at = nlargest(shards, groups), [], 0
         for left in range(shards, 1, -1):
-            even = at + (self.end - at) // left
+            even = at + _even_share(self.end - at, left, [size for size, start in largest if start >= at])
             nearest = min(self._round_down(even), self._round_up(even), key=lambda cut: abs(cut - even))
             at = min(max(nearest, earliest[left - 1], self._round_up(at + 1)), self._round_down(at + capacity))
             cuts.append(at)
@@ -155,7 +157,19 @@ class _Line:
         return self.totals[after] if self._is_one_group(after) else position
 
     def _is_one_group(self, after: int) -> bool:
-        return self.known[after].rank == self.known[after - 1].rank + 1
+        return _adjoin(self.known[after - 1], self.known[after])
+
+
+def _adjoin(start: Boundary, end: Boundary) -> bool:
+    return end.rank == start.rank + 1
+
+
+def _even_share(total: int, shards: int, descending: list[int]) -> int:
+    """What each shard gets of a total once every group that exceeds that share has a shard of its own."""
+    for size in descending:
+        if size * shards > total:
+            total, shards = total - size, shards - 1
+    return total // shards
 
 
 def _integers(beside: DataFrame, **columns: list[int]) -> DataFrame:
