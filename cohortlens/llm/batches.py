@@ -23,7 +23,7 @@ def over_texts(kernel: Kernel, result_type: str, text: Column | str, slice_bytes
     """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return kernel(part for batch in batches for part in _text_slices(batch.fill_null(""), slice_bytes))
+        return kernel(part for batch in batches for part in text_slices(batch.fill_null(""), slice_bytes))
 
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(text)
 
@@ -35,6 +35,11 @@ def row_ranges(sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> list[tuple[
     return list(pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(sizes)]))
 
 
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[pa.Array]:
+    """Texts without nulls, divided by :func:`row_ranges`."""
+    return [texts[first:last] for first, last in row_ranges(pc.binary_length(texts).to_numpy(), slice_bytes)]
+
+
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets at which each starts and the last one ends."""
     texts = texts.cast(pa.large_binary())
@@ -62,8 +67,3 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     real = pc.binary_length(words).to_numpy() > 0
     rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
     return rows[real], coded.indices.to_numpy()[real], coded.dictionary
-
-
-def _text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
-    for first, last in row_ranges(pc.binary_length(texts).to_numpy(), slice_bytes):
-        yield texts[first:last]

@@ -17,7 +17,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from cohortlens.llm.batches import flatten, from_bytes, over_texts, row_ranges, to_bytes
 from cohortlens.llm.frames import boxed, unboxed
-from cohortlens.llm.tokenizing import DICTIONARY_BYTES, encode_texts
+from cohortlens.llm.tokenizing import DICTIONARY_BYTES, BatchEncoder
 
 # Contractions, words, numbers, other signs and white space: the pieces that merges stay inside.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,17 +62,17 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True, by_word:
     """Add the token ``ids`` of each whole ``text`` and, with ``offsets``, their ``starts`` and ``ends``.
 
     Offsets count code points and exclude the end. Tokens that share a character each cover all of it.
-    Turn ``by_word`` off for a pattern whose matches span words (see ``tokenizing.encode_texts``).
+    Turn ``by_word`` off for a pattern whose matches span words (see ``tokenizing.BatchEncoder``).
     A null or empty text has no tokens. Every row stays, and columns of the added names are replaced.
     """
     stored = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
     names = ["ids", "starts", "ends"] if offsets else ["ids"]
 
     def kernel(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Tokenizer.from_str(stored.value)
-        locate = _Locator(_token_bytes(model)) if offsets else None
+        encoder = BatchEncoder(stored.value, by_word)
+        locate = _Locator(_token_bytes(encoder.tokenizer)) if offsets else None
         for texts in slices:
-            for ids, bounds in encode_texts(model, texts, by_word):
+            for ids, bounds in encoder.encode(texts):
                 columns = [ids, *(locate(ids, bounds) if offsets else ())]
                 lists = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in columns]
                 yield pa.StructArray.from_arrays(lists, names)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from cohortlens.llm.batches import from_bytes, over_texts
 from cohortlens.llm.cutting_stock import Pattern, plan_patterns
 from cohortlens.llm.frames import boxed, let, rank_by_lot, unboxed
-from cohortlens.llm.tokenizing import DICTIONARY_BYTES, encode_texts
+from cohortlens.llm.tokenizing import DICTIONARY_BYTES, BatchEncoder
 from cohortlens.sources.storage import checkpoint
 
 _ID_BYTES = 4
@@ -30,14 +30,14 @@ def cut_pieces(
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit
     integers. A null or empty text is the end token alone. Repeated rows and null ids are documents like any
-    other, and other columns are ignored. For ``by_word`` see ``tokenizing.encode_texts``.
+    other, and other columns are ignored. For ``by_word`` see ``tokenizing.BatchEncoder``.
     """
     stored = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
     def kernel(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Tokenizer.from_str(stored.value)
+        encoder = BatchEncoder(stored.value, by_word)
         for texts in slices:
-            for ids, bounds in encode_texts(model, texts, by_word):
+            for ids, bounds in encoder.encode(texts):
                 ended = np.insert(ids.astype("<u4"), bounds[1:], end_id)
                 yield from_bytes(ended, _ID_BYTES * (bounds + np.arange(len(bounds))), pa.binary())
 

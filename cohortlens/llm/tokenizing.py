@@ -8,11 +8,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cohortlens.llm.batches import flatten, from_bytes, row_ranges, to_bytes
+from cohortlens.llm.batches import flatten, from_bytes, text_slices, to_bytes
 
 # The more text shares one dictionary of words, the fewer words are encoded.
 DICTIONARY_BYTES = 48 << 20
-_CALL_BYTES = 2 << 20
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -20,9 +19,11 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _LETTER = _byte_set(string.ascii_letters.encode())
-_ENDS_WORD = _byte_set(b" \n,.")
+_ENDS_WORD = _byte_set(b' \n,.!?;:"()#$%&*')
 # The first bytes of all white space characters in UTF-8.
 _MAY_BE_SPACE = _byte_set(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
+# The Latin and the basic Cyrillic letters, none of which combines with a neighbour under normalization.
+_SIMPLE_LETTERS = [letter for letter in map(chr, (*range(0x250), *range(0x400, 0x460))) if letter.isalpha()]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,37 +31,66 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, by_word: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids of consecutive runs of texts, end to end, each with the offsets of its texts.
+class BatchEncoder:
+    """Encodes Arrow arrays of text inside a task, with the tokenizer that the JSON ``definition`` describes.
 
     With ``by_word`` the texts are cut into words, and each distinct one is encoded once. That gives the
-    same ids if the tokenizer splits in the usual way: no piece runs from a letter on to a space, line
-    feed, comma or full stop, or across the start of a word's leading space, and no prefix is added.
+    same ids if the tokenizer splits in the usual way: a run of letters, with or without its leading space,
+    is one piece; no piece runs across the start of that space; and no prefix is added to a text.
     """
-    data, offsets = to_bytes(texts)
-    cuts = _word_starts(data, offsets) if by_word else np.unique(offsets)
-    firsts = np.searchsorted(cuts, offsets)
-    words = from_bytes(data, cuts, pa.string()).dictionary_encode()
-    encoded = _encode_each(tokenizer, words.dictionary)
-    for first, last in row_ranges(np.diff(offsets)):
-        ids, word_offsets = flatten(encoded.take(words.indices[firsts[first] : firsts[last]]))
-        yield ids.to_numpy(), word_offsets[firsts[first : last + 1] - firsts[first]]
-
-
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = _LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
-    leading_space = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
-    leading_space[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
-    starts[: len(leading_space)] |= leading_space
-    starts[offsets] = True
-    return np.flatnonzero(starts)
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.int32())
-    parts = [pa.array([], kind)]
-    for first, last in row_ranges(np.diff(to_bytes(words)[1]), _CALL_BYTES):
-        encodings = tokenizer.encode_batch_fast(words[first:last].to_pylist(), add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], kind))
-    return pa.concat_arrays(parts)
+
+    def __init__(self, definition: str, by_word: bool = True):
+        # A task has one core, on which a pool of threads only adds work and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer, self.by_word = Tokenizer.from_str(definition), by_word
+        self.model = self.tokenizer.model
+        self.spelling = self._spelling() if by_word else {}
+        self.letters = frozenset(map(chr, self.spelling)) - {" "}
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of consecutive runs of the texts, end to end, each with the offsets of its texts."""
+        parts, firsts = zip(*map(self._cut, text_slices(texts)))
+        coded = pa.chunked_array(parts).dictionary_encode().chunks or [parts[0].dictionary_encode()]
+        codes = pa.chunked_array([chunk.indices for chunk in coded])
+        encoded = self._encode_words(coded[-1].dictionary)
+        for first_words in firsts:
+            own, codes = codes[: first_words[-1]], codes[first_words[-1] :]
+            ids, word_offsets = flatten(encoded.take(own.combine_chunks()))
+            yield ids.to_numpy(), word_offsets[first_words]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of the texts, which share their memory, and the place of each text's first word."""
+        data, offsets = to_bytes(texts)
+        starts = np.zeros(len(data) + 1, bool)
+        starts[offsets] = True
+        if self.by_word and len(data):
+            leading_space = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]] & ~starts[1:-1]
+            starts[1:-1] |= _LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
+            starts[:-2] |= leading_space
+        cuts = np.flatnonzero(starts)
+        return from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        lists = (list(map(self._encode_word, part.to_pylist())) for part in text_slices(words) or [words])
+        return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in lists])
+
+    def _encode_word(self, word: str) -> list[int]:
+        """A run of simple letters goes straight to the model, which takes a fifth of the time."""
+        if (bare := word.removeprefix(" ")) and self.letters.issuperset(bare):
+            return [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+        return self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+
+    def _spelling(self) -> dict[int, str]:
+        """What the normalizer and the pre-tokenizer make of a leading space, and of each letter that splits no word."""
+        added = (token.content.strip() for token in self.tokenizer.get_added_tokens_decoder().values())
+        spaced = self._pieces(" a")
+        if any(not content or content.isalpha() for content in added) or len(spaced) != 1 or self._pieces("a") != ["a"]:
+            return {}
+        spelled = {letter: "".join(self._pieces(letter)) for letter in _SIMPLE_LETTERS}
+        table = {letter: form for letter, form in spelled.items() if self._pieces(f"a{letter}a") == [f"a{form}a"]}
+        return str.maketrans(table | {" ": spaced[0].removesuffix("a")})
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
