@@ -58,28 +58,33 @@ def tokenizer_from_ranks(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True, by_word: bool = True) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True, round_trip: bool = False, by_word: bool = True
+) -> DataFrame:
     """Add the token ``ids`` of each whole ``text`` and, with ``offsets``, their ``starts`` and ``ends``.
 
     Offsets count code points and exclude the end. Tokens that share a character each cover all of it.
+    ``round_trip`` also adds the ``decoded_bytes`` of :func:`decode`, without a second Python worker per task.
     Turn ``by_word`` off for a pattern whose matches span words (see ``tokenizing.BatchEncoder``).
     A null or empty text has no tokens. Every row stays, and columns of the added names are replaced.
     """
-    stored = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    names = ["ids", "starts", "ends"] if offsets else ["ids"]
+    stored = docs.sparkSession.sparkContext.broadcast((tokenizer.to_str(), _token_bytes(tokenizer)))
+    fields = dict.fromkeys(["ids", "starts", "ends"] if offsets else ["ids"], "array<int>")
+    fields |= {"decoded_bytes": "binary"} if round_trip else {}
 
     def kernel(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BatchEncoder(stored.value, by_word)
-        locate = _Locator(_token_bytes(encoder.tokenizer)) if offsets else None
+        definition, tokens = stored.value
+        encoder, locate = BatchEncoder(definition, by_word), _Locator(tokens) if offsets else None
         for texts in slices:
             for ids, bounds in encoder.encode(texts):
-                columns = [ids, *(locate(ids, bounds) if offsets else ())]
-                lists = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in columns]
-                yield pa.StructArray.from_arrays(lists, names)
+                numbers = [ids, *(locate(ids, bounds) if offsets else ())]
+                columns = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in numbers]
+                columns += [_spell_out(tokens, columns[0])] if round_trip else []
+                yield pa.StructArray.from_arrays(columns, list(fields))
 
-    result_type = f"struct<{', '.join(f'{name}: array<int>' for name in names)}>"
+    result_type = f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
     encoded = boxed(docs, tokens=over_texts(kernel, result_type, "text", DICTIONARY_BYTES))
-    return unboxed(encoded.select("row", "tokens.*"), *names)
+    return unboxed(encoded.select("row", "tokens.*"), *fields)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -103,8 +103,7 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Each document's number of byte-level tokens, a digest of their ids, and a digest of what they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     tokenizer = byte_bpe.tokenizer_from_ranks(ranks)
-    encoded = byte_bpe.encode(_texts(spark, folder), tokenizer, offsets=False).drop("text")
-    return byte_bpe.decode(encoded, tokenizer).select(
+    return byte_bpe.encode(_texts(spark, folder), tokenizer, offsets=False, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
