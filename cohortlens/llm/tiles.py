@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import flatten
-from cohortlens.llm.frames import scatter
+from cohortlens.llm.frames import indices, scatter
 from cohortlens.operators.skew import lookup_join
 from cohortlens.sources.storage import checkpoint
 
@@ -32,16 +32,20 @@ def link_members(members: DataFrame, matcher: Matcher, block_members: int = BLOC
     ``members`` has the numbers ``group``, ``node`` and ``centrality`` and an array of numbers, ``payload``.
     It is read twice, so it should be stored. ``centrality`` and ``block_members`` affect only the cost.
     """
-    blocks = checkpoint(_deal(members, block_members, with_pivot=True))
-    inside = checkpoint(_connect(blocks, F.lit(0), matcher))
-    links = inside.where("node != root").select("node", "root")
-    loose = inside.where("payload IS NOT NULL")
+    unlinked = _deal(members, block_members, with_pivot=True).withColumn("roots", indices(F.size("members")))
+    blocks = checkpoint(_connect(unlinked, F.lit(0), matcher))
+    divided = blocks.where("divided")
+    loose = divided.selectExpr("group", "inline(filter(members, (member, at) -> roots[at] != 0))")
     if loose.isEmpty():
-        return links
+        return blocks.select(F.inline("links"))
     probes = _deal(loose, block_members, with_pivot=False).selectExpr("group", "block AS row", "members AS probes")
-    tiles = scatter(blocks.where("divided").join(probes, "group"), "group", "row", "block")
-    both = tiles.withColumn("members", F.concat("probes", "members"))
-    return links.unionByName(_connect(both, F.size("probes"), matcher).where("node != root").select("node", "root"))
+    tiles = scatter(divided.drop("links").join(probes, "group"), "group", "row", "block").selectExpr(
+        "size(probes) AS probe_count",
+        "concat(probes, members) AS members",
+        "concat(sequence(0, size(probes) - 1), transform(roots, root -> size(probes) + root)) AS roots",
+    )
+    across = _connect(tiles, F.col("probe_count"), matcher)
+    return blocks.select("links").union(across.select("links")).select(F.inline("links"))
 
 
 def _deal(members: DataFrame, block_members: int, with_pivot: bool) -> DataFrame:
@@ -66,33 +70,32 @@ def _deal(members: DataFrame, block_members: int, with_pivot: bool) -> DataFrame
 
 
 def _connect(tiles: DataFrame, probes: Column, matcher: Matcher) -> DataFrame:
-    """Each tile's members with the first member they connect to as ``root``. Only loose ones keep their payload."""
+    """Merge the components of each tile, and add one of ``links`` per merger.
+
+    A tile's ``roots`` give for each of its ``members`` the place of the first one that it is connected to.
+    """
 
-    def first_connected(payloads: pa.Array, probe_counts: pa.Array) -> pa.Array:
+    def merge_tiles(payloads: pa.Array, known: pa.Array, probe_counts: pa.Array) -> pa.Array:
         members, bounds = flatten(payloads)
         values, offsets = flatten(members)
-        values, roots = values.to_numpy(), np.empty(len(members), np.int32)
+        values, roots = values.to_numpy(), known.flatten().to_numpy().copy()
         for first, last, count in zip(bounds, bounds[1:], probe_counts.to_pylist()):
             own = offsets[first : last + 1]
-            roots[first:last] = _spanning_roots(matcher(values[own[0] : own[-1]], own - own[0]), last - first, count)
+            _merge(roots[first:last], matcher(values[own[0] : own[-1]], own - own[0]), count)
         return pa.ListArray.from_arrays(bounds, roots)
 
-    def described(member: Column, root: Column) -> Column:
-        payload = F.when(F.col("divided") & (root != 0), member["payload"])
-        return member.withField("root", F.col("members")[root]["node"]).withField("payload", payload)
-
-    roots = F.arrow_udf(first_connected, "array<int>").asNondeterministic()(F.col("members.payload"), probes)
-    return tiles.withColumn("roots", roots).select("group", F.inline(F.zip_with("members", "roots", described)))
+    merged = F.arrow_udf(merge_tiles, "array<int>").asNondeterministic()("members.payload", "roots", probes)
+    deposed = "filter(roots, (root, at) -> root = at AND merged[at] != at)"
+    links = F.expr(f"transform({deposed}, at -> struct(members[at].node AS node, members[merged[at]].node AS root))")
+    return tiles.withColumn("merged", merged).withColumns({"links": links, "roots": F.col("merged")}).drop("merged")
 
 
-def _spanning_roots(matches: Callable[[int, int], np.ndarray], size: int, probes: int) -> np.ndarray:
-    """The first member of each one's component. The first ``probes`` meet the rest; without any, all pairs meet."""
-    roots = np.arange(size)
-    for member in range(probes or size - 1):
+def _merge(roots: np.ndarray, matches: Callable[[int, int], np.ndarray], probes: int) -> None:
+    """Update ``roots`` in place. The first ``probes`` members meet the rest; without any, all pairs meet."""
+    for member in range(probes or len(roots) - 1):
         first = probes or member + 1
         apart = roots[first:] != roots[member]
         if apart.any() and len(found := roots[first:][apart & matches(member, first)]):
-            merged = np.zeros(size, bool)
-            merged[found] = merged[roots[member]] = True
-            roots[merged[roots]] = merged.argmax()
-    return roots
+            joined = np.zeros(len(roots), bool)
+            joined[found] = joined[roots[member]] = True
+            roots[joined[roots]] = joined.argmax()
