@@ -16,15 +16,18 @@ LINKS_IN_MEMORY = 1_000_000
 def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """From links between the ids ``node`` and ``root``, the least id of each node's component as its ``root``.
 
-    The least nodes themselves get no row. Between rounds each task joins up what it can see, at most
-    ``links_in_memory`` links at a time, which saves most rounds and never adds a link. Hubs are reduced
-    by partial aggregation and joined with salt, so no task holds all links of a node.
+    The least nodes themselves get no row. Before each round the links are packed into tasks of about
+    ``links_in_memory``, and each task joins up what it can see. That never adds a link and saves most
+    rounds, or all of them for a graph within that bound. Hubs are reduced by partial aggregation and
+    joined with salt, so no task needs all links of a node.
     """
     while True:
-        links = checkpoint(_contract(links.select("node", "root").distinct(), links_in_memory))
-        if _are_stars(links):
+        links = checkpoint(links.select("node", "root"))
+        tasks = links.count() // links_in_memory + 1
+        links = checkpoint(_contract(links.coalesce(tasks), links_in_memory))
+        if tasks == 1 or _are_stars(links):
             return links
-        links = _small_star(checkpoint(_large_star(links)))
+        links = _small_star(checkpoint(_large_star(links))).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
