@@ -32,40 +32,50 @@ def link_members(members: DataFrame, matcher: Matcher, block_members: int = BLOC
     ``members`` has the numbers ``group``, ``node`` and ``centrality`` and an array of numbers, ``payload``.
     It is read twice, so it should be stored. ``centrality`` and ``block_members`` affect only the cost.
     """
-    unlinked = _deal(members, block_members, with_pivot=True).withColumn("roots", indices(F.size("members")))
+    large = checkpoint(_block_counts(members, block_members).where("blocks > 1"))
+    own = "if(node = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
+    dealt = lookup_join(members, large, "group", "left").fillna(1, "blocks").selectExpr("*", f"explode({own}) AS block")
+    unlinked = _gather(dealt, "block").withColumn("roots", indices(F.size("members")))
     blocks = checkpoint(_connect(unlinked, F.lit(0), matcher))
-    divided = blocks.where("divided")
-    loose = divided.selectExpr("group", "inline(filter(members, (member, at) -> roots[at] != 0))")
-    if loose.isEmpty():
-        return blocks.select(F.inline("links"))
-    probes = _deal(loose, block_members, with_pivot=False).selectExpr("group", "block AS row", "members AS probes")
-    tiles = scatter(divided.drop("links").join(probes, "group"), "group", "row", "block").selectExpr(
-        "size(probes) AS probe_count",
-        "concat(probes, members) AS members",
-        "concat(sequence(0, size(probes) - 1), transform(roots, root -> size(probes) + root)) AS roots",
-    )
-    across = _connect(tiles, F.col("probe_count"), matcher)
-    return blocks.select("links").union(across.select("links")).select(F.inline("links"))
+
+    divided = blocks.where("blocks > 1").drop("links")
+    loose = divided.selectExpr("group", "blocks", "inline(filter(members, (member, at) -> roots[at] != 0))")
+    bands = checkpoint(_block_counts(loose, block_members).selectExpr("group", "blocks AS bands"))
+    links = blocks.select("links")
+    if not bands.isEmpty():
+        links = links.union(_connect(_tiles(divided, loose, bands), F.col("probes"), matcher).select("links"))
+    return links.select(F.inline("links"))
 
 
-def _deal(members: DataFrame, block_members: int, with_pivot: bool) -> DataFrame:
-    """One row per ``block`` of a ``group``: its ``members``, the most central first, and whether it is ``divided``."""
+def _block_counts(members: DataFrame, block_members: int) -> DataFrame:
+    """For each group the number of ``blocks`` that it needs, and its ``pivot``."""
     weight = F.sum(1 + F.size("payload") / _NUMBERS_PER_MEMBER)
-    large = checkpoint(
-        members.groupBy("group")
-        .agg(
-            F.least(F.ceil(weight / block_members), F.count("*")).alias("blocks"),
-            F.max(F.struct("centrality", "node"))["node"].alias("pivot"),
-        )
-        .where("blocks > 1")
+    return members.groupBy("group").agg(
+        F.least(F.ceil(weight / block_members), F.count("*")).alias("blocks"),
+        F.max(F.struct("centrality", "node"))["node"].alias("pivot"),
     )
-    own = F.array(F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))))
-    everywhere = F.lit(with_pivot) & (F.col("node") == F.col("pivot"))
+
+
+def _gather(dealt: DataFrame, part: str) -> DataFrame:
+    """One row per part of a group, with its ``members``, the most central first."""
+    members = F.sort_array(F.collect_list(F.struct("centrality", "node", "payload")), asc=False)
+    return dealt.groupBy("group", "blocks", part).agg(members.alias("members"))
+
+
+def _tiles(divided: DataFrame, loose: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each band of a group's loose members, as the first ``probes`` members, with each of its blocks."""
+    tile = ["group", "band", "block"]
+    banded = _gather(lookup_join(loose, bands, "group").selectExpr("*", "pmod(xxhash64(node), bands) AS band"), "band")
+    guests = banded.selectExpr("group", "band", "explode(sequence(0, blocks - 1)) AS block", "members AS guests")
+    hosts = lookup_join(divided, bands, "group").selectExpr("*", "explode(sequence(0, bands - 1)) AS band")
     return (
-        lookup_join(members, large, "group", "left")
-        .withColumn("block", F.explode(F.when(everywhere, F.expr("sequence(0, blocks - 1)")).otherwise(own)))
-        .groupBy("group", "block", F.expr("blocks IS NOT NULL AS divided"))
-        .agg(F.sort_array(F.collect_list(F.struct("centrality", "node", "payload")), asc=False).alias("members"))
+        scatter(guests, *tile)
+        .join(scatter(hosts, *tile).hint("merge"), tile)
+        .selectExpr(
+            "size(guests) AS probes",
+            "concat(guests, members) AS members",
+            "concat(sequence(0, size(guests) - 1), transform(roots, root -> size(guests) + root)) AS roots",
+        )
     )
 
 
