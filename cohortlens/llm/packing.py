@@ -60,15 +60,15 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, classes: int = 256) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns pass through, and
-    those of the added names are replaced. For planning, lengths are rounded up to at most ``classes`` steps,
-    which bounds the linear program and costs half a step of padding per piece. Pieces of one step are
-    ranked by a hash of their id, so the result does not depend on the order or partitioning of the rows.
+    Pieces need a ``length`` from 1 to ``capacity``; other columns pass through, and those of the added names
+    are replaced. For planning, lengths are rounded up to at most ``classes`` steps, which bounds the linear
+    program and costs half a step of padding per piece. Pieces of one step are ranked by a hash of their
+    content, so the result does not depend on the order or partitioning of the rows. No pieces give no rows.
     """
     steps = min(classes, capacity)
     length = F.col("length").cast("long")
     units = F.when(length.between(1, capacity), F.ceil(length * steps / capacity))
-    rows = checkpoint(boxed(pieces, doc_id=F.col("doc_id"), start=F.col("start"), length=length, units=units))
+    rows = checkpoint(boxed(pieces, content=F.xxhash64(F.struct("*").cast("string")), length=length, units=units))
     histogram = dict(rows.groupBy("units").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
@@ -77,7 +77,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, classes: int = 256) ->
     seats = pieces.sparkSession.createDataFrame(_seats(plan_patterns(histogram, steps)))
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("units"), "position")
     placed = (
-        rank_by_lot(rows, "units", ["doc_id", "start", "length"], sum(histogram.values()))
+        rank_by_lot(rows, "units", ["content"], sum(histogram.values()))
         .join(F.broadcast(seats), "units")
         .where("position >= first_position AND position < end_position")
         .withColumn("sequence_id", F.expr("first_sequence + (position - first_position) div per_sequence"))
@@ -91,11 +91,8 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) ->
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded = F.rpad(joined, _ID_BYTES * capacity, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .select("sequence_id", padded.alias("ids"), F.expr("parts.doc_id AS doc_ids"), F.expr("parts.length AS lengths"))
-    )
+    gathered = packed.groupBy("sequence_id").agg(parts).withColumn("ids", padded)
+    return gathered.selectExpr("sequence_id", "ids", "parts.doc_id AS doc_ids", "parts.length AS lengths")
 
 
 def _seats(patterns: list[Pattern]) -> pa.Table:
