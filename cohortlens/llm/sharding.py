@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import boxed, count_below, rank_by_lot, text_or_empty, unboxed
-from cohortlens.sources.storage import checkpoint, write_partitioned
+from cohortlens.sources.storage import checkpoint, literal_path
 
 _RANGE_BITS = 12
 
@@ -63,8 +63,9 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Write a folder per shard, whose files hold consecutive slots in order, and return what reads back."""
-    return write_partitioned(assigned.orderBy("shard", "slot"), path, "shard")
+    """Write a new table with a folder per shard, whose files hold consecutive slots, and return what reads back."""
+    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    return assigned.sparkSession.read.schema(assigned.schema).parquet(literal_path(path))
 
 
 def _running_totals(keyed: DataFrame) -> tuple[DataFrame, int, int]:

@@ -66,6 +66,7 @@ def test_odd_rows(spark, tmp_path):
     assigned = sharding.assign_shards(docs)
     shards = by_shard(assigned.collect())
     assert sorted(shards) == list(range(8)) and sorted(map(len, shards.values())) == [1] * 6 + [2] * 2
-    assert_same(sharding.write_shards(sharding.assign_shards(docs.repartition(3)), f"{tmp_path}/shards"), assigned)
+    written = sharding.write_shards(sharding.assign_shards(docs.repartition(3)), f"{tmp_path}/shards")
+    assert_same(written.select(assigned.columns), assigned)
     assert_untouched(sharding.assign_shards(with_clashes(docs)), "shard", "slot")
     assert sharding.assign_shards(documents(spark, [])).collect() == []
