@@ -16,9 +16,9 @@ LINKS_IN_MEMORY = 1_000_000
 def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """From links between the ids ``node`` and ``root``, the least id of each node's component as its ``root``.
 
-    The least nodes themselves get no row. Before each round the links are packed into tasks of about
+    The least nodes themselves get no row. Before each pass the links are packed into tasks of about
     ``links_in_memory``, and each task joins up what it can see. That never adds a link and saves most
-    rounds, or all of them for a graph within that bound. Hubs are reduced by partial aggregation and
+    passes, or all of them for a graph within that bound. Hubs are reduced by partial aggregation and
     joined with salt, so no task needs all links of a node.
     """
     while True:

@@ -48,7 +48,7 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """One pattern per row, and fractional numbers of bins for them that meet the demand.
 
-    The revised simplex method starts from patterns of one length each. In every round the knapsack
+    The revised simplex method starts from patterns of one length each. Again and again the knapsack
     proposes patterns at the current dual prices, and they enter for as long as one is worth more than a
     bin. It ends at a proven gap: no solution beats the total length, or the dual bound of the best price.
     """

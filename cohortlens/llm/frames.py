@@ -33,7 +33,7 @@ def sliding(values: Column, width: int, combine: Callable[[Column, Column], Colu
     """
 
     def widened(runs: Column, step: int) -> Column:
-        return let(runs, lambda left: F.zip_with(left, F.slice(left, step + 1, F.size(left)), lambda a, b: combine(a, b)))
+        return let(runs, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), lambda a, b: combine(a, b)))
 
     covered = 1
     while covered < width:

@@ -2,6 +2,7 @@
 
 Every job takes a session and the folder, reads its tables whole, and returns one row per input row or
 piece. Bulky outputs, such as token ids, are reported as digests by which two runs can be compared.
+A row without an id belongs to no fold: nothing is learned from it, and its ``held_out`` is null.
 """
 
 from importlib import resources
@@ -41,7 +42,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
@@ -128,7 +130,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes, with equal texts in one shard."""
     text = text_or_empty()
     described = read_table(spark, folder, "documents").select(
-        "doc_id", sharding.text_size().alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("copy_of")
+        "doc_id",
+        sharding.text_size().alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("copy_of"),
     )
     return sharding.assign_shards(checkpoint(described), SHARDS, F.col("size"), F.col("copy_of")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"

@@ -68,6 +68,8 @@ def train_language_model(
     The fit holds ``max_rows`` times ``buckets`` floats. Rows with a null id, text or language are ignored, and
     repeated texts count once. With one language the model always names it; with none it names none.
     """
+    if not 1 <= buckets <= 1 << 16:
+        raise ValueError("buckets must lie from 1 to 65,536")
 
     def kernel(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices:

@@ -36,7 +36,7 @@ IDENTITY_TERMS = (
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _SIGNS_TO_SPACES = np.array([ord(" ") if chr(b) in string.punctuation else b for b in range(256)], np.uint8)
-_OTHER_SIGNS = "«»‹›“”„‘’¿¡…–— "
+_OTHER_SIGNS = "«»‹›“”„‘’¿¡…–—\u00a0"
 _SLICE_BYTES = 4 << 20
 # A faint pull toward "hardly anything is toxic", which keeps the fit finite when the labels are all alike.
 _PRIOR_LOGIT = -4.0
@@ -107,7 +107,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the ``score`` of each whole ``text``, replacing any column of that name. Every row stays; none is shuffled."""
+    """Add the ``score`` of each whole ``text``, replacing any column of that name. Every row stays, unshuffled."""
     return docs.withColumn("score", model.score("text"))
 
 
@@ -167,8 +167,8 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[_Spars
     data, offsets = to_bytes(texts)
     rows, codes, words = split_words(from_bytes(_SIGNS_TO_SPACES[data], offsets, pa.string()))
     words = pc.utf8_trim(pc.utf8_lower(words), _OTHER_SIGNS)
-    lengths = pc.utf8_length(words)
-    stems = [pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(words, 0, n), None) for n in _STEM_LENGTHS]
+    lengths = pc.utf8_length(words).to_numpy()
+    stems = [pc.if_else(lengths >= n, pc.utf8_slice_codeunits(words, 0, n), None) for n in _STEM_LENGTHS]
     forms = pa.concat_arrays([pc.binary_join_element_wise(words, "", " "), *stems])
     terms = pc.unique(forms).drop_null() if terms is None else terms
     numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(stems), len(words))
@@ -181,11 +181,11 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[_Spars
 def _features(texts: pa.Array, terms: pa.Array) -> _Sparse:
     """The logarithms of the terms' counts, then that of the text's length in kilobytes, then a constant."""
     counts, _ = _count_terms(texts, terms)
-    rows = np.arange(len(texts))
+    rows, kilobytes = np.arange(len(texts)), pc.binary_length(texts).to_numpy() / 1000
     return _Sparse(
         np.concatenate([counts.rows, rows, rows]),
         np.concatenate([counts.columns, np.full_like(rows, len(terms)), np.full_like(rows, len(terms) + 1)]),
-        np.concatenate([np.log1p(counts.values), np.log1p(pc.binary_length(texts).to_numpy() / 1e3), np.ones(len(rows))]),
+        np.concatenate([np.log1p(counts.values), np.log1p(kilobytes), np.ones(len(rows))]),
     )
 
 

@@ -169,7 +169,8 @@ def _fitting(places: DataFrame, curated: DataFrame) -> DataFrame:
         return F.transform(depths, lambda n: F.array_join(F.slice(labels, -n - 1, n + 1), "."))
 
     domains = places.withColumn("domain", F.explode(let(F.split("host", r"\."), suffixes)))
-    return _join_on_text(domains, rules, ["domain"], "inner").where("startswith(path, substr(rule, length(domain) + 1))")
+    proposed = _join_on_text(domains, rules, ["domain"], "inner")
+    return proposed.where("startswith(path, substr(rule, length(domain) + 1))")
 
 
 def _join_on_text(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -60,7 +60,8 @@ def test_a_blend_is_ambiguous_where_the_verdict_turns(spark, model):
 
 
 def test_job_is_accurate_on_held_out_documents_and_never_sees_their_labels(spark, corpus, tmp_path):
-    predicted, truth = jobs.document_languages(spark, corpus.folder), dict(corpus.rows("SELECT doc_id, lang FROM documents"))
+    predicted = jobs.document_languages(spark, corpus.folder)
+    truth = dict(corpus.rows("SELECT doc_id, lang FROM documents"))
     held_out = [row for row in predicted.collect() if row.held_out]
     assert len(held_out) > 150 and np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.98
 

@@ -35,7 +35,7 @@ def model(biased):
 
 
 def test_pairing_clears_neutral_mentions_and_keeps_abuse(spark, biased, model):
-    texts = ["Those atheists are kind.", "Those sikhs are kind.", "Those atheists are idiots.", "Those sikhs are IDIOTS!"]
+    texts = [f"Those {group} are {word}" for word in ("kind.", "IDIOTS!") for group in ("atheists", "sikhs")]
     unpaired = scores(spark, toxicity.train_toxicity_model(*biased, pairing=0), texts)
     assert unpaired[0] > 0.5 > unpaired[1]
     neutral, other_neutral, abusive, other_abusive = scores(spark, model, texts)
@@ -62,7 +62,7 @@ def test_job_is_accurate_on_held_out_documents_and_never_sees_their_labels(spark
     assert np.mean(caught[0]) < 0.03 and np.mean(caught[1]) > 0.85
     assert_distributed(stored_plans)
 
-    flipped = F.when(F.col("doc_id").isin([row.doc_id for row in held_out]), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    flipped = F.col("toxic").bitwiseXOR(F.col("doc_id").isin([row.doc_id for row in held_out]).cast("int"))
     docs, labels = (jobs.read_table(spark, corpus.folder, name) for name in ("documents", "labels"))
     spoiled = Corpus.written(tmp_path, documents=docs, labels=labels.withColumn("toxic", flipped))
     assert_same(jobs.toxicity_scores(spark, spoiled.folder), scored)
@@ -86,7 +86,9 @@ def test_odd_rows(spark, model):
     assert scores(spark, model, []) == []
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 0), (4, 0), (1, 1), (None, 1), (7, None)], [(2, 1), (2, 0), (4, 0), (7, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(4, 0), (4, 0), (1, 1), (None, 1), (7, None)], [(2, 1), (2, 0), (4, 0), (7, 0)]]
+)
 def test_odd_labels_give_a_model_that_finds_nothing(spark, labels):
     marks = spark.createDataFrame(labels, "doc_id long, toxic int")
     trained = toxicity.train_toxicity_model(documents(spark, ODD_ROWS), marks)
