@@ -12,7 +12,7 @@ from cohortlens.llm import jobs
 from cohortlens.llm.frames import boxed, unboxed
 from cohortlens.llm.near_duplicates import drop_near_duplicates
 from cohortlens.llm.secret_scan import redacted
-from cohortlens.sources.storage import output_folder, write_table
+from cohortlens.sources.storage import literal_path, output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +65,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's result.
 
-    Each result is written as Parquet, under its stage's name, and read back as the next one's input.
+    Each result becomes a new Parquet table, under its stage's name, and is read back as the next one's input.
     Without ``out_dir`` they go to a new folder under ``spark.checkpoint.dir``.
     """
     folder = output_folder(spark, out_dir)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(literal_path(f"{folder}/{name}"))
     return docs
