@@ -1,5 +1,7 @@
 """Describing people as of an index date, and a logistic model on that description."""
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -20,7 +22,10 @@ _MEASURES = {
 }
 # Precision of the normal prior on each weight: a trait seldom more than doubles the odds.
 _PRIOR_PRECISION = 10.0
-_MOST_ITERATIONS = 40
+_MOST_ITERATIONS = 500
+_TOLERANCE = 1e-5
+# The most entries that a vector can have, so that the data alone decides the size of a vocabulary.
+WHOLE_VOCABULARY = 2**31 - 1
 
 
 def describe_people(subjects: DataFrame, exposures: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def describe_people(subjects: DataFrame, exposures: DataFrame, cohort: DataFrame
 def fit_classifier(people: DataFrame, label: str) -> PipelineModel:
     """Ridge logistic regression of a boolean column on :func:`describe_people`. ``people`` is read several times.
 
-    Traits that fewer than one person in a thousand, or fewer than ten people, have are left out.
+    Every trait takes part, however rare; the penalty keeps the weights of the rare ones small.
     One neutral example of each label keeps the fit defined, and the chances strictly between 0
     and 1, when the data holds only one label or nobody.
     """
@@ -52,14 +57,20 @@ def fit_classifier(people: DataFrame, label: str) -> PipelineModel:
         "double(id)", "CAST(array() AS array<string>)", *("0D" for _ in _MEASURES)
     )
     examples = people.select(*named(target=f"double({label})"), "traits", *named(**_MEASURES)).union(neutral)
-    flags = CountVectorizer(inputCol="traits", outputCol="trait_flags", binary=True, minDF=max(10, size // 1000))
+    flags = CountVectorizer(inputCol="traits", outputCol="trait_flags", binary=True, vocabSize=WHOLE_VOCABULARY)
     assembler = VectorAssembler(inputCols=[*_MEASURES, "trait_flags"], outputCol="features")
     encoder = Pipeline(stages=[flags, assembler]).fit(examples)
     regression = LogisticRegression(
-        labelCol="target", regParam=_PRIOR_PRECISION / (size + 2), standardization=False, maxIter=_MOST_ITERATIONS
+        labelCol="target",
+        regParam=_PRIOR_PRECISION / (size + 2),
+        standardization=False,
+        maxIter=_MOST_ITERATIONS,
+        tol=_TOLERANCE,
     )
-    encoded = checkpoint(encoder.transform(examples).select("target", "features"))
-    return PipelineModel([*encoder.stages, regression.fit(encoded)])
+    fitted = regression.fit(checkpoint(encoder.transform(examples).select("target", "features")))
+    if fitted.summary.totalIterations >= _MOST_ITERATIONS:
+        warnings.warn(f"the model did not converge in {_MOST_ITERATIONS} steps", RuntimeWarning, stacklevel=2)
+    return PipelineModel([*encoder.stages, fitted])
 
 
 def with_chance(model: PipelineModel, people: DataFrame, name: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Subgroups of a cohort's people, found by k-means on the drugs they use."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import named
+from cohortlens.models.history import WHOLE_VOCABULARY
 from cohortlens.operators.exposures import USER, mapped_eras
 from cohortlens.operators.skew import salted_join
 from cohortlens.sources.storage import checkpoint
 
 _MOST_STARTS = 5
+_MOST_ITERATIONS = 300
 
 
 def drug_profiles(cohort: DataFrame, eras: DataFrame) -> DataFrame:
@@ -31,13 +35,17 @@ def assign_subgroups(profiles: DataFrame, subgroups: int, seed: int) -> DataFram
     if profiles.isEmpty():
         return profiles.withColumn("subgroup", F.lit(0))
     tokens = profiles.selectExpr("*", "CAST(drugs AS array<string>) AS tokens")
-    flags = CountVectorizer(inputCol="tokens", outputCol="flags").fit(tokens).transform(tokens)
+    encoder = CountVectorizer(inputCol="tokens", outputCol="flags", vocabSize=WHOLE_VOCABULARY)
+    flags = encoder.fit(tokens).transform(tokens)
     vectors = checkpoint(Normalizer(inputCol="flags", outputCol="features").transform(flags).drop("tokens", "flags"))
+    clustering = KMeans(k=subgroups, maxIter=_MOST_ITERATIONS, predictionCol="subgroup")
     # A centre can lose all its people on the way; another start mends that.
     for attempt in range(_MOST_STARTS):
-        model = KMeans(k=subgroups, seed=seed + attempt, predictionCol="subgroup").fit(vectors)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        model = clustering.setSeed(seed + attempt).fit(vectors)
+        if model.summary.numIter < _MOST_ITERATIONS and all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
+    else:
+        warnings.warn("no start of k-means converged with every subgroup filled", RuntimeWarning, stacklevel=2)
     return model.transform(vectors).select(*profiles.columns, "subgroup")
 
 

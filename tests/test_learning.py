@@ -48,6 +48,22 @@ def test_risk_model_population_storage_and_blindness_to_held_out_labels(spark, t
     assert np.allclose(both.risk_x, both.risk_y, rtol=1e-6)
 
 
+def test_a_rare_trait_reaches_the_model_and_a_fit_that_is_cut_short_says_so(spark, monkeypatch):
+    people = spark.range(20_000, numPartitions=2).selectExpr(
+        "id < 5 OR id % 10 = 0 AS label",
+        "array(if(id < 5, 'drug:rare', 'drug:' || id % 7)) AS traits",
+        "double(id % 77) AS age",
+        "DATE'2015-01-01' AS index_date",
+    )
+    flags, _, regression = history.fit_classifier(people, "label").stages
+    weights = dict(zip(reversed(flags.vocabulary), reversed(regression.coefficients.toArray())))
+    assert max(weights, key=weights.get) == "drug:rare"
+
+    monkeypatch.setattr(history, "_MOST_ITERATIONS", 1)
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        history.fit_classifier(people, "label")
+
+
 def test_risk_is_defined_when_nobody_has_the_outcome(spark, tmp_path):
     source = write_source(
         tmp_path,
