@@ -51,9 +51,9 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: dict[str, str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what reads back from it."""
-    _replacing(rows).parquet(path)
+    _replacing(rows).options(**options or {}).parquet(path)
     return _read_back(rows, path)
 
 
@@ -91,6 +91,12 @@ def write_bucketed(rows: DataFrame, table: str, path: str, key: str, buckets: in
     return rows.sparkSession.table(table)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    location, file_system = _hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether a table is one file rather than a folder."""
     location, file_system = _hadoop_path(spark, path)
@@ -99,8 +105,7 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to the end."""
-    marker, file_system = _hadoop_path(spark, f"{path}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def finished_tables(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -7,19 +7,26 @@ removed here; expire them with the retention rules of the storage.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.columns import sums
-from cohortlens.sources.storage import finished_tables, literal_path, write_table
+from cohortlens.operators.skew import lookup_join
+from cohortlens.sources.storage import checkpoint, finished_tables, literal_path, write_table
 
 _PREFIX = "version-"
+# Parquet indexes the range of every page, so short pages let a reader skip nearly all of a sorted file.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "256"}
+_MOST_LISTED_IDS = 10_000
+_MOST_RANGES = 128
 
 
 class VersionedTable:
-    """Numbered folders with one schema. They hold whole snapshots or appended rows, as the caller likes."""
+    """Numbered folders with one schema. Each holds a whole snapshot or only new rows, as the caller likes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.path = spark, path
@@ -30,9 +37,9 @@ class VersionedTable:
         found = (int(name.removeprefix(_PREFIX)) for name in finished_tables(self.spark, self.path, f"{_PREFIX}*"))
         return sorted(version for version in found if before is None or version < before)
 
-    def write(self, version: int, rows: DataFrame) -> DataFrame:
+    def write(self, version: int, rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
         """Write or rewrite one version and return what reads back from it."""
-        return write_table(rows.select(self.empty.columns), self._folder(version))
+        return write_table(rows.select(self.empty.columns), self._folder(version), options)
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions together."""
@@ -45,10 +52,6 @@ class VersionedTable:
         """The table, if each version is a snapshot."""
         return self.read(self.versions(before)[-1:])
 
-    def appended(self, before: int | None = None) -> DataFrame:
-        """The table, if each version adds rows."""
-        return self.read(self.versions(before))
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:08d}"
 
@@ -69,39 +72,98 @@ class RunningTotals(VersionedTable):
         return self.write(version, parts.groupBy(self.keys).agg(*sums(*self.totals)).where(in_use))
 
 
-class KeyedTable:
-    """A large table that takes upserts at the cost of the changed rows alone.
+class BatchIds:
+    """The ids that a batch touches, as a filter for tables that are sorted by them."""
+
+    def __init__(self, batch: DataFrame, column: str):
+        self.batch, self.column = batch, column
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows with those ids. Ranges that cover the ids are pushed into the scan, and a join does the rest."""
+        return lookup_join(rows.where(self._ranges), self._distinct, self.column, "left_semi")
+
+    @cached_property
+    def _distinct(self) -> DataFrame:
+        return checkpoint(self.batch.select(self.column).dropna().distinct())
+
+    @cached_property
+    def _ranges(self) -> str:
+        """Ranges that leave out the widest gaps between the ids. A batch of very many ids scans everything."""
+        ids = np.sort(self._distinct.limit(_MOST_LISTED_IDS + 1).toArrow()[0].to_numpy())
+        if not 0 < len(ids) <= _MOST_LISTED_IDS:
+            return "true" if len(ids) else "false"
+        widest = np.sort(np.argsort(-np.diff(ids.astype(float)))[: _MOST_RANGES - 1])
+        return " OR ".join(f"{self.column} BETWEEN {run[0]}L AND {run[-1]}L" for run in np.split(ids, widest + 1))
+
+
+class SortedLog:
+    """A large table to which rows are only added, and from which those of a few ids can be read cheaply.
+
+    Every file is sorted by ``id_column``. Every ``compact_every`` versions the whole table is written
+    as a snapshot whose files hold disjoint ranges of ids, which limits the files that a reader opens.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, id_column: str, compact_every: int = 16
+    ):
+        self.changes = VersionedTable(spark, f"{path}/changes", schema)
+        self.snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
+        self.id_column, self.compact_every = id_column, compact_every
+
+    @classmethod
+    def at_rest(cls, rows: DataFrame, path: str, id_column: str) -> "SortedLog":
+        """A table that never changes. ``rows`` is computed by the first run only."""
+        table = cls(rows.sparkSession, path, rows.schema, id_column)
+        if not table.changes.versions():
+            table.append(0, rows)
+        return table
+
+    def append(self, version: int, rows: DataFrame) -> DataFrame:
+        """Write or rewrite the rows of one version and return what reads back."""
+        written = self.changes.write(version, rows.sortWithinPartitions(self.id_column), _SHORT_PAGES)
+        if version and version % self.compact_every == 0 and version not in self.snapshots.versions():
+            self.snapshots.write(version, self._live(version + 1).orderBy(self.id_column), _SHORT_PAGES)
+        return written
+
+    def read(self, before: int | None = None, ids: BatchIds | None = None) -> DataFrame:
+        """The table as it stood before a version, or as it stands; optionally only the rows of some ids."""
+        return self._live(before, ids)
+
+    def _live(self, before: int | None, ids: BatchIds | None = None) -> DataFrame:
+        base = self.snapshots.versions(before)[-1:]
+        later = [version for version in self.changes.versions(before) if not base or version > base[0]]
+        rows = self.snapshots.read(base).union(self.changes.read(later))
+        return self._merged(ids.narrow(rows) if ids and (base or later) else rows, len(base) + len(later))
+
+    def _merged(self, rows: DataFrame, versions: int) -> DataFrame:
+        """Those rows of some number of versions that are still in force."""
+        return rows
+
 
-    A version holds the new rows of the keys that it touches, and these replace all earlier rows of
-    those keys. Every ``compact_every`` versions the whole table is written as a snapshot, which
-    limits how many versions a reader has to merge.
+class KeyedTable(SortedLog):
+    """A :class:`SortedLog`, sorted by the first of its ``keys``, that takes upserts at the cost of the changed rows.
+
+    A version holds the new rows of the keys that it touches, and these replace all earlier rows of those keys.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_every: int = 16
     ):
         fields = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        stored = f"{fields}, deleted boolean, version bigint"
-        self.changes = VersionedTable(spark, f"{path}/changes", stored)
-        self.snapshots = VersionedTable(spark, f"{path}/snapshots", stored)
-        self.keys, self.compact_every = list(keys), compact_every
+        super().__init__(spark, path, f"{fields}, deleted boolean, version bigint", keys[0], compact_every)
+        self.keys = list(keys)
 
     def upsert(self, version: int, rows: DataFrame, deleted: str = "false") -> DataFrame:
         """Replace the rows of the keys in ``rows``, or remove them where ``deleted`` holds. Returns the new rows."""
-        written = self.changes.write(version, rows.selectExpr("*", f"{deleted} AS deleted", f"{version}L AS version"))
-        if version % self.compact_every == 0 and version not in self.snapshots.versions():
-            whole = self.read(before=version + 1)
-            self.snapshots.write(version, whole.selectExpr("*", "false AS deleted", f"{version}L AS version"))
+        written = self.append(version, rows.selectExpr("*", f"{deleted} AS deleted", f"{version}L AS version"))
         return written.where("NOT deleted").drop("deleted", "version")
 
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table as it stood before a version, or as it stands; optionally only for the keys in ``keys_of``."""
-        base = self.snapshots.versions(before)[-1:]
-        later = [version for version in self.changes.versions(before) if not base or version > base[0]]
-        rows = self.snapshots.read(base).union(self.changes.read(later))
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(self.keys).distinct(), self.keys, "left_semi").select(rows.columns)
-        if len(base) + len(later) > 1:
+    def read(self, before: int | None = None, ids: BatchIds | None = None) -> DataFrame:
+        """The table as it stood before a version, or as it stands; optionally only the rows of some ids."""
+        return super().read(before, ids).drop("deleted", "version")
+
+    def _merged(self, rows: DataFrame, versions: int) -> DataFrame:
+        if versions > 1:
             newest_first = Window.partitionBy(self.keys).orderBy(F.desc("version"))
-            rows = rows.withColumn("recency", F.rank().over(newest_first)).where("recency = 1")
-        return rows.where("NOT deleted").drop("deleted", "version", "recency")
+            rows = rows.withColumn("recency", F.rank().over(newest_first)).where("recency = 1").drop("recency")
+        return rows.where("NOT deleted")

@@ -5,7 +5,8 @@ files, and returns the stored result. Called again with the same ``out_dir`` and
 resumes where it stopped, so it is run on a schedule. The tables that it does not stream are taken to
 stay as they are. Records can arrive years late, so there are no watermarks and nothing is dropped.
 Each batch writes its own version of each table and reads only earlier ones, which makes repeating a
-batch harmless; see :mod:`cohortlens.sources.versions`.
+batch harmless; see :mod:`cohortlens.sources.versions`. What the tables at rest contribute is stored by
+the first run. That and all history are sorted by person, so a small batch reads only its people's pages.
 
 ``sql/`` states in plain SQL what each job returns once it has seen all rows.
 """

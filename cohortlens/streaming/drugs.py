@@ -1,7 +1,5 @@
 """Results kept current as drug eras arrive, alone or together with outcome episodes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.columns import named
@@ -9,12 +7,11 @@ from cohortlens.operators import exposures, followup
 from cohortlens.operators.cohorts import select_cohort
 from cohortlens.operators.intervals import join_person
 from cohortlens.operators.observation import eligible_stretches
-from cohortlens.operators.skew import lookup_join
 from cohortlens.operators.timing import on_drug_episodes
 from cohortlens.sources.cdm import Cdm, SourceLike
 from cohortlens.sources.schemas import COHORT_COLUMNS, ERA_COLUMNS, declared_schema
 from cohortlens.sources.storage import checkpoint, output_folder
-from cohortlens.sources.versions import KeyedTable, RunningTotals, VersionedTable
+from cohortlens.sources.versions import BatchIds, KeyedTable, RunningTotals, SortedLog, VersionedTable
 from cohortlens.streaming.runner import drain
 from cohortlens.study import DEFAULT_COHORT, WASHOUT_DAYS
 
@@ -35,10 +32,13 @@ def stream_new_user_cohort(
     cdm = Cdm(spark, source)
     folder = f"{output_folder(spark, out_dir)}/stream_new_user_cohort"
     cohort = KeyedTable(spark, f"{folder}/cohort", declared_schema("cohort", COHORT_COLUMNS), COHORT_COLUMNS[:2])
-    stretches = checkpoint(eligible_stretches(cdm.periods, [washout_days]).select("person_id", "starts", "ends"))
+    eligible = eligible_stretches(cdm.periods, [washout_days]).select("person_id", "starts", "ends")
+    stretches = SortedLog.at_rest(eligible, f"{folder}/stretches", "person_id")
 
-    def apply_batch(firsts: DataFrame, version: int) -> None:
-        judged = join_person(firsts, stretches, "index_date BETWEEN starts AND ends", "left")
+    def apply_batch(batch: DataFrame, version: int) -> None:
+        firsts = checkpoint(batch)
+        theirs = stretches.read(ids=BatchIds(firsts, "person_id"))
+        judged = join_person(firsts, theirs, "index_date BETWEEN starts AND ends", "left")
         cohort.upsert(version, exposures.exposures_as_cohort(judged, "starts"), deleted="starts IS NULL")
 
     eras = cdm.stream("drug_era", *ERA_COLUMNS, files_per_batch=files_per_batch)
@@ -73,19 +73,22 @@ def stream_drug_outcome_summary(
     )
     concept = cdm.concept
     summary = VersionedTable(spark, f"{folder}/summary", followup.drug_outcome_summary(totals.empty, concept).schema)
+    all_periods = SortedLog.at_rest(cdm.periods, f"{folder}/periods", "person_id")
 
-    def contribution(people: DataFrame) -> DataFrame:
-        periods = checkpoint(lookup_join(cdm.periods, people.select("person_id").distinct(), "person_id"))
+    def contribution(people: DataFrame, periods: DataFrame) -> DataFrame:
         outcomes = people.where("drug_concept_id IS NULL").selectExpr(
             "person_id", f"{cohort_id:d}L AS outcome_cohort_id", "index_date AS outcome_date"
         )
         return followup.followup_totals(people.where("drug_concept_id IS NOT NULL"), periods, outcomes)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        before = firsts.read(before=version, keys_of=batch)
-        earliest = exposures.earliest_interval(batch.unionByName(before), exposures.USER, "index_date", "exposure_end")
-        added = contribution(firsts.upsert(version, earliest))
-        current = totals.update(version, added, contribution(checkpoint(before)) if version > 1 else None)
+        people = BatchIds(batch, "person_id")
+        periods, withdrawn = checkpoint(all_periods.read(ids=people)), None
+        if version > 1:
+            before = checkpoint(firsts.read(version, people))
+            batch, withdrawn = batch.unionByName(before), contribution(before, periods)
+        earliest = exposures.earliest_interval(batch, exposures.USER, "index_date", "exposure_end")
+        current = totals.update(version, contribution(firsts.upsert(version, earliest), periods), withdrawn)
         summary.write(version, followup.drug_outcome_summary(current, concept))
 
     drain(arrivals, apply_batch, folder)
@@ -103,8 +106,8 @@ def stream_on_drug_alerts(
     """Append one alert for each day on which an outcome episode begins during a drug era, whichever arrives first.
 
     A stream-to-stream join without a watermark would keep every era ever seen on the executors.
-    The eras and episodes seen are kept as Parquet instead. An alert is raised by the batch that
-    brings the later of its two records, and so exactly once.
+    The eras and episodes seen are kept as Parquet instead, sorted by person. An alert is raised by the
+    batch that brings the later of its two records, and so exactly once.
     """
     cdm = Cdm(spark, source)
     folder = f"{output_folder(spark, out_dir)}/stream_on_drug_alerts"
@@ -115,28 +118,22 @@ def stream_on_drug_alerts(
         .select(*named(person_id="subject_id", outcome_date="cohort_start_date"))
         .where("outcome_date IS NOT NULL")
     )
-    seen_eras = VersionedTable(spark, f"{folder}/eras", eras.schema)
-    seen_episodes = VersionedTable(spark, f"{folder}/episodes", episodes.schema)
-    alerts = VersionedTable(
-        spark,
-        f"{folder}/alerts",
-        "drug_era_id bigint, outcome_date date, person_id bigint, drug_concept_id bigint, days_on_drug int",
-    )
+    seen_eras = SortedLog(spark, f"{folder}/eras", eras.schema, "person_id")
+    seen_episodes = SortedLog(spark, f"{folder}/episodes", episodes.schema, "person_id")
+    alert = "drug_era_id bigint, outcome_date date, person_id bigint, drug_concept_id bigint, days_on_drug int"
+    alerts = SortedLog(spark, f"{folder}/alerts", alert, "person_id")
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        new_eras = _append_unseen(seen_eras, version, batch.where("outcome_date IS NULL"), ["drug_era_id"])
-        new_episodes = _append_unseen(seen_episodes, version, batch.where("outcome_date IS NOT NULL"), episodes.columns)
-        of_new_eras = on_drug_episodes(new_eras, seen_episodes.appended(before=version + 1))
-        of_old_eras = on_drug_episodes(seen_eras.appended(before=version), new_episodes)
-        alerts.write(version, of_new_eras.union(of_old_eras))
+        people = BatchIds(batch, "person_id")
 
-    drain(eras.unionByName(episodes, allowMissingColumns=True), apply_batch, folder)
-    return alerts.appended()
+        def old_and_new(table: SortedLog, arrived: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+            old = checkpoint(table.read(version, people))
+            return old, table.append(version, arrived.select(old.columns).distinct().join(old, keys, "left_anti"))
 
+        old_eras, new_eras = old_and_new(seen_eras, batch.where("outcome_date IS NULL"), ["drug_era_id"])
+        old_days, new_days = old_and_new(seen_episodes, batch.where("outcome_date IS NOT NULL"), episodes.columns)
+        raised = on_drug_episodes(new_eras, old_days.union(new_days)).union(on_drug_episodes(old_eras, new_days))
+        alerts.append(version, raised)
 
-def _append_unseen(table: VersionedTable, version: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append the distinct rows whose keys the table lacks, and return them."""
-    arrived = rows.select(table.empty.columns).distinct()
-    # Narrowing the history to the batch first lets Spark scan it without a shuffle when the batch is small.
-    repeats = table.appended(before=version).join(arrived, keys, "left_semi")
-    return table.write(version, arrived.join(repeats, keys, "left_anti"))
+    drain(eras.unionByName(episodes, allowMissingColumns=True), apply_batch, folder)
+    return alerts.read()

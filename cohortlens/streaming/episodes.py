@@ -12,11 +12,12 @@ from cohortlens.operators.intervals import merge_intervals
 from cohortlens.sources.cdm import Cdm, SourceLike
 from cohortlens.sources.schemas import COHORT_COLUMNS, declared_schema
 from cohortlens.sources.storage import checkpoint, output_folder
-from cohortlens.sources.versions import KeyedTable, RunningTotals, VersionedTable
+from cohortlens.sources.versions import BatchIds, KeyedTable, RunningTotals, SortedLog, VersionedTable
 from cohortlens.streaming.runner import drain
 from cohortlens.study import PERSISTENCE_DAYS
 
 _MEMBER = ["cohort_definition_id", "subject_id"]
+_BY_SUBJECT = ["subject_id", "cohort_definition_id"]
 
 
 def stream_stratified_incidence(
@@ -34,23 +35,19 @@ def stream_stratified_incidence(
     results = VersionedTable(
         spark, f"{folder}/incidence", f"{stratum}, person_count bigint, total_count bigint, incidence double"
     )
-    person, concept = cdm.person, cdm.concept
-    population = checkpoint(strata.population_by_stratum(person, cdm.periods, concept))
-
-    def apply_batch(newcomers: DataFrame, version: int) -> None:
-        counts = cases.update(version, strata.count_cases(checkpoint(newcomers), person, concept))
-        results.write(version, align_strata(population, counts, "inner"))
-
-    # A key is new if all its rows so far are from one batch. Unlike dropDuplicates, an aggregation
-    # combines the repeats of a key before the shuffle.
-    newcomers = (
-        episode_years(cdm.stream("cohort", *COHORT_COLUMNS, files_per_batch=files_per_batch))
-        .where("index_year IS NOT NULL")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("cohort_definition_id", "person_id", "index_year")
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-    )
+    people = SortedLog.at_rest(cdm.person, f"{folder}/person", "person_id")
+    genders = strata.gender_names(cdm.person, cdm.concept).toDF("concept_id", "concept_name")
+    genders = SortedLog.at_rest(genders, f"{folder}/genders", "concept_id").read()
+    population = strata.population_by_stratum(cdm.person, cdm.periods, genders)
+    population = SortedLog.at_rest(population, f"{folder}/population", "index_year").read()
+
+    def apply_batch(batch: DataFrame, version: int) -> None:
+        newcomers = checkpoint(batch)
+        added = strata.count_cases(newcomers, people.read(ids=BatchIds(newcomers, "person_id")), genders)
+        results.write(version, align_strata(population, cases.update(version, added), "inner"))
+
+    arrivals = cdm.stream("cohort", *COHORT_COLUMNS, files_per_batch=files_per_batch)
+    newcomers = episode_years(arrivals.where("cohort_start_date IS NOT NULL")).dropDuplicates()
     drain(newcomers, apply_batch, folder)
     return results.latest()
 
@@ -104,7 +101,7 @@ def stream_reporting_lag(
     therefore kept per day of lag, from which the old lag is withdrawn and the maximum read anew.
     """
     folder = f"{output_folder(spark, out_dir)}/stream_reporting_lag"
-    episode = [*_MEMBER, "cohort_start_date"]
+    episode = [*_BY_SUBJECT, "cohort_start_date"]
     lags = KeyedTable(spark, f"{folder}/lags", f"{declared_schema('cohort', episode)}, lag_days int", episode)
     counts = RunningTotals(
         spark, f"{folder}/counts", "cohort_definition_id bigint, month_start date, lag_days int", ["episodes"]
@@ -115,7 +112,7 @@ def stream_reporting_lag(
         return rows.groupBy("cohort_definition_id", *month, "lag_days").agg(*named(episodes="count(*)"))
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        known = lags.read(before=version, keys_of=batch)
+        known = checkpoint(_touched(lags, version, batch))
         shortest = batch.unionByName(known).groupBy(episode).agg(*named(lag_days="min(lag_days)"))
         counts.update(version, count_by_lag(lags.upsert(version, shortest)), count_by_lag(known))
 
@@ -157,16 +154,22 @@ def stream_cohort_eras(
     folder = f"{output_folder(spark, out_dir)}/stream_cohort_eras"
     arrivals = dated_episodes(Cdm(spark, source).stream("cohort", *COHORT_COLUMNS, files_per_batch=files_per_batch))
     arrivals = arrivals.withColumnRenamed("person_id", "subject_id")
-    episodes = KeyedTable(spark, f"{folder}/episodes", arrivals.schema, _MEMBER)
+    episodes = KeyedTable(spark, f"{folder}/episodes", arrivals.schema, _BY_SUBJECT)
     spells = KeyedTable(
         spark, f"{folder}/spells", f"{declared_schema('cohort', COHORT_COLUMNS)}, episodes bigint", _MEMBER
     )
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        so_far = batch.unionByName(episodes.read(before=version, keys_of=batch))
+        so_far = batch.unionByName(_touched(episodes, version, batch))
         by_start = episodes.upsert(version, so_far.groupBy(*_MEMBER, "starts").agg(*named(ends="max(ends)")))
         fused = merge_intervals(by_start, _MEMBER, gap_days, episodes="count(*)")
         spells.upsert(version, fused.withColumnsRenamed({"starts": "cohort_start_date", "ends": "cohort_end_date"}))
 
     drain(arrivals, apply_batch, folder)
     return spells.read()
+
+
+def _touched(table: KeyedTable, version: int, batch: DataFrame) -> DataFrame:
+    """The rows stored before a version whose keys occur in its batch."""
+    theirs = table.read(version, BatchIds(batch, "subject_id"))
+    return theirs.join(batch.select(table.keys).distinct(), table.keys, "left_semi")

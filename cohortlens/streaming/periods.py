@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.changes import PERIOD_ID, apply_changes, person_time_by_years, winning_changes
 from cohortlens.sources.cdm import Cdm, SourceLike
-from cohortlens.sources.storage import output_folder
-from cohortlens.sources.versions import KeyedTable, RunningTotals
+from cohortlens.sources.storage import checkpoint, output_folder
+from cohortlens.sources.versions import BatchIds, KeyedTable, RunningTotals, SortedLog
 from cohortlens.streaming.runner import drain
 
 
@@ -19,17 +19,18 @@ def stream_observed_person_time(
     """
     cdm = Cdm(spark, source)
     folder = f"{output_folder(spark, out_dir)}/stream_observed_person_time"
-    periods = cdm.table("observation_period")
+    periods = SortedLog.at_rest(cdm.table("observation_period"), f"{folder}/periods", PERIOD_ID)
     feed = cdm.stream("observation_period_change", files_per_batch=files_per_batch).drop("loaded_at")
     winners = KeyedTable(spark, f"{folder}/winning_changes", feed.schema, [PERIOD_ID])
     totals = RunningTotals(spark, f"{folder}/totals", "start_year int, end_year int", ["periods", "person_years"])
     if not totals.versions():
-        totals.write(0, person_time_by_years(periods))
+        totals.write(0, person_time_by_years(periods.read()))
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        before = winners.read(before=version, keys_of=batch)
+        changed = BatchIds(batch, PERIOD_ID)
+        before = checkpoint(winners.read(version, changed))
         after = winners.upsert(version, winning_changes(batch.unionByName(before)))
-        touched = periods.join(after, PERIOD_ID, "left_semi")
+        touched = checkpoint(periods.read(ids=changed))
         added, withdrawn = (person_time_by_years(apply_changes(touched, changes)) for changes in (after, before))
         totals.update(version, added, withdrawn)
 

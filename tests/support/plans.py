@@ -14,6 +14,18 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def measured(result: DataFrame, node_name: str, metric: str) -> int:
+    """Run a query that is not adaptive, and sum one metric over the nodes whose name starts as given."""
+    result.collect()
+    pending, total = [result._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName().startswith(node_name):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """Gather the plans of all results that are checkpointed or written."""

@@ -24,13 +24,13 @@ STREAMS = {
     "stream_cohort_eras": (["cohort"], "spells/changes"),
     "stream_new_user_cohort": (["drug_era"], "cohort/changes"),
     "stream_drug_outcome_summary": (["drug_era", "cohort"], "summary"),
-    "stream_on_drug_alerts": (["drug_era", "cohort"], "alerts"),
+    "stream_on_drug_alerts": (["drug_era", "cohort"], "alerts/changes"),
     "stream_observed_person_time": (["observation_period_change"], "totals"),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_resumes_after_a_stop_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, name):
+def test_resumes_after_a_stop_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, stored_plans, name):
     streamed, last_table = STREAMS[name]
     tables = tangled_tables(seed=2)
     shuffled = {table: random.Random(0).sample(tables[table], len(tables[table])) for table in streamed}
@@ -41,13 +41,14 @@ def test_resumes_after_a_stop_without_losing_or_doubling_rows(spark, tmp_path, m
 
     assert_same(run(), Sql(source).defined(name))
 
+    stored_plans.clear()
     for table, rows in shuffled.items():
         add_file(source, table, rows[1::3])
         add_file(source, table, rows[2::3] + rows[:40])
     write = VersionedTable.write
 
-    def write_then_stop(table, version, rows):
-        written = write(table, version, rows)
+    def write_then_stop(table, *arguments):
+        written = write(table, *arguments)
         if table.path.endswith(f"{name}/{last_table}"):
             raise RuntimeError("stopped before the batch was committed")
         return written
@@ -57,6 +58,7 @@ def test_resumes_after_a_stop_without_losing_or_doubling_rows(spark, tmp_path, m
         run()
 
     assert_same(run(), Sql(source).defined(name))
+    assert not any("/observation_period.parquet" in plan or "/person.parquet" in plan for plan in stored_plans)
     assert spark.streams.active == []
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
