@@ -2,11 +2,12 @@
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 # The integer column by which each table is divided among connections.
 _ID_COLUMNS = {
@@ -19,10 +20,11 @@ _ID_COLUMNS = {
     "concept": "concept_id",
     "concept_relationship": "concept_id_1",
 }
-# Episodes have no id of their own. Their month helps to divide those of a person who has many.
-_EPISODE_MONTH = "COALESCE(12 * {fn YEAR(cohort_start_date)} + {fn MONTH(cohort_start_date)}, 0)"
-# Row ids are dense if there is one in so many numbers. No range then holds more than so many shares.
-_DENSE_ONE_IN = 2
+# Episodes have no id of their own. Their start divides those of a person who has many.
+_DAY_COLUMNS = {"cohort": "cohort_start_date"}
+# A histogram has so many cells per part, and a cell is divided further if it holds over this share of a part.
+_CELLS_PER_PART = 64
+_LARGEST_CELL = 0.25
 
 _QUALIFIED_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 # COUNT(*) is a 32-bit integer in some databases.
@@ -60,23 +62,22 @@ class JdbcSchema:
     def read(self, spark: SparkSession, table: str, stored_name: str) -> JdbcTable:
         """Read a declared table in parts that together hold every row once.
 
-        Dense row ids are read in ranges, which an index can serve. Otherwise a few stray ids could
-        leave nearly everything in one range, so the rows are dealt out by the remainder of their id.
+        The parts are ranges of ids, which an index can serve. They are cut from a histogram that the
+        database counts, so sparse or stray ids do not unbalance them. Counting uses one connection at a time.
         """
         url, options = self.connection.url, self.connection.options()
         qualified, column = self._qualified(stored_name), _ID_COLUMNS.get(table, "0")
-        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest, {_ROW_COUNT} AS total FROM {qualified}"
-        extent = spark.read.format("jdbc").load(url=url, query=query, **options).first()
+
+        def ask(query: str) -> list[Row]:
+            return spark.read.format("jdbc").load(url=url, query=query, **options).collect()
+
+        (extent,) = ask(f"SELECT {_extent(column)} FROM {qualified}")
         low, high, size = (int(figure or 0) for figure in extent)
         parts = min(math.ceil(size / self.connection.rows_per_connection), self.connection.max_connections)
-        if parts <= 1:
-            conditions = None
-        elif table == "cohort":
-            conditions = _by_remainder(column, parts, _EPISODE_MONTH)
-        elif high - low < _DENSE_ONE_IN * size:
-            conditions = _by_range(column, parts, low, high)
-        else:
-            conditions = _by_remainder(column, parts)
+        conditions = None
+        if parts > 1:
+            histogram = _Histogram(ask, qualified, column, _DAY_COLUMNS.get(table), parts, size)
+            conditions = histogram.conditions(low, high)
         return JdbcTable(spark.read.jdbc(url, qualified, predicates=conditions, properties=options), size)
 
     def _qualified(self, table: str) -> str:
@@ -86,15 +87,64 @@ class JdbcSchema:
         return name
 
 
-def _by_range(column: str, parts: int, low: int, high: int) -> list[str]:
-    cuts = [low + (high - low + 1) * part // parts for part in range(1, parts)]
-    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in zip(cuts, cuts[1:])]
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+class _Cell(NamedTuple):
+    """A run of rows in the order of the ids, with the conditions for all rows before it and for the rest."""
+
+    before: str
+    onward: str
+    rows: int
 
 
-def _by_remainder(column: str, most_parts: int, offset: str = "0") -> list[str]:
-    """The divisor is prime, so that ids which go up in steps still reach every part."""
-    parts = next(n for n in range(most_parts, 1, -1) if all(n % factor for factor in range(2, n)))
-    # In JDBC escape syntax, which each database translates into its own functions.
-    remainder = f"{{fn MOD(ABS({{fn MOD(COALESCE({column}, 0), {parts})}}) + {offset}, {parts})}}"
-    return [f"{remainder} = {part}" for part in range(parts)]
+@dataclass(frozen=True)
+class _Histogram:
+    """Divides a table of ``size`` rows into at most ``parts`` ranges by asking the database for counts."""
+
+    ask: Callable[[str], list[Row]]
+    table: str
+    column: str
+    day: str | None
+    parts: int
+    size: int
+
+    def conditions(self, low: int, high: int) -> list[str] | None:
+        """One condition per range. The outer ranges are open, and the first also takes null ids."""
+        cuts, passed, part = [], 0, 0
+        for cell in self._cells(low, high, self.size):
+            if (reached := min(passed * self.parts // self.size, self.parts - 1)) > part:
+                cuts.append(cell)
+                part = reached
+            passed += cell.rows
+        if not cuts:
+            return None
+        inner = [f"{first.onward} AND {second.before}" for first, second in pairwise(cuts)]
+        return [f"{cuts[0].before} OR {self.column} IS NULL", *inner, cuts[-1].onward]
+
+    def _cells(self, low: int, high: int, rows: int) -> Iterator[_Cell]:
+        column = self.column
+        if rows <= _LARGEST_CELL * self.size / self.parts or (low == high and not self.day):
+            yield _Cell(f"{column} < {low}", f"{column} >= {low}", rows)
+        elif low == high:
+            yield from self._days(low)
+        else:
+            # Counting from the middle keeps the difference within 64 bits.
+            middle, width = (low + high + 1) // 2, (high - low) // (_CELLS_PER_PART * self.parts) + 1
+            cell = f"{{fn FLOOR(({column} - ({middle})) / {width})}}"
+            cells = f"SELECT {column}, {cell} AS cell FROM {self.table} WHERE {column} BETWEEN {low} AND {high}"
+            for extent in sorted(self.ask(f"SELECT {_extent(column)} FROM ({cells}) cells GROUP BY cell")):
+                yield from self._cells(*map(int, extent))
+
+    def _days(self, value: int) -> Iterator[_Cell]:
+        """The rows of one id, day by day. Those without a day come first."""
+        column, day = self.column, self.day
+        query = f"SELECT {day}, {_ROW_COUNT} AS total FROM {self.table} WHERE {column} = {value} GROUP BY {day}"
+        counts = dict(self.ask(query))
+        yield _Cell(f"{column} < {value}", f"{column} >= {value}", int(counts.pop(None, 0)))
+        for start, rows in sorted(counts.items()):
+            # In JDBC escape syntax, which each database translates into its own.
+            cut = f"{{d '{start.isoformat()[:10]}'}}"
+            before = f"{column} <= {value} AND ({column} < {value} OR {day} < {cut} OR {day} IS NULL)"
+            yield _Cell(before, f"{column} >= {value} AND ({column} > {value} OR {day} >= {cut})", int(rows))
+
+
+def _extent(column: str) -> str:
+    return f"MIN({column}) AS lowest, MAX({column}) AS highest, {_ROW_COUNT} AS total"

@@ -1,5 +1,7 @@
 """Reading tables from files, the catalog and a database, and writing results."""
 
+import re
+import threading
 import uuid
 from types import SimpleNamespace
 
@@ -13,9 +15,9 @@ from cohortlens.sources import storage
 from cohortlens.sources.cdm import Cdm
 from cohortlens.sources.csv import describe_csv, result_name, write_csv
 from cohortlens.sources.schemas import PERSON_KEYS, MissingColumnsError
-from cohortlens.sources.versions import KeyedTable, RunningTotals, VersionedTable
+from cohortlens.sources.versions import BatchIds, KeyedTable, RunningTotals, SortedLog, VersionedTable
 from tests.support.compare import assert_rows, assert_same
-from tests.support.plans import plan_of
+from tests.support.plans import measured, plan_of
 
 
 def test_missing_column_fails_instead_of_reading_as_null(spark, tmp_path):
@@ -55,6 +57,7 @@ def url(spark, tmp_path):
     [
         pytest.param("person", "nullif(id, 5) - 500 AS PERSON_ID", id="dense"),
         pytest.param("person", "if(id = 0, 9223372036854775807, 10 * nullif(id, 5) - 500) AS PERSON_ID", id="stray"),
+        pytest.param("person", "if(id < 2, (id - 1) ^ 9223372036854775807, id) AS PERSON_ID", id="both extremes"),
         pytest.param("cohort", "if(id % 2 = 0, 7, id) AS SUBJECT_ID", id="hot person"),
     ],
 )
@@ -66,15 +69,27 @@ def test_database_tables_are_divided_evenly(spark, url, table, ids):
     assert_same(read.rows, rows)
     assert read.size == 1000
     assert max(size for _, size in read.rows.groupBy(F.spark_partition_id()).count().collect()) < 200
+    parts = read.rows._jdf.queryExecution().analyzed().relation().parts()
+    assert all(re.match(r"\w+_id (<|<=|>=) -?\d+", part.whereClause()) for part in parts)
 
 
-def test_database_extract_loses_and_doubles_nothing(spark, tangled, url, tmp_path):
+def test_database_extract_loses_and_doubles_nothing_within_its_connections(spark, tangled, url, tmp_path, monkeypatch):
     original = Cdm(spark, tangled.folder)
     for table in loading.EXTRACTED_TABLES:
         rows = original.table(table)
         name = "results.episodes" if table == "cohort" else f"clinic.{table}"
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
 
+    free = threading.Semaphore(7)
+
+    def write_within_budget(rows, path):
+        readers = rows.rdd.getNumPartitions()
+        assert all(free.acquire(blocking=False) for _ in range(readers))
+        written = storage.write_table(rows, path)
+        free.release(readers)
+        return written
+
+    monkeypatch.setattr(loading, "write_table", write_within_budget)
     connection = JdbcConnection(url, max_connections=7, rows_per_connection=50)
     profile = loading.database_extract(
         spark, connection, cdm_schema="clinic", cohort_schema="results", cohort_table="episodes", out_dir=tmp_path
@@ -119,7 +134,7 @@ def test_unfinished_version_is_not_seen(spark, tmp_path):
     assert table.versions() == [1]
     table.write(2, spark.range(5, 6))
     assert_rows(table.latest(), [(5,)])
-    assert_rows(table.appended(), [(0,), (5,)])
+    assert_rows(table.read(table.versions()), [(0,), (5,)])
 
 
 def test_keyed_table_replaces_and_deletes_across_a_repeated_compaction(spark, tmp_path):
@@ -130,7 +145,21 @@ def test_keyed_table_replaces_and_deletes_across_a_repeated_compaction(spark, tm
     assert table.snapshots.versions() == [2]
     assert_rows(table.read(), [(1, 12), (2, 21), (2, 22)])
     assert_rows(table.read(before=3), [(1, 12), (3, 30)])
-    assert_rows(table.read(before=2, keys_of=spark.sql("SELECT 1 AS key")), [(1, 10), (1, 11)])
+    assert_rows(table.read(before=2, ids=BatchIds(spark.sql("SELECT 1 AS key"), "key")), [(1, 10), (1, 11)])
+
+
+def test_a_few_ids_are_read_from_a_sorted_log_without_scanning_it(spark, settings, tmp_path):
+    log = SortedLog(spark, str(tmp_path), "person_id bigint, id bigint", "person_id", compact_every=2)
+    for version in (1, 2, 3):
+        log.append(version, spark.range(version, 600_000, 3, 2).selectExpr("id * 7919 % 100000 AS person_id", "id"))
+    assert log.snapshots.versions() == [2] and not any("changes/version-00000001" in f for f in log.read().inputFiles())
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    for people, most_read in ((10, 12_000), (500, 600_000), (20_000, 600_000)):
+        batch = spark.range(1, 100_000, 100_000 // people).toDF("person_id")
+        theirs = log.read(ids=BatchIds(batch, "person_id")).groupBy().count()
+        assert measured(theirs, "Scan parquet", "numOutputRows") <= most_read
+        assert theirs.collect() == [(6 * people,)]
 
 
 def test_running_totals_drop_emptied_rows_and_survive_a_repeat(spark, tmp_path):
