@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import named
+from cohortlens.functions.rates import proportion
 from cohortlens.operators import strata
 from cohortlens.operators.cohorts import cohort_years, episode_years
 from cohortlens.operators.exposures import mapped_eras
-from cohortlens.operators.incidence import align_strata
 from cohortlens.operators.observation import period_years
 from cohortlens.operators.risk import affected_users, follow_to_outcome
-from cohortlens.operators.skew import salted_join
+from cohortlens.sources.storage import checkpoint
 from cohortlens.study import StudyWindow
 
 # 2^13 registers or hashes per sketch give a standard error of about 1.1%.
@@ -19,20 +20,40 @@ _HLL = "hll_sketch_agg(person_id, 13)"
 _THETA = "theta_sketch_agg(person_id, 13)"
 # A quantile is off by at most one rank in this many values.
 _QUANTILE_ACCURACY = 1000
-_GRID_TILES = 16
+# A tile of the overlap grid has about this many sketches a side: some megabytes.
+_TILE_SKETCHES = 64
+# With more partitions than tiles, two tiles seldom hash to the same task.
+_PARTITIONS_PER_TILE = 3
 
 
 def stratified_incidence(cohort: DataFrame, person: DataFrame, periods: DataFrame, concept: DataFrame) -> DataFrame:
-    """Every cohort's strata with cases, with a HyperLogLog estimate of the distinct cases.
+    """Every cohort's strata with cases, from one small summary of years per person.
 
-    That spares all cohorts' episodes the shuffle that removes repeats. The one shared denominator
-    stays exact, because a bit mask of each person's years costs less than sketching every year.
+    Episodes and periods are reduced to sets of years before their only shuffle, and ``person`` is joined
+    once. After that no person can count twice, so plain counts cost less than sketches and have no error.
     """
-    episodes = salted_join(episode_years(cohort), person, "person_id")
-    cases = strata.total_by_stratum(
-        episodes, concept, ["cohort_definition_id"], person_count=f"hll_sketch_estimate({_HLL})"
+    summaries = (
+        episode_years(cohort.where("cohort_start_date IS NOT NULL"))
+        .selectExpr("person_id", "struct(cohort_definition_id, index_year) AS episode")
+        .unionByName(period_years(periods).selectExpr("person_id", "struct(starts, ends) AS period"), True)
+        .groupBy("person_id")
+        .agg(*named(episodes="collect_set(episode)", periods="collect_set(period)"))
+    )
+    observed = "filter(years, year -> exists(periods, period -> year BETWEEN period.starts AND period.ends))"
+    # The population travels as the cohort without an id.
+    population = f"transform({observed}, year -> struct(bigint(NULL) AS cohort_definition_id, year AS index_year))"
+    person_years = (
+        strata.with_demographics(summaries, person)
+        .withColumn("years", strata.reported_years(periods))
+        .selectExpr("gender_concept_id", "year_of_birth", f"inline(episodes || {population})")
+    )
+    total = F.expr("max(if(cohort_definition_id IS NULL, person_count, NULL))").over(Window.partitionBy(strata.STRATUM))
+    return (
+        strata.total_by_stratum(person_years, concept, ["cohort_definition_id"], person_count="count(*)")
+        .withColumn("total_count", total)
+        .where(f"cohort_definition_id IS NOT NULL AND total_count IS NOT NULL AND {strata.KNOWN_STRATUM}")
+        .withColumn("incidence", proportion("person_count", "total_count"))
     )
-    return align_strata(strata.population_by_stratum(person, periods, concept), cases, "inner")
 
 
 def population_sketches(periods: DataFrame, window: StudyWindow) -> DataFrame:
@@ -99,33 +120,25 @@ def drug_cohort_overlap(eras: DataFrame, cohort: DataFrame) -> DataFrame:
     """People with each drug, with each cohort and with both, from one theta sketch per drug and per cohort.
 
     Patient rows are scanned once and never joined. The result has a row for every drug and cohort;
-    that grid is built in tiles, each with a share of the drugs and a copy of the cohorts' sketches.
+    that grid is built in tiles of bounded size, whose number grows with both catalogues.
     """
-    drugs = (
-        mapped_eras(eras)
-        .groupBy("drug_concept_id")
-        .agg(*named(drug_sketch=_THETA))
-        .selectExpr(
-            "*",
-            "theta_sketch_estimate(drug_sketch) AS drug_people",
-            f"pmod(hash(drug_concept_id), {_GRID_TILES}) AS tile",
-        )
-    )
-    cohorts = (
-        episode_years(cohort)
-        .groupBy("cohort_definition_id")
-        .agg(*named(cohort_sketch=_THETA))
-        .selectExpr(
-            "*",
-            "theta_sketch_estimate(cohort_sketch) AS cohort_people",
-            f"explode(sequence(0, {_GRID_TILES - 1})) AS tile",
-        )
-    )
+
+    def sketched(rows: DataFrame, key: str, kind: str) -> tuple[DataFrame, int]:
+        sketches = checkpoint(rows.groupBy(key).agg(*named(sketch=_THETA)))
+        bands = sketches.count() // _TILE_SKETCHES + 1
+        columns = {"sketch": "sketch", "people": "theta_sketch_estimate(sketch)", "band": f"pmod(hash({key}), {bands})"}
+        return sketches.selectExpr(key, *(f"{value} AS {kind}_{name}" for name, value in columns.items())), bands
+
+    drugs, drug_bands = sketched(mapped_eras(eras), "drug_concept_id", "drug")
+    cohorts, cohort_bands = sketched(episode_years(cohort), "cohort_definition_id", "cohort")
+    tile, partitions = ["drug_band", "cohort_band"], _PARTITIONS_PER_TILE * drug_bands * cohort_bands
+    drugs = drugs.selectExpr("*", f"explode(sequence(0, {cohort_bands - 1})) AS cohort_band")
+    cohorts = cohorts.selectExpr("*", f"explode(sequence(0, {drug_bands - 1})) AS drug_band")
     shared = "theta_sketch_estimate(theta_intersection(drug_sketch, cohort_sketch))"
     # The planner cannot tell how large sketches are, so it must not choose to broadcast them.
     return (
-        drugs.repartition(_GRID_TILES, "tile")
-        .join(cohorts.hint("merge"), "tile")
+        drugs.repartition(partitions, *tile)
+        .join(cohorts.repartition(partitions, *tile).hint("merge"), tile)
         .selectExpr(
             "drug_concept_id",
             "cohort_definition_id",

@@ -1,4 +1,4 @@
-"""Approximate analyses, for exploring a very large source. Counts have a standard error of about 1%."""
+"""Approximate analyses, for exploring a very large source. Counts have a standard error of about 1% at most."""
 
 from datetime import date
 
@@ -12,7 +12,7 @@ from cohortlens.study import STUDY_WINDOW, StudyWindow
 
 
 def approx_stratified_incidence(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every cohort's stratified incidence from estimated distinct counts, for the strata with cases."""
+    """Every cohort's stratified incidence by the cheapest plan, for the strata with cases only."""
     cdm = Cdm(spark, source)
     return sketches.stratified_incidence(cdm.cohort, cdm.person, cdm.periods, cdm.concept)
 

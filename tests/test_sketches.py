@@ -2,8 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cohortlens.operators import sketches
+from cohortlens.operators.incidence import stratified_incidence_by_cohort
 from cohortlens.plans import approximate
+from cohortlens.sources.cdm import Cdm
+from cohortlens.sources.schemas import COHORT_COLUMNS
+from tests.support.plans import measured
 
 
 @pytest.fixture(params=["tangled", "large"])
@@ -25,6 +31,23 @@ def assert_estimates(both, column):
     assert (both[column][exact == 0] == 0).all()
 
 
+def test_stratified_incidence_shuffles_less_than_the_full_table(spark, large, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    cdm = Cdm(spark, large.folder)
+    quick, full = (
+        measured(plan(cdm.cohort, cdm.person, cdm.periods, cdm.concept), "Exchange", "shuffleBytesWritten")
+        for plan in (sketches.stratified_incidence, stratified_incidence_by_cohort)
+    )
+    assert quick < full
+
+
+def test_overlap_grid_spreads_over_more_tasks_as_the_catalogues_grow(spark):
+    eras = spark.range(1, 1000).selectExpr("id AS person_id", "id AS drug_concept_id")
+    cohort = spark.range(100).selectExpr("id", "id", "date(NULL)", "date(NULL)").toDF(*COHORT_COLUMNS)
+    rows = sketches.drug_cohort_overlap(eras, cohort).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert rows.sum() == 99_900 and len(rows) > 20 and rows.max() < 12_000
+
+
 def test_stratified_incidence(spark, source):
     stratum = ["index_year", "gender", "age_decile"]
     both = beside(
