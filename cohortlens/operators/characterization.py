@@ -16,6 +16,7 @@ from cohortlens.operators.strata import total_by_gender, with_demographics
 from cohortlens.sources.storage import checkpoint
 
 _COHORT = "cohort_definition_id"
+_BASKETS_PER_TASK = 200_000
 
 
 def baseline_profile(entries: DataFrame, person: DataFrame, spans: DataFrame, concept: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def frequent_drug_sets(entries: DataFrame, eras: DataFrame, days: int, min_peopl
     miner = FPGrowth(
         itemsCol="drugs",
         minSupport=(needed - 0.5) / max(members, needed),
-        numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
+        numPartitions=max(members // _BASKETS_PER_TASK, baskets.sparkSession.sparkContext.defaultParallelism),
     )
     return (
         miner.fit(baskets)

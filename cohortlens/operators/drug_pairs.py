@@ -8,8 +8,8 @@ from cohortlens.functions.dates import age_decile, calendar_block
 from cohortlens.functions.rates import daily_rate_per_1000
 from cohortlens.operators.cohorts import outcome_dates
 from cohortlens.operators.exposures import USER, dated_eras
-from cohortlens.operators.intervals import join_person, merge_intervals
-from cohortlens.operators.skew import lookup_join
+from cohortlens.operators.intervals import merge_intervals
+from cohortlens.operators.skew import lookup_join, overlap_join
 from cohortlens.operators.strata import with_demographics
 from cohortlens.operators.vocabulary import rivals
 from cohortlens.sources.storage import checkpoint
@@ -20,7 +20,7 @@ _BLOCK_DAYS = 128
 _PAIR = {"drug_a": "least(drug_concept_id, rival_id)", "drug_b": "greatest(drug_concept_id, rival_id)"}
 
 
-def exposed_at_risk(eras: DataFrame, spans: DataFrame, outcome: DataFrame) -> DataFrame:
+def exposed_at_risk(eras: DataFrame, spans: DataFrame, outcome: DataFrame, hot: dict[int, int]) -> DataFrame:
     """Collapsed exposures cut to the person's observed days up to onset, and whether each ``ends_in_onset``."""
     at_risk = (
         spans.join(outcome_dates(outcome), "person_id", "left")
@@ -28,7 +28,7 @@ def exposed_at_risk(eras: DataFrame, spans: DataFrame, outcome: DataFrame) -> Da
         .where("span_start <= risk_end")
     )
     exposures = merge_intervals(dated_eras(eras), USER, PERSISTENCE_DAYS)
-    return join_person(exposures, at_risk, "starts <= risk_end AND ends >= span_start").selectExpr(
+    return overlap_join(exposures, at_risk, ("starts", "ends"), ("span_start", "risk_end"), hot).selectExpr(
         *USER,
         "greatest(starts, span_start) AS starts",
         "least(ends, risk_end) AS ends",

@@ -13,7 +13,7 @@ from cohortlens.functions.rates import daily_rate_per_100k, proportion, rate_per
 from cohortlens.operators import strata
 from cohortlens.operators.cohorts import cohort_years, episode_dates, episode_years
 from cohortlens.operators.intervals import join_person
-from cohortlens.operators.observation import OBSERVED_IN_YEAR, observed_on, observed_years
+from cohortlens.operators.observation import OBSERVED_IN_YEAR, in_spans, observed_years, people_with_many_periods
 from cohortlens.operators.strata import COHORT_STRATUM, KNOWN_STRATUM, STRATUM
 from cohortlens.operators.vocabulary import attach_name
 from cohortlens.study import ALL_YEARS, YearRange
@@ -93,7 +93,7 @@ def overall_incidence_by_cohort(cohort: DataFrame, periods: DataFrame, spans: Da
     """Every cohort's overall rate, beside its rate over observed cases and exact observed days."""
     subjects = cohort.groupBy("cohort_definition_id").agg(*named(person_count="count(DISTINCT subject_id)"))
     observed = (
-        observed_on(episode_dates(cohort), spans, "episode_date")
+        in_spans(episode_dates(cohort), spans, people_with_many_periods(periods))
         .groupBy("cohort_definition_id")
         .agg(*named(observed_cases="count(DISTINCT person_id)"))
     )
@@ -128,7 +128,7 @@ def incidence_margins(cohort: DataFrame, person: DataFrame, periods: DataFrame,
     population = _first_years(strata.observed_person_years(person, periods), concept, [], "total")
     case_years = join_person(
         episode_years(cohort).distinct().where(F.array_contains(years, F.col("index_year"))),
-        strata.with_demographics(observed_years(periods), person),
+        strata.with_demographics(observed_years(periods, years), person),
         OBSERVED_IN_YEAR,
     )
     cases = _first_years(case_years, concept, ["cohort_definition_id"], "person")
@@ -171,9 +171,10 @@ def _first_years(person_years: DataFrame, concept: DataFrame, keys: list[str], p
 
 def case_attrition(cohort: DataFrame, person: DataFrame, periods: DataFrame, concept: DataFrame) -> DataFrame:
     """Count each cohort's cases, a person and a year each, by what stratified incidence does with them."""
+    years = strata.reported_years(periods)
     cases = episode_years(cohort).distinct().join(person.selectExpr("*", "true AS has_person"), "person_id", "left")
     alike = (
-        join_person(cases, observed_years(periods), OBSERVED_IN_YEAR, "left")
+        join_person(cases, observed_years(periods, years), OBSERVED_IN_YEAR, "left")
         .groupBy(
             "cohort_definition_id",
             "index_year",
@@ -196,7 +197,7 @@ def case_attrition(cohort: DataFrame, person: DataFrame, periods: DataFrame, con
         attach_name(alike, concept, "gender_concept_id", "gender", "left")
         .join(known_genders, "gender_concept_id", "left")
         .join(strata.population_by_stratum(person, periods, concept), STRATUM, "left")
-        .withColumn("reported_years", strata.reported_years(periods))
+        .withColumn("reported_years", years)
         .withColumn("fate", F.expr(fate))
         .groupBy("cohort_definition_id", "fate")
         .agg(*named(cases="sum(cases)"))

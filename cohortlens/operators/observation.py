@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import named
 from cohortlens.operators.intervals import by_start, join_person, merge_intervals, stack_intervals
-from cohortlens.operators.skew import hot_keys
+from cohortlens.operators.skew import hot_keys, overlap_join
 from cohortlens.study import STUDY_WINDOW, StudyWindow
 
+SPAN_DAYS = ("span_start", "span_end")
 # Whether a row of observed_years holds index_year.
 OBSERVED_IN_YEAR = "shiftright(index_year, 6) = year_block AND bit_get(year_bits, index_year & 63) = 1"
 # Each of a person's periods meets each of their drugs or outcomes, so fewer rows than usual make them hot.
@@ -60,6 +61,11 @@ def observed_on(rows: DataFrame, spans: DataFrame, first_day: str, last_day: str
     return join_person(rows, spans, covered).select(rows.columns)
 
 
+def in_spans(episodes: DataFrame, spans: DataFrame, hot: dict[int, int]) -> DataFrame:
+    """Join each row to the span that holds its ``episode_date``, dividing the ``hot`` people by the calendar."""
+    return overlap_join(episodes, spans, ("episode_date", "episode_date"), SPAN_DAYS, hot)
+
+
 def period_years(periods: DataFrame) -> DataFrame:
     """Periods as ranges of calendar years, ``starts`` to ``ends``, beside their other columns.
 
@@ -70,15 +76,18 @@ def period_years(periods: DataFrame) -> DataFrame:
     ).where("starts <= ends")
 
 
-def observed_years(periods: DataFrame) -> DataFrame:
+def observed_years(periods: DataFrame, years: Column) -> DataFrame:
     """The calendar years that a person's periods touch, as ``year_bits`` per ``year_block`` of 64 years.
 
-    Nearly everybody has one row, however many periods and years they have. Test it with ``OBSERVED_IN_YEAR``.
+    Periods are cut to the range of the array ``years``. So nearly everybody has one row, however many periods
+    they have and however far off a placeholder puts their end. Test it with ``OBSERVED_IN_YEAR``.
     """
     from_start = "shiftleft(-1L, greatest(starts - 64 * year_block, 0))"
     up_to_end = "shiftrightunsigned(-1L, greatest(64 * year_block + 63 - ends, 0))"
     return (
         period_years(periods)
+        .withColumns({"starts": F.greatest("starts", F.array_min(years)), "ends": F.least("ends", F.array_max(years))})
+        .where("starts <= ends")
         .selectExpr("*", "explode(sequence(shiftright(starts, 6), shiftright(ends, 6))) AS year_block")
         .groupBy("person_id", "year_block")
         .agg(*named(year_bits=f"bit_or({from_start} & {up_to_end})"))

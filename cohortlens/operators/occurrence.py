@@ -1,4 +1,7 @@
-"""How often cohorts occur within observation spans: prevalence, monthly series, recurrence and sites."""
+"""How often cohorts occur within observation spans: prevalence, monthly series, recurrence and sites.
+
+``hot`` are the :func:`cohortlens.operators.observation.people_with_many_periods`.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,8 +10,15 @@ from cohortlens.functions.columns import named
 from cohortlens.functions.dates import month_number, month_start
 from cohortlens.functions.rates import Z_95, daily_rate_per_100k, proportion
 from cohortlens.operators.cohorts import cohort_years, dated_episodes, episode_dates
-from cohortlens.operators.intervals import join_person, split_by_year
-from cohortlens.operators.observation import observation_spans, observed_on, with_previous_end
+from cohortlens.operators.intervals import split_by_year
+from cohortlens.operators.observation import (
+    SPAN_DAYS,
+    in_spans,
+    observation_spans,
+    people_with_many_periods,
+    with_previous_end,
+)
+from cohortlens.operators.skew import overlap_join
 from cohortlens.study import STUDY_WINDOW, StudyWindow
 
 _COHORT = "cohort_definition_id"
@@ -29,7 +39,7 @@ def annual_prevalence(cohort: DataFrame, periods: DataFrame, window: StudyWindow
         )
     )
     episodes = dated_episodes(cohort).groupBy(_COHORT, "person_id", "starts").agg(*named(ends="max(ends)"))
-    seen = join_person(episodes, spans, "starts <= span_end AND ends >= span_start")
+    seen = overlap_join(episodes, spans, ("starts", "ends"), SPAN_DAYS, people_with_many_periods(periods))
     prevalent = (
         split_by_year(seen, "greatest(starts, span_start)", "least(ends, span_end)")
         .groupBy(_COHORT, "index_year", "person_id")
@@ -70,7 +80,7 @@ def monthly_incidence(cohort: DataFrame, periods: DataFrame, window: StudyWindow
         .agg(*named(total_count="sum(people)", index_year="int(month div 12)"))
     )
     cases = (
-        observed_on(episode_dates(cohort), spans, "episode_date")
+        in_spans(episode_dates(cohort), spans, people_with_many_periods(periods))
         .groupBy(_COHORT, *named(month=month_number("episode_date")))
         .agg(*named(person_count="count(DISTINCT person_id)"))
     )
@@ -112,11 +122,11 @@ def separate_events(cohort: DataFrame, clean_days: int) -> DataFrame:
     )
 
 
-def recurrent_event_rate(cohort: DataFrame, spans: DataFrame, clean_days: int) -> DataFrame:
+def recurrent_event_rate(cohort: DataFrame, spans: DataFrame, clean_days: int, hot: dict[int, int]) -> DataFrame:
     """Observed events per 100,000 person-years, where the ``clean_days`` after an event are not at risk."""
     clean_end = f"event_date + {clean_days:d}"
     per_cohort = (
-        join_person(separate_events(cohort, clean_days), spans, f"event_date <= span_end AND {clean_end} >= span_start")
+        overlap_join(separate_events(cohort, clean_days), spans, ("event_date", clean_end), SPAN_DAYS, hot)
         .groupBy(_COHORT, "person_id")
         .agg(
             *named(
@@ -146,12 +156,12 @@ def recurrent_event_rate(cohort: DataFrame, spans: DataFrame, clean_days: int) -
     )
 
 
-def site_rates(cohort: DataFrame, person_sites: DataFrame, spans: DataFrame) -> DataFrame:
+def site_rates(cohort: DataFrame, person_sites: DataFrame, spans: DataFrame, hot: dict[int, int]) -> DataFrame:
     """Observed ``cases`` and their ``rate_per_100k`` for each cohort and ``care_site_id`` with a case."""
     sited = spans.join(person_sites.where("care_site_id IS NOT NULL"), "person_id")
     days = sited.groupBy("care_site_id").agg(*named(person_days="sum(span_days)"))
     return (
-        join_person(episode_dates(cohort), sited, "episode_date BETWEEN span_start AND span_end")
+        in_spans(episode_dates(cohort), sited, hot)
         .groupBy(_COHORT, "care_site_id")
         .agg(*named(cases="count(DISTINCT person_id)"))
         .join(days, "care_site_id")

@@ -75,22 +75,34 @@ def salted_join(
     return rows.join(lookup, F.expr(matches), how).drop("lookup_key", "row_salt", "lookup_salt")
 
 
-def calendar_join(points: DataFrame, intervals: DataFrame, day: str, hot: dict[int, int]) -> DataFrame:
-    """Join each row to its person's intervals that hold ``day``, dividing a hot person up by the calendar.
+def overlap_join(
+    left: DataFrame, right: DataFrame, left_days: tuple[str, str], right_days: tuple[str, str], hot: dict[int, int]
+) -> DataFrame:
+    """Join a person's rows whose intervals, given by first and last day, overlap; a hot person by the calendar.
 
     For when a hot person is large on both sides. Blocks of days are dealt out to their salts in turn,
-    so a short interval is not repeated, and it meets only the points of its own share of the calendar.
+    so a short interval is not repeated and meets only the rows of its own share of the calendar. Two
+    intervals count where their overlap begins, and so only once.
     """
-    keys = ["person_id"]
-    if hot:
-        salts = salt_count("person_id", hot)
-        own, first, last = (calendar_block(name, _BLOCK_DAYS) for name in (day, "starts", "ends"))
-        blocks = F.sequence(first, F.least(last, first + salts - 1))
-        points = points.withColumn("day_salt", F.pmod(own, salts))
-        intervals = intervals.withColumn("day_salt", F.explode(blocks))
-        intervals = intervals.withColumn("day_salt", F.pmod("day_salt", salts))
-        keys.append("day_salt")
-    return points.join(intervals, keys).where(f"{day} BETWEEN starts AND ends").drop("day_salt")
+    (left_first, left_last), (right_first, right_last) = left_days, right_days
+    overlapping = f"{left_first} <= {right_last} AND {left_last} >= {right_first}"
+    if not hot:
+        return left.join(right, "person_id").where(overlapping)
+    salts = salt_count("person_id", hot)
+
+    def dealt(rows: DataFrame, days: tuple[str, str]) -> DataFrame:
+        first, last = (calendar_block(day, _BLOCK_DAYS) for day in days)
+        blocks = rows.withColumn("day_salt", F.explode(F.sequence(first, F.least(last, first + salts - 1))))
+        return blocks.withColumn("day_salt", F.pmod("day_salt", salts))
+
+    beginning = F.pmod(calendar_block(f"greatest({left_first}, {right_first})", _BLOCK_DAYS), salts)
+    joined = dealt(left, left_days).join(dealt(right, right_days), ["person_id", "day_salt"])
+    return joined.where(overlapping).where(F.col("day_salt") == beginning).drop("day_salt")
+
+
+def calendar_join(points: DataFrame, intervals: DataFrame, day: str, hot: dict[int, int]) -> DataFrame:
+    """Join each row to its person's intervals, ``starts`` to ``ends``, that hold ``day``; see :func:`overlap_join`."""
+    return overlap_join(points, intervals, (day, day), ("starts", "ends"), hot)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -71,9 +71,11 @@ def total_by_stratum(rows: DataFrame, concept: DataFrame, keys: Sequence[str] =
 
 def observed_person_years(person: DataFrame, periods: DataFrame, years: YearRange = ALL_YEARS) -> DataFrame:
     """One row, with demographics, per person and reported year that one of their periods touches."""
+    reported = reported_years(periods, years)
+    touching = periods.where(years.meets("observation_period_start_date", "observation_period_end_date"))
     return (
-        with_demographics(observed_years(periods), person)
-        .withColumn("index_year", F.explode(reported_years(periods, years)))
+        with_demographics(observed_years(touching, reported), person)
+        .withColumn("index_year", F.explode(reported))
         .where(OBSERVED_IN_YEAR)
     )
 

@@ -10,8 +10,8 @@ from cohortlens.functions.dates import calendar_block
 from cohortlens.operators.cohorts import dated_episodes, episode_dates
 from cohortlens.operators.exposures import USER
 from cohortlens.operators.intervals import join_person
-from cohortlens.operators.observation import observed_on
-from cohortlens.operators.skew import salted_join
+from cohortlens.operators.observation import SPAN_DAYS, observed_on
+from cohortlens.operators.skew import overlap_join, salted_join
 
 # The steps on both sides of the index day, and that day itself, share the bits of one bigint.
 _MOST_STEPS = 31
@@ -51,11 +51,13 @@ def before_after_counts(users: DataFrame, spans: DataFrame, cohort: DataFrame, d
     )
 
 
-def timing_profile(users: DataFrame, spans: DataFrame, outcome: DataFrame, step_days: int, steps: int) -> DataFrame:
+def timing_profile(
+    users: DataFrame, spans: DataFrame, outcome: DataFrame, step_days: int, steps: int, hot: dict[int, int]
+) -> DataFrame:
     """Users with an episode per 1,000 observed, in ``steps`` steps before and after index.
 
     Step 0 is the index day alone. A user is observed in a step if one span covers all of it, which
-    need not be the span that holds the index date.
+    need not be the span that holds the index date. The ``hot`` people are spread over several tasks.
     """
     if not 0 <= steps <= _MOST_STEPS:
         raise ValueError(f"steps must lie from 0 to {_MOST_STEPS}")
@@ -65,8 +67,9 @@ def timing_profile(users: DataFrame, spans: DataFrame, outcome: DataFrame, step_
         return f"int(if({day} > index_date, ceil({offset}), floor({offset})))"
 
     # A span covers the steps strictly between those of the two unobserved days that flank it.
+    profiled = (f"index_date - {steps * step_days:d}", f"index_date + {steps * step_days:d}")
     covered = (
-        users.join(spans, "person_id")
+        overlap_join(users, spans, profiled, SPAN_DAYS, hot)
         .selectExpr(
             *USER,
             "index_date",
@@ -76,8 +79,9 @@ def timing_profile(users: DataFrame, spans: DataFrame, outcome: DataFrame, step_
         .where("first_step <= last_step")
     )
     episode_step = step_of("episode_date")
+    in_covered_step = f"{episode_step} BETWEEN first_step AND last_step"
     return (
-        join_person(covered, episode_dates(outcome), f"{episode_step} BETWEEN first_step AND last_step", "left")
+        salted_join(covered, episode_dates(outcome), "person_id", "left", in_covered_step, hot)
         .groupBy(*USER, "first_step", "last_step")
         .agg(*named(case_steps=f"coalesce(bit_or(shiftleft(1L, {episode_step} + {steps})), 0)"))
         .selectExpr("drug_concept_id", "case_steps", "explode(sequence(first_step, last_step)) AS step")

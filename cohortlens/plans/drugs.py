@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import drug_pairs, expected, exposures, followup, incidence, risk, strata, timing, vocabulary
 from cohortlens.operators.cohorts import members, select_cohort
-from cohortlens.operators.observation import observation_spans
+from cohortlens.operators.observation import observation_spans, people_with_many_periods
+from cohortlens.operators.persistence import persistence
 from cohortlens.plans.steps import followed_users, population_rates, users_at_risk
 from cohortlens.sources.cdm import Cdm, SourceLike, table_path
 from cohortlens.sources.schemas import ERA_COLUMNS
@@ -190,8 +191,8 @@ def outcome_timing_profile(
 ) -> DataFrame:
     """Outcome frequency in steps around the start of each drug, to tell reasons for prescribing from effects."""
     cdm = Cdm(spark, source)
-    spans = observation_spans(cdm.periods, window)
-    return timing.timing_profile(_new_users(cdm), spans, select_cohort(cdm.cohort, cohort_id), step_days, steps)
+    spans, hot = observation_spans(cdm.periods, window), people_with_many_periods(cdm.periods)
+    return timing.timing_profile(_new_users(cdm), spans, select_cohort(cdm.cohort, cohort_id), step_days, steps, hot)
 
 
 def same_class_comparison(
@@ -208,11 +209,23 @@ def concomitant_drug_outcomes(
 ) -> DataFrame:
     """Outcome rates while two drugs are taken together, as a screen for interactions."""
     cdm = Cdm(spark, source)
-    spans = observation_spans(cdm.periods, window)
-    exposed = drug_pairs.exposed_at_risk(cdm.eras, spans, select_cohort(cdm.cohort, cohort_id))
+    spans, hot = observation_spans(cdm.periods, window), people_with_many_periods(cdm.periods)
+    exposed = drug_pairs.exposed_at_risk(cdm.eras, spans, select_cohort(cdm.cohort, cohort_id), hot)
     return drug_pairs.concomitant_rates(checkpoint(exposed))
 
 
+def treatment_persistence(
+    spark: SparkSession, source: SourceLike, *, days: int = 365, window: StudyWindow = STUDY_WINDOW
+) -> DataFrame:
+    """How many new users of each drug stay on it, switch within its class, restart or stop in their first year.
+
+    It shows why per-protocol and intention-to-treat rates differ. Only users observed for all ``days`` count.
+    """
+    cdm = Cdm(spark, source)
+    classes = checkpoint(vocabulary.direct_classes(exposures.drugs_in_use(cdm.eras), cdm.relationships))
+    return persistence(cdm.eras, cdm.periods, observation_spans(cdm.periods, window), classes, days)
+
+
 def _new_users(cdm: Cdm) -> DataFrame:
     return exposures.new_users(exposures.first_exposures(cdm.eras), cdm.periods)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import first_ever, incidence, occurrence, strata, summaries
 from cohortlens.operators.cohorts import select_cohort
-from cohortlens.operators.observation import observation_spans
+from cohortlens.operators.observation import observation_spans, people_with_many_periods
 from cohortlens.plans.steps import population_rates
 from cohortlens.sources.cdm import Cdm, SourceLike, table_path
 from cohortlens.sources.csv import write_csv_per_cohort
@@ -148,14 +148,16 @@ def recurrent_event_rate(
 ) -> DataFrame:
     """Every cohort's rate of repeated events, where episodes soon after a counted event belong to it."""
     cdm = Cdm(spark, source)
-    return occurrence.recurrent_event_rate(cdm.cohort, observation_spans(cdm.periods, window), clean_days)
+    spans, hot = observation_spans(cdm.periods, window), people_with_many_periods(cdm.periods)
+    return occurrence.recurrent_event_rate(cdm.cohort, spans, clean_days, hot)
 
 
 def site_pooled_incidence(spark: SparkSession, source: SourceLike, *, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
     """Each cohort's rate pooled over the sites that supply data, and how much the sites disagree (``tau2``)."""
     cdm = Cdm(spark, source)
     sites = cdm.table("person", "person_id", "care_site_id")
-    return occurrence.pool_sites(occurrence.site_rates(cdm.cohort, sites, observation_spans(cdm.periods, window)))
+    spans, hot = observation_spans(cdm.periods, window), people_with_many_periods(cdm.periods)
+    return occurrence.pool_sites(occurrence.site_rates(cdm.cohort, sites, spans, hot))
 
 
 def _all_cohorts(cdm: Cdm) -> DataFrame:

@@ -40,6 +40,10 @@ class YearRange:
             inside &= F.col(end or start) <= date(self.last, 12, 31)
         return inside
 
+    def meets(self, start: str, end: str) -> Column:
+        """Whether something starts no later than the range ends, and ends no earlier than it starts."""
+        return self.encloses(end, start)
+
 
 @dataclass(frozen=True)
 class StudyWindow:

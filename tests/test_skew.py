@@ -1,12 +1,15 @@
 """Hot keys are spread over tasks without changing any result, and scans read no more than they need."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import YearRange
 from cohortlens.jobs import all_jobs
-from cohortlens.operators import followup, skew
+from cohortlens.operators import followup, observation, skew, strata
 from cohortlens.plans import drugs, incidence
+from cohortlens.sources.cdm import Cdm
 from tests.support.compare import Sql, assert_rows, assert_same
 from tests.support.plans import plan_of
 from tests.support.sources import numbered, tangled_tables, write_source
@@ -74,6 +77,55 @@ def test_dividing_people_by_the_calendar_changes_no_summary(spark, tangled, stor
     assert any("day_salt" in plan for plan in stored_plans)
 
 
+@pytest.fixture(scope="module")
+def intermittent(tmp_path_factory):
+    """One person is observed on every other day for sixteen years, and has episodes and eras throughout."""
+    days = [date(2008, 1, 1) + timedelta(n) for n in range(5800)]
+    periods = [(n, days[0], days[500]) for n in (1, 2)] + [(1, day, day) for day in days[::2]]
+    tables = {
+        "person": [(1, 1, 1950, 1), (2, 1, 1950, 2)],
+        "observation_period": numbered(periods),
+        "cohort": [(1, 2, days[9])] + [(1 + n % 2, 1, days[n], days[n + n % 90]) for n in range(3000, 5700, 7)],
+        "drug_era": numbered([(1, 101 + n % 3, days[n], days[n + 70]) for n in range(400, 5700, 50)]),
+    }
+    tables["cohort"].append((1, 1, days[470]))
+    return Sql(write_source(tmp_path_factory.mktemp("intermittent"), **tables))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "annual_prevalence",
+        "monthly_incidence",
+        "overall_incidence_all_cohorts",
+        "site_pooled_incidence",
+        "recurrent_event_rate",
+        "outcome_timing_profile",
+        "concomitant_drug_outcomes",
+    ],
+)
+def test_a_person_with_thousands_of_separate_spans_is_divided_by_the_calendar(spark, intermittent, stored_plans, name):
+    assert observation.people_with_many_periods(Cdm(spark, intermittent.folder).periods)[1] > 1
+    result = all_jobs()[name](spark, intermittent.folder)
+    assert any("day_salt" in plan for plan in [*stored_plans, plan_of(result)])
+    assert_same(result, intermittent.defined(name))
+
+
+def test_placeholder_ends_do_not_multiply_the_rows_of_the_denominator(spark, tmp_path):
+    rows = [(n, date(2008 + n % 15, 1, 1), "2023-12-31" if n % 3 else "9999-12-31") for n in range(300)]
+    periods = Cdm(spark, write_source(tmp_path, observation_period=numbered(rows))).periods
+    assert observation.observed_years(periods, strata.reported_years(periods)).count() == 300
+
+
+def test_both_year_bounds_reach_the_main_scan_of_periods_and_spare_a_reversed_one(spark, tmp_path):
+    rows = [(1, "2012-12-31", "2012-01-01"), (2, "2009-01-01", "2012-01-01"), (3, "2009-01-01", "2011-12-31")]
+    cdm = Cdm(spark, write_source(tmp_path, person=[(1,), (2,), (3,)], observation_period=numbered(rows)))
+    observed = strata.observed_person_years(cdm.person, cdm.periods, YearRange(2012, 2012))
+    assert_rows(observed.select("person_id", "index_year"), [(1, 2012), (2, 2012)])
+    lower, upper = "observation_period_end_date,2012-01-01", "observation_period_start_date,2012-12-31"
+    assert f"GreaterThanOrEqual({lower}), LessThanOrEqual({upper})" in plan_of(observed)
+
+
 def test_pairs_of_periods_are_counted_without_being_listed(spark, tmp_path):
     copies = 100_000
     source = write_source(
