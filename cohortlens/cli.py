@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 from cohortlens.jobs import all_jobs
+from cohortlens.operators.case_rules import CaseDefinition
 from cohortlens.session import build_session
 from cohortlens.sources.cdm import CatalogSchema, Location, Source
 from cohortlens.sources.jdbc import JdbcConnection, JdbcSchema
@@ -49,6 +50,7 @@ _OPTION_TYPES = {
     StudyWindow: {"type": study_window, "metavar": "START:END"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[YearRange]: {"type": year_range, "nargs": "+", "metavar": "FIRST:LAST"},
+    Sequence[CaseDefinition]: {"type": CaseDefinition.parse, "nargs": "+", "metavar": "NAME=RULE,..."},
 }
 
 

@@ -1,15 +1,55 @@
 """Who the members of cohorts are and how they are treated. A member's entry is their earliest episode."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import characterization, sampling
+from cohortlens.operators.case_rules import CaseDefinition, CaseRule, apply_definitions
 from cohortlens.operators.cohorts import onsets, select_cohort
-from cohortlens.operators.observation import observation_spans
-from cohortlens.sources.cdm import Cdm, SourceLike
+from cohortlens.operators.observation import observation_spans, people_with_many_periods
+from cohortlens.plans.steps import concurrently
+from cohortlens.sources.cdm import Cdm, SourceLike, table_path
+from cohortlens.sources.storage import checkpoint, output_folder, write_table
 from cohortlens.study import DEFAULT_COHORT, DEFAULT_SEED, STUDY_WINDOW, StudyWindow
 
 # First and last day of each window, counted from entry.
 DRUG_USE_WINDOWS = {"prior_year": (-365, -1), "entry_day": (0, 0), "next_year": (1, 365)}
+_CONFIRMED, _TREATED = CaseRule("episode", 30, 365), CaseRule("era", 0, 30)
+CASE_DEFINITIONS = (
+    CaseDefinition("confirmed", (_CONFIRMED,)),
+    CaseDefinition("treated", (_TREATED,)),
+    CaseDefinition("strict", (_CONFIRMED, _TREATED, CaseRule("episode", -365, -1, required=False))),
+)
+
+
+def rule_based_cohorts(
+    spark: SparkSession,
+    source: SourceLike,
+    *,
+    definitions: Sequence[CaseDefinition] = CASE_DEFINITIONS,
+    window: StudyWindow = STUDY_WINDOW,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Narrow every cohort by case definitions with timed rules, and store a cohort table named after each.
+
+    A subject enters at their earliest observed episode that meets all rules, and stays while they are
+    observed. Any analysis takes such a table as the ``cohort_table`` of its source.
+    """
+    names = [definition.name for definition in definitions]
+    if not names or len(set(names)) < len(names):
+        raise ValueError("there must be a definition, and each needs a name of its own")
+    cdm = Cdm(spark, source)
+    folder = output_folder(spark, out_dir)
+    spans, hot = observation_spans(cdm.periods, window), people_with_many_periods(cdm.periods)
+    entries = checkpoint(apply_definitions(cdm.cohort, cdm.eras, spans, definitions, hot))
+
+    def store(name: str) -> DataFrame:
+        own = entries.where(entries.definition_name == name).drop("definition_name")
+        return write_table(own, table_path(folder, name)).selectExpr(f"'{name}' AS definition_name", "*")
+
+    return reduce(DataFrame.union, concurrently(spark, store, names))
 
 
 def cohort_baseline_profile(
