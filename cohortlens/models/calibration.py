@@ -4,8 +4,10 @@ People who start drugs are sicker than the population, so even harmless drugs sh
 by an amount that varies from drug to drug. That systematic error is learned for each outcome from
 drugs presumed unrelated to it, and every drug is then tested against it rather than against 1.
 
-The work is done on the square root of the ratio. There a Poisson count is close to normal, with a
-variance, 1 / (4 * expected), that does not depend on the count itself.
+The cases of an unrelated drug are negative binomial: Poisson, with a ratio that is gamma distributed.
+Every control takes part, however few cases it expects. Each outcome's null is shrunk toward that of
+all outcomes, and what remains unknown about it widens the test. So one method serves for any number
+of controls: few of them make the test cautious, and none leave it with the pooled null.
 """
 
 import math
@@ -20,40 +22,59 @@ PAIR = ["drug_concept_id", "outcome_cohort_id"]
 
 _CALIBRATED = """drug_concept_id bigint, outcome_cohort_id bigint, observed bigint, expected double, ratio double,
                  p_value double, control_drugs int, null_ratio double, null_spread double,
-                 calibrated_ratio double, calibrated_p double"""
-# A pair informs the null only if this many cases are expected, and a null needs this many pairs.
-_LEAST_EXPECTED = 2.0
-_LEAST_CONTROLS = 10
-# A presumed control this many standard deviations from the null is taken for a real effect.
-_OUTLIER_SCORE = 3.5
-_MOST_TRIMS = 10
+                 calibrated_ratio double, calibrated_p double, converged boolean"""
+# The relative standard deviations of the ratio that are weighed against each other, as a column.
+_SPREADS = np.geomspace(0.01, 3.0, 48)[:, None]
+# How much the logarithms of the null's ratio and of its spread are taken to differ between outcomes.
+_BETWEEN_OUTCOMES = np.array([0.4, 0.5]) ** 2
+# The share of presumed controls that are real effects, and how many times the usual ratio those average.
+_WRONG_SHARE, _WRONG_RATIO = 0.02, 3.0
+_MOST_STEPS, _TOLERANCE = 1_000, 1e-5
+_POISSON_SHAPE = 1e12
+
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+_erfc = np.vectorize(math.erfc, otypes=[float])
+
+
+class _Belief(NamedTuple):
+    """Normal distributions for the logarithms of a null's ratio and of its spread, in that order."""
+
+    means: np.ndarray
+    variances: np.ndarray
 
 
 class _Null(NamedTuple):
-    """Mean and standard deviation of the systematic error on the root scale, and the pairs behind them."""
+    """For each of ``_SPREADS``: its posterior weight, and the mean and variance of the log ratio given it."""
+
+    weights: np.ndarray
+    levels: np.ndarray
+    variances: np.ndarray
+    converged: bool
 
-    mean: float = 1.0
-    spread: float = 0.0
-    controls: int = 0
+    def belief(self) -> _Belief:
+        values = np.hstack([self.levels, np.log(_SPREADS)])
+        means = (self.weights * values).sum(axis=0)
+        within = np.hstack([self.variances, np.zeros_like(_SPREADS)])
+        return _Belief(means, (self.weights * ((values - means) ** 2 + within)).sum(axis=0))
 
-    def scores(self, roots: np.ndarray, variances: np.ndarray) -> np.ndarray:
-        return (roots - self.mean) / np.sqrt(variances + self.spread**2)
+
+_VAGUE = _Belief(np.log([1.0, 0.2]), np.ones(2))
 
 
 def calibrate(screen: DataFrame, controls: DataFrame | None = None) -> DataFrame:
-    """Add one-sided p-values for harm, plain and calibrated, to ``observed`` and ``expected`` per ``PAIR``.
+    """Add one-sided mid-p-values for harm, plain and calibrated, to ``observed`` and ``expected`` per ``PAIR``.
 
     ``controls`` lists the pairs presumed unrelated. By default all are, which holds for the bulk of
-    a screen; outliers are set aside in either case. ``null_ratio`` is the ratio of a typical
-    unrelated drug and ``null_spread`` its relative standard deviation. An outcome with too few
-    informative controls is left uncalibrated, with ``control_drugs`` 0.
+    a screen; a few real effects among them are allowed for in either case. ``null_ratio`` is the ratio of
+    an average unrelated drug and ``null_spread`` its relative standard deviation. ``screen`` is read twice.
     """
     if controls is None:
         marked = screen.withColumn("is_control", F.lit(True))
     else:
         listed = controls.select(PAIR).distinct().withColumn("is_control", F.lit(True))
         marked = screen.join(listed, PAIR, "left").fillna(False, "is_control")
-    return marked.groupBy("outcome_cohort_id").applyInPandas(_calibrate_outcome, _CALIBRATED)
+    pooled = _pooled_belief(marked.where("is_control"))
+    return marked.groupBy("outcome_cohort_id").applyInPandas(lambda pairs: _test_drugs(pairs, pooled), _CALIBRATED)
 
 
 def flag_signals(calibrated: DataFrame, false_discovery_rate: float) -> DataFrame:
@@ -67,40 +88,91 @@ def flag_signals(calibrated: DataFrame, false_discovery_rate: float) -> DataFram
     )
 
 
-def _calibrate_outcome(pairs: pd.DataFrame) -> pd.DataFrame:
-    """``pairs`` has one row per drug."""
-    pairs = pairs.sort_values("drug_concept_id")
+def _pooled_belief(controls: DataFrame) -> _Belief:
+    """What to expect of an outcome's null before seeing its controls: the outcomes' own, weighted by precision."""
+
+    def evidence(pairs: pd.DataFrame) -> pd.DataFrame:
+        means, variances = _fit_null(pairs, _VAGUE).belief()
+        precision = 1 / (variances + _BETWEEN_OUTCOMES)
+        return pd.DataFrame({"part": [0, 1], "precision": precision, "weighted": precision * means})
+
+    per_outcome = controls.groupBy("outcome_cohort_id").applyInPandas(
+        evidence, "part int, precision double, weighted double"
+    )
+    precision, weighted = 1 / _VAGUE.variances, _VAGUE.means / _VAGUE.variances
+    for part, more_precision, more_weighted in per_outcome.groupBy("part").sum("precision", "weighted").collect():
+        precision[part] += more_precision
+        weighted[part] += more_weighted
+    return _Belief(weighted / precision, 1 / precision + _BETWEEN_OUTCOMES)
+
+
+def _test_drugs(pairs: pd.DataFrame, prior: _Belief) -> pd.DataFrame:
+    """``pairs`` has one row per drug, all for one outcome."""
     observed, expected = pairs.observed.to_numpy(float), pairs.expected.to_numpy()
-    # The quarter makes the root of a Poisson count an all but unbiased estimate of the root of its mean.
-    roots, variances = np.sqrt((observed + 0.25) / expected), 0.25 / expected
-    informative = pairs.is_control.to_numpy() & (expected >= _LEAST_EXPECTED)
-    null = _fit_null(roots[informative], variances[informative]) if informative.sum() >= _LEAST_CONTROLS else _Null()
+    null = _fit_null(pairs[pairs.is_control], prior)
+    null_ratio, null_spread = np.exp(null.belief().means)
+    # Doubt about the level acts like further spread between drugs.
+    shapes = 1 / ((1 + _SPREADS**2) * np.exp(null.variances) - 1)
+    tails = _upper_tail(observed, expected * np.exp(null.levels + null.variances / 2), shapes)
     return pairs.drop(columns="is_control").assign(
         ratio=observed / expected,
-        p_value=np.where(observed > 0, _upper_tail(_Null().scores(roots, variances)), 1.0),
-        control_drugs=null.controls,
-        null_ratio=null.mean**2,
-        null_spread=2 * null.spread / null.mean,
-        calibrated_ratio=observed / expected / null.mean**2,
-        calibrated_p=np.where(observed > 0, _upper_tail(null.scores(roots, variances)), 1.0),
+        p_value=_upper_tail(observed, expected, _POISSON_SHAPE),
+        control_drugs=pairs.is_control.sum(),
+        null_ratio=null_ratio,
+        null_spread=null_spread,
+        calibrated_ratio=observed / expected / null_ratio,
+        calibrated_p=np.minimum((null.weights * tails).sum(axis=0), 1.0),
+        converged=null.converged,
     )
 
 
-def _fit_null(roots: np.ndarray, variances: np.ndarray) -> _Null:
-    """Maximum likelihood without the outliers, starting from the median so that they cannot mask each other."""
-    lower, median, upper = np.percentile(roots, [25, 50, 75])
-    null = _Null(median, upper - lower)
-    for _ in range(_MOST_TRIMS):
-        kept = np.abs(null.scores(roots, variances)) < _OUTLIER_SCORE
-        spreads = np.linspace(0.0, np.ptp(roots[kept]), 401)
-        weights = 1 / (variances[kept] + spreads[:, None] ** 2)
-        means = weights @ roots[kept] / weights.sum(axis=1)
-        best = np.argmax((np.log(weights) - weights * (roots[kept] - means[:, None]) ** 2).sum(axis=1))
-        previous, null = null, _Null(means[best], spreads[best], int(kept.sum()))
-        if null == previous:
+def _fit_null(controls: pd.DataFrame, prior: _Belief) -> _Null:
+    """For every spread the most probable level, by expectation-maximization, and Laplace's weight of the two."""
+    observed, expected = controls.observed.to_numpy(float), controls.expected.to_numpy()
+    (level_mean, spread_mean), (level_variance, spread_variance) = prior
+    # Starting from a median keeps real effects from masking each other.
+    ratios = np.append(np.log((observed + 0.5) / (expected + 0.5)), level_mean)
+    start = _weighted_median(ratios, np.append(expected / (expected + 5), 0.1))
+    as_effect = math.log(_WRONG_SHARE) + _log_chance(observed, expected * _WRONG_RATIO * math.exp(start), 1.0)
+    shapes, levels = _SPREADS**-2, np.full_like(_SPREADS, start)
+    constant = math.log1p(-_WRONG_SHARE) + _log_gamma(observed + shapes) - _log_gamma(shapes) - _log_gamma(observed + 1)
+    for _ in range(_MOST_STEPS):
+        means = expected * np.exp(levels)
+        as_control = constant + _log_chance(observed, means, shapes)
+        either = np.logaddexp(as_control, as_effect)
+        pull = np.exp(as_control - either) * shapes / (shapes + means)
+        slope = (pull * (observed - means)).sum(axis=1, keepdims=True) - (levels - level_mean) / level_variance
+        bend = (pull * means * (shapes + observed) / (shapes + means)).sum(axis=1, keepdims=True) + 1 / level_variance
+        if converged := bool(np.abs(slope / bend).max() < _TOLERANCE):
             break
-    return null
+        levels = levels + np.clip(slope / bend, -0.5, 0.5)
+    surprise = (levels - level_mean) ** 2 / level_variance + (np.log(_SPREADS) - spread_mean) ** 2 / spread_variance
+    support = either.sum(axis=1, keepdims=True) - (surprise + np.log(bend)) / 2
+    weights = np.exp(support - support.max())
+    return _Null(weights / weights.sum(), levels, 1 / bend, converged)
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return float(values[order][np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)])
 
 
-def _upper_tail(scores: np.ndarray) -> np.ndarray:
-    return np.array([math.erfc(score / math.sqrt(2)) / 2 for score in scores])
+def _log_chance(count: np.ndarray, mean: np.ndarray, shape: np.ndarray | float) -> np.ndarray:
+    """The negative binomial log probability without its binomial coefficient, which is 1 for a shape of 1."""
+    return count * np.log(mean / (shape + mean)) - shape * np.log1p(mean / shape)
+
+
+def _upper_tail(count: np.ndarray, mean: np.ndarray, shape: np.ndarray | float) -> np.ndarray:
+    """The negative binomial chance of more than ``count``, plus half that of ``count``; 1 for a count of 0.
+
+    The saddlepoint formula of Barndorff-Nielsen keeps its relative accuracy far into the tail.
+    """
+    cases = np.maximum(count, 1)
+    damping = np.log1p((cases - mean) / (shape + mean))
+    tilt = np.log(cases / mean) - damping
+    root = np.sign(tilt) * np.sqrt(2 * np.maximum(cases * tilt - shape * damping, 0))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        correction = np.log(2 * np.tanh(tilt / 2) * np.sqrt(cases * (1 + cases / shape)) / root) / root
+    skewness = (1 + 2 * cases / shape) / np.sqrt(cases * (1 + cases / shape))
+    score = root + np.where(np.abs(root) < 1e-3, skewness / 6, correction)
+    return np.where(count > 0, _erfc(score / math.sqrt(2)) / 2, 1.0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources import schemas
 from cohortlens.sources.jdbc import JdbcSchema
-from cohortlens.sources.storage import is_single_file, literal_path
+from cohortlens.sources.storage import exists, is_single_file, literal_path
 
 _VOCABULARY_TABLES = ("concept", "concept_relationship", "cdm_source")
 # By default a stream skips a new file whose time stamp is a week behind the newest, as in a backfill.
@@ -128,6 +128,16 @@ class Cdm:
     def relationships(self) -> DataFrame:
         return self.table("concept_relationship")
 
+    @cached_property
+    def negative_controls(self) -> DataFrame | None:
+        """The pairs of drug and outcome that are presumed unrelated, if the files or the catalog have such a table."""
+        location, name = self.source.locate("negative_control")
+        if isinstance(location, CatalogSchema):
+            present = self.spark.catalog.tableExists(f"{location.name}.{name}")
+        else:
+            present = not isinstance(location, JdbcSchema) and exists(self.spark, table_path(location, name))
+        return self.table("negative_control").where("invalid_reason IS NULL") if present else None
+
     @cached_property
     def source_name(self) -> str:
         """The label given with the source, or else that of the only row of ``cdm_source``."""

@@ -62,6 +62,12 @@ TABLES = {
         "relationship_id": "string",
         "invalid_reason": "string",
     },
+    "negative_control": {
+        "negative_control_id": "bigint",
+        "drug_concept_id": "bigint",
+        "outcome_cohort_id": "bigint",
+        "invalid_reason": "string",
+    },
     "cdm_source": {
         "cdm_source_name": "string",
         "source_release_date": "date",

@@ -1,5 +1,6 @@
 """Matching and calibration recover effects that were planted in made-up data, and invent none."""
 
+import math
 from datetime import date, timedelta
 
 import numpy as np
@@ -40,14 +41,53 @@ def test_matching_removes_confounding_and_keeps_a_real_effect(spark, tmp_path, s
     assert_distributed(stored_plans)
 
 
-def test_couples_are_disjoint_and_followed_while_both_are(spark, tangled):
+@pytest.mark.parametrize("trait", ["cohort:7", "drug:307"])
+def test_matching_removes_confounding_by_one_earlier_record_and_lists_every_pair(spark, tmp_path, trait):
+    """All have one earlier condition and drug. One of these leads to drug 101 and outcome 1. Drug 103 has no user."""
+    random, size, start = np.random.default_rng(0), 30_000, date(2012, 1, 1)
+    condition, drug = random.integers(7, 11, size), random.integers(307, 311, size)
+    frail = condition == 7 if trait == "cohort:7" else drug == 307
+    on_a = random.random(size) < np.where(frail, 0.85, 0.2)
+    onsets = random.exponential(np.where(frail, 1_000, 10_000))
+    source = write_source(
+        tmp_path / "in",
+        person=[(n, 1, 1950) for n in range(size)],
+        observation_period=numbered([(n, "2010-01-01", "2018-01-01") for n in range(size)]),
+        drug_era=numbered(
+            [(n, 101 if on_a[n] else 102, start) for n in range(size)]
+            + [(n, int(drug[n]), "2010-02-01") for n in range(size)]
+            + [(size, 103, start)]
+        ),
+        cohort=[(1, n, start + timedelta(int(onsets[n]) + 1)) for n in range(size)]
+        + [(int(condition[n]), n, "2011-01-01") for n in range(size)],
+        concept_relationship=[(drug, 201, "Is a") for drug in (101, 102, 103)],
+    )
+    rows = sorted(estimation.propensity_matched_effects(spark, source, out_dir=tmp_path).collect())
+    pairs = [(101, 102), (101, 103), (102, 103)]
+    assert [row[:3] for row in rows] == [(*pair, outcome) for pair in pairs for outcome in (1, 7, 8, 9, 10)]
+    assert (onsets[on_a] < 2000).mean() > 2 * (onsets[~on_a] < 2000).mean()
+    assert rows[0].hazard_ratio == pytest.approx(1, abs=0.12) and rows[0].estimable and rows[0].balanced
+    assert {(row.hazard_ratio, row.estimable) for row in rows[1:]} == {(None, False)}
+    assert {(row.couples_at_risk, row.balanced) for row in rows[5:]} == {(0, False)}
+    balance = spark.read.parquet(f"{tmp_path}/covariate_balance.parquet")
+    assert balance.orderBy(balance.difference_before.desc()).first().covariate == trait
+
+
+def test_couples_are_disjoint_and_followed_while_both_are(spark, tangled, monkeypatch):
     cdm = Cdm(spark, tangled.folder)
     outcomes = matching.onsets_by_person(cdm.cohort)
     classes = vocabulary.direct_classes(drugs_in_use(cdm.eras), cdm.relationships)
     users = matching.describe_users(cdm.eras, cdm.periods, cdm.person, outcomes, classes, STUDY_WINDOW.end)
-    arms = spark.createDataFrame(matching.rival_arms(users, vocabulary.rivals(classes)).toArrow())
+    pairs = spark.createDataFrame(matching.choose_traits(users, vocabulary.rivals(classes)).toArrow())
+    arms = spark.createDataFrame(matching.rival_arms(users, pairs).toArrow())
     assert_same(arms.select(*matching.PAIR, "in_a", "person_id", *matching.COVARIATES), tangled.defined("rival_arms"))
-    couples = spark.createDataFrame(matching.match_users(arms, matching.fit_propensities(arms), 0.5, seed=0).toArrow())
+
+    def match():
+        return spark.createDataFrame(matching.match_users(arms, matching.fit_propensities(arms), 0.5, seed=0).toArrow())
+
+    couples = match()
+    monkeypatch.setattr(matching, "HOT_KEY_ROWS", 2)
+    assert sorted(match().collect()) == sorted(couples.collect())
 
     gender = tangled.frame("FROM person").set_index("person_id").gender_concept_id
     followed = tangled.defined("time_at_risk_by_outcome").to_pandas()
@@ -62,10 +102,10 @@ def test_couples_are_disjoint_and_followed_while_both_are(spark, tangled):
         ids.assign(couples=1, a=ids.case_a & (ids.days_a <= ids.days_b), b=ids.case_b & (ids.days_b <= ids.days_a))
         .groupby(["drug_a", "drug_b", "outcome_cohort_id"], as_index=False)[["couples", "a", "b"]]
         .sum()
-        .query("a + b > 0")
     )
-    effects = matching.matched_effects(couples, outcomes, matching.covariate_balance(arms, couples))
-    assert len(counts) > 0
+    balance = matching.covariate_balance(arms, couples, pairs)
+    effects = matching.matched_effects(couples, outcomes, balance, pairs, cdm.cohort).where("couples_at_risk > 0")
+    assert (counts.a + counts.b).any()
     assert_rows(effects.select(effects.columns[:6]), list(counts.itertuples(index=False)))
 
 
@@ -101,7 +141,9 @@ def biased_screen(spark):
 
 def test_calibration_learns_the_bias_and_finds_the_planted_drugs(biased_screen):
     rows = calibration.flag_signals(calibration.calibrate(biased_screen), 0.05).toPandas()
-    assert set(rows.query("outcome_cohort_id == 2")[["control_drugs", "null_ratio"]].itertuples(False)) == {(0, 1)}
+    sparse = rows.query("outcome_cohort_id == 2")
+    assert set(sparse.control_drugs) == {3} and rows.converged.all()
+    assert sparse.observed.sum() / sparse.expected.sum() < sparse.null_ratio.iloc[0] < 1.5
     rows = rows.query("outcome_cohort_id == 1").sort_values("calibrated_p")
     planted, harmless = rows[rows.drug_concept_id < 20], rows[rows.drug_concept_id >= 20]
     assert rows.null_ratio.iloc[0] == pytest.approx(1.5, abs=0.05)
@@ -114,10 +156,34 @@ def test_calibration_learns_the_bias_and_finds_the_planted_drugs(biased_screen):
     assert np.allclose(rows.q_value, stepped[::-1].cummin()[::-1])
 
 
+@pytest.mark.parametrize(("harmless", "outcomes"), [(3, 1), (9, 1), (3, 100), (9, 100), (10, 100), (1000, 10)])
+def test_false_discoveries_are_held_for_any_number_of_controls(spark, harmless, outcomes):
+    """All drugs share a bias of 1.5. Beside the harmless ones, drug 0 multiplies every outcome by eight."""
+    outcome, drug = np.divmod(np.arange(outcomes * (harmless + 1)), harmless + 1)
+    observed = np.random.default_rng(harmless).poisson(200 * 1.5 * np.where(drug == 0, 8, 1))
+    screen = pd.DataFrame(dict(drug_concept_id=drug, outcome_cohort_id=outcome, observed=observed, expected=200.0))
+    rows = calibration.flag_signals(calibration.calibrate(spark.createDataFrame(screen)), 0.05).toPandas()
+    assert (rows.p_value < 0.01).all() and rows.query("drug_concept_id == 0").signal.all()
+    signals = rows[rows.signal]
+    assert (signals.drug_concept_id > 0).groupby(signals.outcome_cohort_id).mean().mean() <= 0.05
+
+
+def test_plain_p_values_are_poisson_mid_p_values(spark):
+    cases = [(1, 1e-4), (1, 1.0), (3, 0.2), (5, 5.0), (7, 20.0), (40, 10.0)]
+    rows = [(n, 1, *case) for n, case in enumerate(cases)]
+    screen = spark.createDataFrame(rows, [*calibration.PAIR, "observed", "expected"])
+    for row in calibration.calibrate(screen).collect():
+        counts = range(row.observed, 200)
+        chances = [math.exp(n * math.log(row.expected) - row.expected - math.lgamma(n + 1)) for n in counts]
+        assert row.p_value == pytest.approx(sum(chances) - chances[0] / 2, rel=0.1)
+
+
 def test_only_the_listed_controls_shape_the_null(biased_screen):
     calibrated = calibration.calibrate(biased_screen, biased_screen.where("drug_concept_id < 20"))
     (null,) = calibrated.where("outcome_cohort_id = 1").select("control_drugs", "null_ratio").distinct().collect()
     assert null == (20, pytest.approx(6, rel=0.1))
+    (borrowed,) = calibrated.where("outcome_cohort_id = 2").select("control_drugs", "null_ratio").distinct().collect()
+    assert borrowed.control_drugs == 0 and 4 < borrowed.null_ratio < 6
 
 
 def test_signals_on_generated_claims_are_few(spark, small):
