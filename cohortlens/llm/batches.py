@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlens.llm.frames import text_or_empty
+
 SLICE_BYTES = 1 << 20
 # What a row counts besides its bytes, so that a slice of short texts is bounded in rows as well.
 _ROW_BYTES = 1 << 10
@@ -17,15 +19,16 @@ Kernel = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
 
 def over_texts(kernel: Kernel, result_type: str, text: Column | str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """The column that ``kernel`` computes from slices of texts, in which null has become the empty text.
+    """The column that ``kernel`` computes from slices of texts.
 
+    Null reaches it as the empty text, and bytes that are not UTF-8 as U+FFFD.
     The result is marked as nondeterministic only to keep the optimizer from computing it once per use.
     """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return kernel(part for batch in batches for part in text_slices(batch.fill_null(""), slice_bytes))
+        return kernel(part for batch in batches for part in text_slices(batch, slice_bytes))
 
-    return F.arrow_udf(over_batches, result_type).asNondeterministic()(text)
+    return F.arrow_udf(over_batches, result_type).asNondeterministic()(F.make_valid_utf8(text_or_empty(text)))
 
 
 def row_ranges(sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> list[tuple[int, int]]:

@@ -85,6 +85,12 @@ def test_redaction_merges_overlaps_and_keeps_nulls(spark):
     assert [row[0] for row in docs.select(redacted(F.col("text"))).collect()] == [None, "", "plain", "a [REDACTED] b"]
 
 
+def test_broken_utf8_and_a_column_without_a_type_are_read(spark):
+    broken = spark.sql("SELECT string(X'FF') || ' passwd=abcdef' AS text")
+    assert find_secrets(broken).select("secrets").first()[0] == [("assign", 2, 15, None)]
+    assert find_secrets(spark.sql("SELECT NULL AS text")).first().secrets == []
+
+
 def test_odd_rows(spark):
     scanned = find_secrets(with_clashes(documents(spark, ODD_ROWS)))
     assert [row.secrets for row in scanned.collect()] == [[]] * len(ODD_ROWS)
