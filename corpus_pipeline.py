@@ -5,6 +5,8 @@ from whose labelled documents the classifiers learn. All but the last return the
 whatever their names. An empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from cohortlens.llm import jobs
 from cohortlens.llm.frames import boxed, unboxed
 from cohortlens.llm.near_duplicates import drop_near_duplicates
 from cohortlens.llm.secret_scan import redacted
+from cohortlens.session import build_session
 from cohortlens.sources.storage import literal_path, output_folder
 
 
@@ -74,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(literal_path(f"{folder}/{name}"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("folder", help="where documents.parquet and labels.parquet are")
+    parser.add_argument("out_dir", help="where to write the result of each stage")
+    given = parser.parse_args()
+    run(build_session(), given.folder, given.out_dir).show()
