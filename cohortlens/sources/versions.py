@@ -100,7 +100,7 @@ class SortedLog:
     """A large table to which rows are only added, and from which those of a few ids can be read cheaply.
 
     Every file is sorted by ``id_column``. Every ``compact_every`` versions the whole table is written
-    as a snapshot whose files hold disjoint ranges of ids, which limits the files that a reader opens.
+    as a snapshot whose files hold consecutive ranges of ids, which limits what a reader has to merge.
     """
 
     def __init__(
@@ -122,7 +122,9 @@ class SortedLog:
         """Write or rewrite the rows of one version and return what reads back."""
         written = self.changes.write(version, rows.sortWithinPartitions(self.id_column), _SHORT_PAGES)
         if version and version % self.compact_every == 0 and version not in self.snapshots.versions():
-            self.snapshots.write(version, self._live(version + 1).orderBy(self.id_column), _SHORT_PAGES)
+            # Ordering by the other columns as well lets the rows of one id spread over several tasks.
+            whole = self._live(version + 1)
+            self.snapshots.write(version, whole.orderBy(self.id_column, *whole.columns), _SHORT_PAGES)
         return written
 
     def read(self, before: int | None = None, ids: BatchIds | None = None) -> DataFrame:
