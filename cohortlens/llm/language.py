@@ -6,6 +6,7 @@ as far as it was right about that language in training, so a few wrong bits do n
 """
 
 import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -70,20 +71,13 @@ def train_language_model(
     """
     if not 1 <= buckets <= 1 << 16:
         raise ValueError("buckets must lie from 1 to 65,536")
-
-    def kernel(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in slices:
-            yield pa.array([row.tobytes() for row in ngram_profiles(texts, buckets).astype(np.float16)], pa.binary())
-
     sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), max_rows)
-    table = sample.select("example", "label", over_texts(kernel, "binary", "text").alias("profile")).toArrow()
-    table = table.sort_by("example")
-    languages, labels = np.unique(np.array(table["label"].to_pylist(), str), return_inverse=True)
+    names, profiles = _fetch_profiles(sample, buckets)
+    languages, labels = np.unique(names, return_inverse=True)
     code = codewords(len(languages))
     if not code.size:
         return LanguageModel(tuple(languages.tolist()), code, np.zeros((buckets + 1, 0)), code)
 
-    profiles = to_bytes(table["profile"].combine_chunks())[0].view(np.float16).reshape(-1, buckets).astype(np.float32)
     centre = profiles.mean(axis=0)
     profiles -= centre
     weights = _fit_bits(profiles, code[labels], ridge)
@@ -140,6 +134,20 @@ def ngram_profiles(texts: pa.Array, buckets: int) -> np.ndarray:
     return profiles / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-9)
 
 
+def _fetch_profiles(sample: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """A sample's labels and its :func:`ngram_profiles`, in a fixed order. The profiles travel compressed."""
+
+    def kernel(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices:
+            yield pa.array([zlib.compress(profile, 1) for profile in ngram_profiles(texts, buckets)], pa.binary())
+
+    rows = sorted(sample.select("example", "label", over_texts(kernel, "binary", "text").alias("profile")).collect())
+    profiles = np.empty((len(rows), buckets), np.float32)
+    for profile, row in zip(profiles, rows):
+        profile[:] = np.frombuffer(zlib.decompress(row.profile), np.float32)
+    return np.array([row.label for row in rows], str), profiles
+
+
 def _fit_bits(profiles: np.ndarray, signs: np.ndarray, ridge: float) -> np.ndarray:
     """One ridge logistic regression per column of ``signs``. The last row of the result holds the intercepts."""
 
