@@ -25,12 +25,24 @@ def over_texts(kernel: Kernel, result_type: str, text: Column | str, slice_bytes
     The result is marked as nondeterministic only to keep the optimizer from computing it once per use.
     """
 
+    def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
+        for batch in batches:
+            yield from text_slices(batch, slice_bytes)
+            release_memory()
+
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return kernel(part for batch in batches for part in text_slices(batch, slice_bytes))
+        return kernel(slices(batches))
 
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(F.make_valid_utf8(text_or_empty(text)))
 
 
+def release_memory() -> None:
+    """Give freed memory back. Arrow and NumPy each keep theirs, so a long-lived process would hold both peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def row_ranges(sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> list[tuple[int, int]]:
     """Consecutive ranges of rows, each of at most ``slice_bytes`` plus its last row."""
     weights = sizes.astype(np.int64) + _ROW_BYTES

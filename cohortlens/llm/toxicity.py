@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import flatten, from_bytes, over_texts, row_ranges, split_words, to_bytes
+from cohortlens.llm.batches import flatten, from_bytes, over_texts, release_memory, row_ranges, split_words, to_bytes
 from cohortlens.llm.learning import labelled_sample, logistic, minimize
 
 # Words for groups of people. Those in one row can stand for each other without changing what is toxic.
@@ -102,6 +102,7 @@ def train_toxicity_model(
     pairs = counterfactual_pairs(sample, identity_terms, max_rows)
     pairs = pairs.select(*(_feature_column(side, terms).alias(side) for side in pairs.columns)).toArrow()
     weights = _fit(examples, pairs, len(terms), pairing, sparsity)
+    release_memory()
     used = np.flatnonzero(weights[: len(terms)])
     return ToxicityModel(tuple(terms[n] for n in used), np.concatenate([weights[used], weights[len(terms) :]]))
 
