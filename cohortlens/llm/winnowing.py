@@ -5,17 +5,15 @@ Two texts that share ``gram + window - 1`` consecutive tokens are sure to share
 shorter than ``gram`` tokens never make one. All work is row by row.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import indices, let, text_or_empty
+from cohortlens.llm.frames import let, sliding, text_or_empty
 
-# Kana and Han characters, whose scripts have no spaces, are tokens by themselves.
-_UNSPACED = r"぀-ヿ一-鿿"
-WORDS = rf"[^\s\p{{Punct}}{_UNSPACED}]+|[{_UNSPACED}]"
-CHARACTERS = r"[\p{L}\p{N}]"
+# Kana and Han characters, whose scripts have no spaces, are tokens by themselves. LD is a letter or digit.
+_UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
+WORDS = rf"[{_UNSPACED}]|[\p{{LD}}&&[^{_UNSPACED}]]+"
+CHARACTERS = r"\p{LD}"
 
 _POSITION_MASK = (1 << 31) - 1
 
@@ -42,14 +40,13 @@ def rolling_hashes(tokens: Column, gram: int) -> Column:
     """The cyclic-polynomial hash of every run of ``gram`` token hashes.
 
     Rolling one token on gives ``rotate(hash, 1) ^ rotate(leaving, gram) ^ entering``. Spark has no scan
-    over an array, so each value is taken from the closed form of that recurrence.
+    over an array, so all runs are rolled side by side, from their first token to their last.
     """
-
-    def hash_at(start: Column) -> Column:
-        terms = (_rotate(F.coalesce(F.get(tokens, start + n), F.lit(0)), gram - 1 - n) for n in range(gram))
-        return reduce(Column.bitwiseXOR, terms)
-
-    return F.transform(indices(_runs(F.size(tokens), gram)), hash_at)
+    runs = _runs(F.size(tokens), gram)
+    hashes = F.slice(tokens, 1, runs)
+    for place in range(2, gram + 1):
+        hashes = F.zip_with(hashes, F.slice(tokens, place, runs), _roll_in)
+    return hashes
 
 
 def winnow(hashes: Column, window: int) -> Column:
@@ -59,8 +56,7 @@ def winnow(hashes: Column, window: int) -> Column:
     down, so that one integer minimum decides both the order and the tie.
     """
     ranked = F.transform(hashes, lambda value, at: value.bitwiseOR(F.lit(_POSITION_MASK)) - at)
-    starts = indices(_runs(F.size(hashes), window))
-    least = let(ranked, lambda keys: F.transform(starts, lambda start: F.array_min(F.slice(keys, start + 1, window))))
+    least = F.slice(sliding(ranked, window, F.least), 1, _runs(F.size(hashes), window))
 
     def mark(key: Column) -> Column:
         position = (_POSITION_MASK - key.bitwiseAND(F.lit(_POSITION_MASK))).cast("int")
@@ -85,6 +81,6 @@ def _runs(size: Column, length: int) -> Column:
     return F.greatest(size - (length - 1), F.least(size, F.lit(1)))
 
 
-def _rotate(value: Column, bits: int) -> Column:
-    bits %= 64
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+def _roll_in(so_far: Column, token: Column) -> Column:
+    """A hash extended by one token, or left as it is where the text has ended."""
+    return F.coalesce(F.shiftleft(so_far, 1).bitwiseOR(F.shiftrightunsigned(so_far, 63)).bitwiseXOR(token), so_far)
