@@ -5,7 +5,8 @@ distinct URLs and distinct token sets, so a popular host costs no more than a ra
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,7 +71,8 @@ def mine_rules(
     and hold no shorter rule. ``anchor`` is a rule's rarest token, under which it is indexed.
 
     A frequent URL has exponentially many combinations, so each offers FP-growth its ``width`` most telling
-    tokens; counting and matching use all of them. Rows without a label are ignored, and repeats count.
+    tokens, and the combinations of wider URLs are also grown token by token. The rules are the same at
+    any ``width``. Rows without a label are ignored, and repeats count.
     """
     url, blocked = F.col("url"), F.col("blocked").cast("boolean")
     baskets = checkpoint(
@@ -80,29 +82,26 @@ def mine_rules(
     )
     total = baskets.agg(F.sum("support")).first()[0] or 0
     least = max(min_count, min_support * total, 1)
-    counts = (F.sum("seen").alias("seen"), F.sum("support").alias("support"))
-    tokens = checkpoint(_by_token(baskets).groupBy("token").agg(*counts).where(F.col("support") >= least))
+    frequent, confident = F.col("support") >= least, F.col("support") / F.col("seen") >= min_confidence
+    tokens = checkpoint(_totals(_by_token(baskets), "token").where(frequent))
     if tokens.isEmpty():
-        return tokens.selectExpr("array(token) AS items", "support", "support / seen AS confidence", "token AS anchor")
+        return _as_rules(_singles(tokens))
 
+    ranked = checkpoint(_ranked_baskets(baskets, tokens))
     growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / total))
     candidates = checkpoint(
-        growth.fit(_transactions(baskets, tokens, width))
-        .freqItemsets.select("items", F.explode("items").alias("token"))
+        growth.fit(_transactions(ranked, width))
+        .freqItemsets.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
         .join(tokens, "token")
         .groupBy("items")
-        .agg(F.min(F.struct("seen", "token"))["token"].alias("anchor"))
+        .agg(F.min(F.struct("seen", "token")).alias("rarest"))
     )
-    confident = checkpoint(
-        _contained(baskets, candidates)
-        .groupBy("items", "anchor")
-        .agg(*counts)
-        .selectExpr("items", "support", "support / seen AS confidence", "anchor")
-        .where((F.col("confidence") >= min_confidence) & (F.col("support") >= least))
-        .withColumn("items", F.sort_array("items"))
-    )
-    implied = _contained(confident.selectExpr("items AS tokens"), confident).where("size(items) < size(tokens)")
-    return checkpoint(confident.join(implied.selectExpr("tokens AS items"), "items", "left_anti"))
+    wide = ranked.where(F.size("tokens") > width).select("tokens")
+    grown = _grow(_singles(tokens), wide, baskets, frequent, confident)
+    combinations = reduce(lambda so_far, level: so_far.unionByName(level), grown, _counted(baskets, candidates))
+    rules = checkpoint(_as_rules(combinations.where(frequent & confident)).distinct())
+    implied = _contained(rules.selectExpr("items AS tokens"), rules).where("size(items) < size(tokens)")
+    return checkpoint(rules.join(implied.selectExpr("tokens AS items"), "items", "left_anti"))
 
 
 def judge_urls(pages: DataFrame, curated: DataFrame, mined: DataFrame) -> DataFrame:
@@ -135,13 +134,63 @@ def judge_urls(pages: DataFrame, curated: DataFrame, mined: DataFrame) -> DataFr
     return unboxed(judged, "host", "path", "rule", "verdict", "mined_rule")
 
 
-def _transactions(baskets: DataFrame, tokens: DataFrame, width: int) -> DataFrame:
-    """One row of ``items`` per blocked URL. FP-growth takes no weights, so baskets are repeated, in several tasks."""
+def _totals(baskets: DataFrame, *keys: str) -> DataFrame:
+    return baskets.groupBy(*keys).agg(F.sum("seen").alias("seen"), F.sum("support").alias("support"))
+
+
+def _singles(tokens: DataFrame) -> DataFrame:
+    """Each token as a combination: ``items``, the ``rarest`` of them with its count, ``seen`` and ``support``."""
+    return tokens.selectExpr("array(token) AS items", "struct(seen, token) AS rarest", "seen", "support")
+
+
+def _counted(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add ``seen`` and ``support``, the numbers of all rows and of the blocked ones that hold a combination."""
+    return _totals(_contained(baskets, candidates.withColumn("anchor", F.col("rarest.token"))), *candidates.columns)
+
+
+def _as_rules(combinations: DataFrame) -> DataFrame:
+    return combinations.selectExpr("items", "support", "support / seen AS confidence", "rarest.token AS anchor")
+
+
+def _grow(
+    level: DataFrame, wide: DataFrame, baskets: DataFrame, frequent: Column, confident: Column
+) -> Iterator[DataFrame]:
+    """The combinations within the ``wide`` baskets that may be shortest rules, by length from ``level`` on.
+
+    Every part of a shortest rule is frequent, is no rule itself, and is narrowed by each of its tokens.
+    Only such combinations are extended, so tokens that always come together are never multiplied out.
+    """
+    if wide.isEmpty():
+        return
+    while not level.isEmpty():
+        yield level
+        longer = checkpoint(
+            _contained(wide, level.where(~confident).withColumn("anchor", F.col("rarest.token")))
+            .select("items", "rarest", "seen", F.explode(F.array_except("tokens", "items")).alias("token"))
+            .distinct()
+            .groupBy(F.sort_array(F.array_append("items", F.col("token"))).alias("items"))
+            .agg(F.min("rarest").alias("rarest"), F.min("seen").alias("narrowest"), F.count("*").alias("parts"))
+            .where("parts = size(items)")
+            .drop("parts")
+        )
+        level = checkpoint(_counted(baskets, longer).where(frequent).where("seen < narrowest").drop("narrowest"))
+
+
+def _ranked_baskets(baskets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The baskets of blocked URLs with their frequent ``tokens`` alone, the most telling first."""
     telling = tokens.selectExpr("token", "struct(-support / seen, token) AS ranked")
     return (
         _join_on_text(_by_token(baskets.where("support > 0")), telling, ["token"], "left")
         .groupBy("tokens", "support")
-        .agg(F.slice(F.sort_array(F.collect_list("ranked"))["token"], 1, width).alias("items"))
+        .agg(F.sort_array(F.collect_list("ranked")).alias("ranked"))
+        .selectExpr("ranked.token AS tokens", "support")
+    )
+
+
+def _transactions(ranked: DataFrame, width: int) -> DataFrame:
+    """One row of ``items`` per blocked URL. FP-growth takes no weights, so baskets are repeated, in several tasks."""
+    return (
+        ranked.withColumn("items", F.slice("tokens", 1, width))
         .selectExpr("items", "support", f"explode(sequence(1, support, {_REPEATS_PER_TASK})) AS first")
         .repartition("items", "first")
         .selectExpr("items", f"explode(sequence(first, least(support, first + {_REPEATS_PER_TASK - 1})))")

@@ -24,7 +24,8 @@ def combination(spark):
     return url_rules.mine_rules(labelled(spark, [*rows, (None, True), ("http://free-prize.test/", None)]))
 
 
-def test_mining_agrees_with_trying_every_combination(spark):
+@pytest.mark.parametrize("width", [10, 1])
+def test_mining_agrees_with_trying_every_combination(spark, width):
     draw, words = random.Random(0), ["a", "b", "c", "d", "e", "f"]
     hosts = [{word for word in words if draw.random() < 0.45} for _ in range(400)]
     labels = [({"a", "b"} <= host or {"c", "d", "e"} <= host) != (draw.random() < 0.03) for host in hosts]
@@ -37,7 +38,7 @@ def test_mining_agrees_with_trying_every_combination(spark):
     rows = labelled(spark, [(f"http://{'.'.join(host)}/", label) for host, label in zip(hosts, labels)])
     assert len(least) >= 2
     assert_rows(
-        url_rules.mine_rules(rows, min_support=0.1, min_confidence=0.9).drop("anchor"),
+        url_rules.mine_rules(rows, min_support=0.1, min_confidence=0.9, width=width).drop("anchor"),
         sorted(([f"host:{word}" for word in sorted(items)], *confident[items]) for items in least),
     )
 
@@ -45,7 +46,17 @@ def test_mining_agrees_with_trying_every_combination(spark):
 def test_a_frequent_url_of_many_tokens_does_not_swamp_the_miner(spark):
     long_url = "http://bad.test/" + prose(0, 200).replace(" ", "/")
     rules = url_rules.mine_rules(labelled(spark, [(long_url, True), ("http://good.test/", False)] * 20))
-    assert {len(row["items"]) for row in rules.collect()} == {1}
+    telling = {"host:bad", *(f"path:{word}" for word in prose(0, 200).split())}
+    assert sorted(row["items"] for row in rules.collect()) == [[token] for token in sorted(telling)]
+
+
+def test_a_rule_is_found_among_the_least_telling_tokens_of_a_long_url(spark):
+    path = prose(0, 40).replace(" ", "/")
+    rows = [(f"http://free-prize.test/{path}", True)] * 10
+    for host in ("free-books", "nobel-prize"):
+        rows += [(f"http://{host}.test/{path}", False)] * 2 + [(f"http://{host}.test/", False)] * 20
+    rules = url_rules.mine_rules(labelled(spark, rows))
+    assert_rows(rules, [(["host:free", "host:prize"], 10, 1.0, "host:free")])
 
 
 @pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, -1])
