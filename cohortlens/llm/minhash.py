@@ -58,6 +58,11 @@ class Similarity:
 
         return next(chunks for chunks in count(1) if 1 - within_radius(chunks) <= self.miss_rate)
 
+    @property
+    def fraction(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator."""
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     def sketch(self, text: Column | str) -> Column:
         """A text's ``n_shingles``, its set's 128-bit ``digest`` and ``digest_rest``, and its ``signature`` by chunk."""
         chunks = self.chunks
@@ -86,7 +91,7 @@ class Similarity:
 
     def match_sets(self, hashes: np.ndarray, offsets: np.ndarray) -> Callable[[int, int], np.ndarray]:
         """The exact test for a tile of shingle sets, none of them empty, in integer arithmetic."""
-        needed, out_of = Fraction(str(self.threshold)).as_integer_ratio()
+        needed, out_of = self.fraction
         distinct, codes = np.unique(hashes, return_inverse=True)
         sizes = np.diff(offsets)
 

@@ -5,6 +5,8 @@
 3. Only members of a family are read again, and links are confirmed on their full sets.
 
 Both comparisons run in ``tiles``, which returns forests instead of pairs and divides large groups.
+A passage that very many documents share crowds them into a few buckets of the index. Those buckets are
+first divided by their members' rarest shingles, which parts the strangers and loses no link.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +19,17 @@ from cohortlens.llm.tiles import BLOCK_MEMBERS, link_members
 from cohortlens.operators.skew import lookup_join
 from cohortlens.sources.storage import checkpoint
 
+# From about this size on, comparing a member with its bucket costs more than counting its shingles.
+CROWD_MEMBERS = 16_384
+
 _SAME_ROW = "doc_id <=> wanted_id"
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_members: int = BLOCK_MEMBERS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_members: int = BLOCK_MEMBERS,
+    crowd_members: int = CROWD_MEMBERS,
 ) -> DataFrame:
     """For every row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -29,22 +37,26 @@ def find_near_duplicates(
     kept. A null text, or one without words, is linked with nothing. Repeated rows get the same result;
     rows that share an id but not a text are separate documents. A null id ranks after all others, and is
     its own component only where there is no other. Other columns are ignored.
+    ``block_members`` and ``crowd_members`` affect only the cost.
     """
     component = "if(keeper IS NULL, doc_id, keeper.doc_id)"
-    return _with_keepers(docs, similarity, block_members).selectExpr(
+    return _with_keepers(docs, similarity, block_members, crowd_members).selectExpr(
         "doc_id", "n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept"
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_members: int = BLOCK_MEMBERS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_members: int = BLOCK_MEMBERS,
+    crowd_members: int = CROWD_MEMBERS,
 ) -> DataFrame:
     """Keep exactly one row of each component, with all its columns: one with the least ``doc_id``.
 
     That holds for repeated rows and null ids too. Rows without words belong to no component and all stay.
     """
     surplus = checkpoint(
-        _with_keepers(docs, similarity, block_members)
+        _with_keepers(docs, similarity, block_members, crowd_members)
         .where("keeper IS NOT NULL")
         .selectExpr("row_key", "doc_id AS wanted_id", "row_key = keeper.row_key AND doc_id <=> keeper.doc_id AS keeps")
         .groupBy("row_key", "wanted_id", "keeps")
@@ -57,7 +69,7 @@ def drop_near_duplicates(
     return unboxed(single.unionByName(repeated.dropDuplicates(["row_key", "doc_id"])))
 
 
-def _with_keepers(docs: DataFrame, similarity: Similarity, block_members: int) -> DataFrame:
+def _with_keepers(docs: DataFrame, similarity: Similarity, block_members: int, crowd_members: int) -> DataFrame:
     """Every row's sketch and the ``keeper`` of its component, which is null for a row that stands alone."""
     docs = docs.select("doc_id", "text", _row_key().alias("row_key"))
     sketches = checkpoint(docs.withColumn("sketch", similarity.sketch("text")).select("doc_id", "row_key", "sketch.*"))
@@ -71,7 +83,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, block_members: int) -
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    neighbours = checkpoint(_bucket_members(nodes))
+    neighbours = checkpoint(_bucket_members(docs, nodes, similarity, crowd_members))
     families = connected_components(link_members(neighbours, match_signatures, block_members))
     relatives = checkpoint(_family_members(docs, nodes, neighbours, families, similarity))
     components = connected_components(link_members(relatives, similarity.match_sets, block_members))
@@ -86,10 +98,28 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, block_members: int) -
     return lookup_join(sketches, by_digest, "digest", "left", "digest_rest = rest")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes that share an index key, with their signatures. Of buckets with the same members, one is enough."""
+def _bucket_members(docs: DataFrame, nodes: DataFrame, similarity: Similarity, crowd_members: int) -> DataFrame:
+    """The nodes that share a bucket, with their signatures."""
     postings = index_keys(scatter(nodes.select("node", "signature"), "node"))
-    buckets = checkpoint(
+    buckets = _buckets(postings)
+    members = lookup_join(postings, buckets, "key")
+    is_crowd = F.col("size") > crowd_members
+    if not buckets.where(is_crowd).isEmpty():
+        members = checkpoint(members)
+        crowds = members.where(is_crowd).select("node", "key")
+        sets = checkpoint(_with_sets(crowds.select("node").distinct(), docs, nodes, similarity))
+        divided = checkpoint(_divide_crowds(crowds, sets, similarity, crowd_members))
+        members = members.where(~is_crowd).unionByName(lookup_join(divided, _buckets(divided), "key"))
+    return (
+        members.join(nodes.select("node", "signature"), "node")
+        .withColumn("centrality", F.sum("size").over(Window.partitionBy("node")))
+        .selectExpr("key AS group", "node", "centrality", "signature AS payload")
+    )
+
+
+def _buckets(postings: DataFrame) -> DataFrame:
+    """Each ``key`` that several nodes share, and their number as its ``size``. Of keys with the same nodes, one."""
+    return checkpoint(
         postings.groupBy("key")
         .agg(F.count("*").alias("size"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("roster"))
         .where("size > 1")
@@ -97,27 +127,42 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .agg(F.min("key").alias("key"))
         .select("key", "size")
     )
-    return (
-        lookup_join(postings, buckets, "key")
-        .join(nodes.select("node", "signature"), "node")
-        .withColumn("centrality", F.sum("size").over(Window.partitionBy("node")))
-        .selectExpr("key AS group", "node", "centrality", "signature AS payload")
-    )
+
+
+def _divide_crowds(crowds: DataFrame, sets: DataFrame, similarity: Similarity, crowd_members: int) -> DataFrame:
+    """Postings in place of those of ``crowds``, under which all near copies among them still meet.
+
+    With shingles ranked from the most common on, the last one that two near copies share lies, in both,
+    at the threshold's share of the set or beyond (Chaudhuri, Ganti and Kaushik, ICDE 2006). So a node is
+    posted under the rare shingles of that tail, and stays in its crowds only if the tail has a common one.
+    """
+    needed, out_of = similarity.fraction
+    held = sets.selectExpr("node", "bigint(size(payload)) AS n_shingles", "explode(payload) AS key")
+    shared = checkpoint(held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "key")).cast("long")
+    ranked = lookup_join(held, shared, "key").withColumn("rank", rank)
+    tails = checkpoint(ranked.where(out_of * F.col("rank") >= needed * F.col("n_shingles")))
+    is_common = F.col("holders") > crowd_members
+    staying = crowds.join(tails.where(is_common).select("node").distinct(), "node", "left_semi")
+    return staying.unionByName(tails.where(~is_common).select("node", "key"))
 
 
 def _family_members(
     docs: DataFrame, nodes: DataFrame, neighbours: DataFrame, families: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The nodes of every family, each with the full shingle set of one of its documents."""
-    wanted = checkpoint(
-        _with_roots(families)
-        .join(neighbours.groupBy("node").agg(F.max("centrality").alias("centrality")), "node")
-        .join(nodes.selectExpr("node", "first.row_key", "first.doc_id AS wanted_id"), "node")
-    )
+    """The nodes of every family, with their full shingle sets."""
+    centrality = neighbours.groupBy("node").agg(F.max("centrality").alias("centrality"))
+    members = _with_roots(families).withColumnRenamed("root", "group").join(centrality, "node")
+    return _with_sets(members, docs, nodes, similarity)
+
+
+def _with_sets(members: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add to distinct nodes, as their ``payload``, the shingle set of one of their documents."""
+    wanted = checkpoint(members.join(nodes.selectExpr("node", "first.row_key", "first.doc_id AS wanted_id"), "node"))
     return (
         lookup_join(docs, wanted, "row_key", "inner", _SAME_ROW)
         .dropDuplicates(["node"])
-        .select(F.col("root").alias("group"), "node", "centrality", similarity.shingles("text").alias("payload"))
+        .select(*members.columns, similarity.shingles("text").alias("payload"))
     )
 
 

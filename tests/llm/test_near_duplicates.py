@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm import jobs, minhash, tiles
+from cohortlens.llm import jobs, minhash, near_duplicates, tiles
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.minhash import Similarity
-from cohortlens.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from cohortlens.llm.near_duplicates import CROWD_MEMBERS, drop_near_duplicates, find_near_duplicates
 from cohortlens.operators import skew
 from tests.llm.support import ODD_ROWS, assert_untouched, documents, prose, with_clashes
 from tests.support.compare import assert_rows, assert_same
@@ -32,8 +32,12 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block_members, broadcast_rows", [(512, skew.BROADCAST_ROWS), (16, -1)])
-def test_agrees_with_all_pairs_on_a_cloud_and_a_chain(spark, monkeypatch, block_members, broadcast_rows):
+@pytest.mark.parametrize(
+    "block_members, crowd_members, broadcast_rows",
+    [(512, CROWD_MEMBERS, skew.BROADCAST_ROWS), (16, CROWD_MEMBERS, -1), (512, 3, skew.BROADCAST_ROWS)],
+    ids=["plain", "small_blocks", "small_crowds"],
+)
+def test_agrees_with_all_pairs_on_a_cloud_and_a_chain(spark, monkeypatch, block_members, crowd_members, broadcast_rows):
     """Most of the cloud lies close to the threshold, and the ends of the chain have nothing in common."""
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(0)
@@ -48,7 +52,7 @@ def test_agrees_with_all_pairs_on_a_cloud_and_a_chain(spark, monkeypatch, block_
     least = least_reachable(range(len(texts)), links)
     assert 20 < len(set(least.values())) < 150
     assert_rows(
-        find_near_duplicates(documents(spark, enumerate(texts)), block_members=block_members),
+        find_near_duplicates(documents(spark, enumerate(texts)), Similarity(), block_members, crowd_members),
         [(n, len(sets[n]), least[n], n == least[n]) for n in range(len(texts))],
     )
 
@@ -87,6 +91,17 @@ def test_a_crowd_around_its_pivot_is_linked_in_bounded_blocks_alone(spark):
     assert_rows(links, [(node, 0) for node in range(1, 5000)])
 
 
+def test_dividing_a_crowd_parts_strangers_and_keeps_pairs_at_the_threshold(spark):
+    """All share a passage. Pairs at exactly 0.8 differ in their own shingles (0, 1) or have hardly any (2, 3)."""
+    passage = list(range(12))
+    sets = [[*passage, *range(20, 24)], [*passage, *range(20, 28)], passage, [*passage, 30, 31, 32]]
+    sets += [[*passage, *range(100 * n, 100 * n + 4)] for n in range(1, 200)]
+    sets = spark.createDataFrame(enumerate(sets), "node long, payload array<long>")
+    divided = near_duplicates._divide_crowds(sets.selectExpr("node", "-1L AS key"), sets, Similarity(), 10)
+    buckets = divided.groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1")
+    assert_rows(buckets, [(-1, [2, 3]), (23, [0, 1])])
+
+
 def test_components_of_a_shuffled_path_and_a_hub(spark):
     path = random.Random(0).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((500, spoke) for spoke in range(200, 300)), (7000, 7000), (800, 801), (801, 800)]
