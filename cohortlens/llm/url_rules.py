@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import boxed, indices, let, text_or_empty, unboxed
-from cohortlens.operators.skew import lookup_join
+from cohortlens.operators.skew import lookup_join, salted_join
 from cohortlens.sources.storage import checkpoint
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _REPEATS_PER_TASK = 100_000
+# URLs may have any length, so a count of rows does not bound a broadcast.
+BROADCAST_BYTES = 32 << 20
 
 # Words in a host name that mark gambling, drug selling, adult content, spam and advertising networks.
 SEED_TERMS = ("casino", "bets", "poker", "pills", "viagra", "adult", "porn", "xxx", "spam", "ads")
@@ -223,10 +225,12 @@ def _fitting(places: DataFrame, curated: DataFrame) -> DataFrame:
 
 
 def _join_on_text(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on strings, by a counted broadcast or else with the hot ones salted by way of their hash."""
+    """Join on strings, by a measured broadcast or else with the hot ones salted by way of their hash."""
     hashed = F.xxhash64(*keys)
     twins = {key: f"lookup_{key}" for key in keys}
     equal = " AND ".join(f"{key} = {twin}" for key, twin in twins.items())
     lookup = lookup.withColumn("text_hash", hashed).withColumnsRenamed(twins)
-    joined = lookup_join(rows.withColumn("text_hash", hashed), lookup, "text_hash", how, equal)
+    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    join = lookup_join if size <= BROADCAST_BYTES else salted_join
+    joined = join(rows.withColumn("text_hash", hashed), lookup, "text_hash", how, equal)
     return joined.drop("text_hash", *twins.values())

@@ -83,6 +83,15 @@ def test_longest_curated_rule_wins_and_mined_rules_judge_the_rest(spark, combina
     assert judged.where("page_id = 7").first().mined_rule == "host:free & host:prize"
 
 
+def test_a_few_very_long_urls_are_not_broadcast(spark, combination, monkeypatch, settings):
+    monkeypatch.setattr(url_rules, "BROADCAST_BYTES", 10_000)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pages = spark.range(3).selectExpr("concat('http://a.net/', id, repeat('x', 5000)) AS url")
+    judged = url_rules.judge_urls(pages, url_rules.curated_rules(spark, jobs.URL_VERDICTS), combination)
+    assert "Broadcast" not in plan_of(judged)
+    assert [row.verdict for row in judged.collect()] == ["block"] * 3
+
+
 def test_job_follows_the_sql_and_blocks_spam_hosts_without_python(spark, corpus, stored_plans):
     verdicts = jobs.url_verdicts(spark, corpus.folder)
     curated = verdicts.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict) AS verdict")
