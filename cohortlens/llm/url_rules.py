@@ -64,13 +64,14 @@ def seed_labels(pages: DataFrame, terms: Sequence[str] = SEED_TERMS) -> DataFram
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.02, min_confidence: float = 0.95, min_count: int = 3, width: int = 10
+    labelled: DataFrame, min_support: float = 0.0, min_confidence: float = 0.95, min_count: int = 3, width: int = 10
 ) -> DataFrame:
     """Combinations of tokens that predict ``blocked`` from ``url``: ``items``, ``support``, ``confidence``, ``anchor``.
 
-    FP-growth finds the combinations that occur in a share ``min_support`` of the blocked rows, and in
-    ``min_count`` at least. They are then counted over all rows. Those stay that reach ``min_confidence``
-    and hold no shorter rule. ``anchor`` is a rule's rarest token, under which it is indexed.
+    FP-growth finds the combinations that occur in ``min_count`` blocked rows. They are then counted over
+    all rows. Those stay that reach ``min_confidence`` and hold no shorter rule. ``anchor`` is a rule's
+    rarest token, under which it is indexed. ``min_support`` also asks for a share of all blocked rows;
+    it is off by default, because one large host would then take away the rules of the smaller ones.
 
     A frequent URL has exponentially many combinations, so each offers FP-growth its ``width`` most telling
     tokens, and the combinations of wider URLs are also grown token by token. The rules are the same at
@@ -89,7 +90,8 @@ def mine_rules(
     if tokens.isEmpty():
         return _as_rules(_singles(tokens))
 
-    ranked = checkpoint(_ranked_baskets(baskets, tokens))
+    # A token that is a rule by itself is part of no other shortest rule, so it is not combined.
+    ranked = checkpoint(_ranked_baskets(baskets, tokens.where(~confident)))
     growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / total))
     candidates = checkpoint(
         growth.fit(_transactions(ranked, width))
@@ -100,7 +102,8 @@ def mine_rules(
     )
     wide = ranked.where(F.size("tokens") > width).select("tokens")
     grown = _grow(_singles(tokens), wide, baskets, frequent, confident)
-    combinations = reduce(lambda so_far, level: so_far.unionByName(level), grown, _counted(baskets, candidates))
+    found = _singles(tokens).unionByName(_counted(baskets, candidates))
+    combinations = reduce(lambda so_far, level: so_far.unionByName(level), grown, found)
     rules = checkpoint(_as_rules(combinations.where(frequent & confident)).distinct())
     implied = _contained(rules.selectExpr("items AS tokens"), rules).where("size(items) < size(tokens)")
     return checkpoint(rules.join(implied.selectExpr("tokens AS items"), "items", "left_anti"))
@@ -179,7 +182,7 @@ def _grow(
 
 
 def _ranked_baskets(baskets: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The baskets of blocked URLs with their frequent ``tokens`` alone, the most telling first."""
+    """The baskets of blocked URLs with the given ``tokens`` alone, the most telling first."""
     telling = tokens.selectExpr("token", "struct(-support / seen, token) AS ranked")
     return (
         _join_on_text(_by_token(baskets.where("support > 0")), telling, ["token"], "left")

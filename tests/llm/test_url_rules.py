@@ -7,7 +7,7 @@ import pytest
 
 from cohortlens.llm import jobs, url_rules
 from cohortlens.operators import skew
-from tests.llm.support import assert_untouched, prose, with_clashes
+from tests.llm.support import Corpus, assert_untouched, prose, with_clashes
 from tests.support.compare import assert_rows, assert_same
 from tests.support.plans import assert_distributed, plan_of
 
@@ -43,6 +43,14 @@ def test_mining_agrees_with_trying_every_combination(spark, width):
     )
 
 
+def test_a_blocked_host_with_a_third_of_all_rows_leaves_the_other_bad_hosts_blocked(spark, tmp_path):
+    sizes = {"casino-win.test": 1000, "cheap-pills.test": 3, "free-bets.test": 12, "library.test": 1985}
+    urls = [f"http://{host}/{n}" for host, size in sizes.items() for n in range(size)]
+    source = Corpus.written(tmp_path, pages=spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    blocked = jobs.url_verdicts(spark, source.folder).where("verdict = 'block'").groupBy("host").count()
+    assert dict(blocked.collect()) == {host: size for host, size in sizes.items() if host != "library.test"}
+
+
 def test_a_frequent_url_of_many_tokens_does_not_swamp_the_miner(spark):
     long_url = "http://bad.test/" + prose(0, 200).replace(" ", "/")
     rules = url_rules.mine_rules(labelled(spark, [(long_url, True), ("http://good.test/", False)] * 20))
