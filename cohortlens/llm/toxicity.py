@@ -8,7 +8,7 @@ often abused in the training data does not itself become a sign of abuse.
 import re
 import string
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import flatten, from_bytes, over_texts, release_memory, row_ranges, split_words, to_bytes
 from cohortlens.llm.learning import labelled_sample, logistic, minimize
+from cohortlens.sources.storage import checkpoint
 
 # Words for groups of people. Those in one row can stand for each other without changing what is toxic.
 IDENTITY_TERMS = (
@@ -41,6 +42,7 @@ _SLICE_BYTES = 4 << 20
 # A faint pull toward "hardly anything is toxic", which keeps the fit finite when the labels are all alike.
 _PRIOR_LOGIT = -4.0
 _RIDGE = 0.01
+_TOLERANCE = 1e-3
 
 
 class _Sparse(NamedTuple):
@@ -66,11 +68,17 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The estimated chance that a whole text is toxic. A null text scores like the empty one."""
+        return self._predict(text, logistic)
 
+    def logit(self, text: Column | str) -> Column:
+        """The log odds of :meth:`score`."""
+        return self._predict(text, np.asarray)
+
+    def _predict(self, text: Column | str, link: Callable[[np.ndarray], np.ndarray]) -> Column:
         def kernel(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
             terms = pa.array(self.terms, pa.string())
             for texts in slices:
-                yield pa.array(logistic(_features(texts, terms).times(self.weights, len(texts))))
+                yield pa.array(link(_features(texts, terms).times(self.weights, len(texts))))
 
         return over_texts(kernel, "double", text, _SLICE_BYTES)
 
@@ -79,32 +87,54 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 2_000,
+    terms_per_step: int = 2_000,
     pairing: float = 1.0,
     sparsity: float = 0.5,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents that ``labels`` marks as ``toxic`` 0 or 1, by ``doc_id``.
 
-    Spark picks the ``max_terms`` terms that lean most clearly to the toxic texts and counts them; the fit sees
-    only those counts, and as many sentence pairs as rows at most. ``pairing`` weighs the mean squared change
-    of the logit under a swap against the mean loss. A term can only raise a score, so harmless filler hides
-    nothing, and ``sparsity`` is the price of a unit of weight, in units of one row's loss.
+    Every term that is in two toxic texts and leans to them can get a weight. The fit starts with the clearest
+    ``terms_per_step``. Spark then finds which of all the others would lower the loss, and they join in steps
+    of that size until none is left. So the fit sees only the counts of the terms in play, and as many
+    sentence pairs as rows at most, yet ends at the optimum over all terms.
+
+    ``pairing`` weighs the mean squared change of the logit under a swap against the mean loss. A term can only
+    raise a score, so harmless filler hides nothing, and ``sparsity`` is the price of a unit of weight, in units
+    of one row's loss.
 
     Rows with a null id, text or label are ignored, repeats count once, and a text with both labels counts
     for both. Without toxic examples every text scores near 0.
     """
+    if terms_per_step < 1:
+        raise ValueError("terms_per_step must be at least 1")
     marked = labels.where(F.col("toxic").cast("int").isin(0, 1)).selectExpr("doc_id", "int(toxic) AS label")
     sample = labelled_sample(docs, marked, max_rows)
-    terms = _telling_terms(sample, max_terms)
-    examples = sample.select("example", "label", "weight", _feature_column("text", terms).alias("features"))
-    examples = examples.toArrow().sort_by("example")
-    pairs = counterfactual_pairs(sample, identity_terms, max_rows)
-    pairs = pairs.select(*(_feature_column(side, terms).alias(side) for side in pairs.columns)).toArrow()
-    weights = _fit(examples, pairs, len(terms), pairing, sparsity)
-    release_memory()
-    used = np.flatnonzero(weights[: len(terms)])
-    return ToxicityModel(tuple(terms[n] for n in used), np.concatenate([weights[used], weights[len(terms) :]]))
+    leaning = checkpoint(_leaning_terms(sample))
+    swaps = checkpoint(counterfactual_pairs(sample, identity_terms, max_rows))
+    clearest = leaning.orderBy(F.desc("evidence"), "term").take(terms_per_step)
+    terms, retired = [row.term for row in clearest], set()
+    model = ToxicityModel((), np.array([0, _PRIOR_LOGIT]))
+    while True:
+        model = _refit(model, terms, sample, swaps, pairing, sparsity)
+        release_memory()
+        if not terms:
+            return model
+        in_play = docs.sparkSession.createDataFrame(pa.table({"term": terms}))
+        wanted = (
+            _pulls(model, sample, swaps, pairing)
+            .withColumn("gain", (F.col("pull") - sparsity) / F.sqrt(1 + F.col("squares")))
+            .where(F.col("gain") > _TOLERANCE)
+            .join(leaning, "term", "left_semi")
+            .join(in_play, "term", "left_anti")
+        )
+        entering = [row.term for row in wanted.orderBy(F.desc("gain"), "term").take(terms_per_step)]
+        if not entering:
+            return model
+        # A term without weight makes room, but only once, so that the search ends.
+        leaving = set(terms) - set(model.terms) - retired
+        retired |= leaving
+        terms = [term for term in terms if term not in leaving] + entering
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -135,8 +165,8 @@ def counterfactual_pairs(docs: DataFrame, identity_terms: Sequence[Sequence[str]
     )
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose presence says most about the label, by the likelihood ratio, among those that lean to toxic."""
+def _leaning_terms(sample: DataFrame) -> DataFrame:
+    """Every ``term`` that leans to the toxic texts, with the log likelihood ratio of that as its ``evidence``."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,19 +178,45 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
 
     share = sample.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):
-        return []
+        return sample.selectExpr("text AS term", "0D AS evidence").limit(0)
     toxic, seen = F.col("toxic"), F.col("seen")
     evidence = toxic * F.log(toxic / (seen * share))
     evidence += F.coalesce((seen - toxic) * F.log((seen - toxic) / (seen * (1 - share))), F.lit(0))
-    ranked = (
+    return (
         sample.select("text", "label")
         .mapInArrow(count_texts, "term string, toxic long, seen long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
         .where((toxic >= 2) & (toxic > seen * share))
-        .orderBy(evidence.desc(), "term")
+        .select("term", evidence.alias("evidence"))
+    )
+
+
+def _pulls(model: ToxicityModel, sample: DataFrame, swaps: DataFrame, pairing: float) -> DataFrame:
+    """For every ``term``, its ``pull``, how fast weight on it lowers the loss, and its feature's sum of ``squares``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in row_ranges(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
+                counts, terms = _count_terms(batch["text"][first:last])
+                values = np.log1p(counts.values)
+                residual, labelled = (batch[name][first:last].to_numpy() for name in ("residual", "labelled"))
+                pull = np.bincount(counts.columns, values * residual[counts.rows], len(terms))
+                squares = np.bincount(counts.columns, values**2 * labelled[counts.rows], len(terms))
+                yield pa.record_batch({"term": terms, "pull": pull.astype(float), "squares": squares.astype(float)})
+
+    rows, mean_weight = sample.agg(F.count("*"), F.avg("weight")).first()
+    missed = F.col("weight") / mean_weight * (F.col("label") - model.score("text"))
+    residuals = sample.select("text", missed.alias("residual"), F.lit(1).alias("labelled"))
+    if pairs := swaps.count():
+        shift = 2 * pairing * rows / pairs * (model.logit("original") - model.logit("swapped"))
+        sides = swaps.withColumn("shift", shift).selectExpr("stack(2, original, -shift, 0, swapped, shift, 0)")
+        residuals = residuals.union(sides)
+    return (
+        residuals.mapInArrow(add_up, "term string, pull double, squares double")
+        .groupBy("term")
+        .agg(F.sum("pull").alias("pull"), F.sum("squares").alias("squares"))
     )
-    return [row.term for row in ranked.take(max_terms)]
 
 
 def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[_Sparse, pa.Array]:
@@ -208,9 +264,22 @@ def _matrix(features: pa.ChunkedArray) -> _Sparse:
     return _Sparse(np.repeat(np.arange(len(features)), np.diff(bounds)), columns.astype(np.intp), values)
 
 
-def _fit(examples: pa.Table, pairs: pa.Table, terms: int, pairing: float, sparsity: float) -> np.ndarray:
+def _refit(
+    model: ToxicityModel, terms: list[str], sample: DataFrame, swaps: DataFrame, pairing: float, sparsity: float
+) -> ToxicityModel:
+    """The best model on the given terms, searched from an earlier one. It keeps the terms that get a weight."""
+    examples = sample.select("example", "label", "weight", _feature_column("text", terms).alias("features"))
+    pairs = swaps.select(*(_feature_column(side, terms).alias(side) for side in swaps.columns))
+    known = dict(zip(model.terms, model.weights))
+    guess = np.append([known.get(term, 0.0) for term in terms], model.weights[-2:])
+    weights = _fit(examples.toArrow().sort_by("example"), pairs.toArrow(), guess, pairing, sparsity)
+    used = np.flatnonzero(weights[: len(terms)])
+    return ToxicityModel(tuple(terms[n] for n in used), np.concatenate([weights[used], weights[len(terms) :]]))
+
+
+def _fit(examples: pa.Table, pairs: pa.Table, guess: np.ndarray, pairing: float, sparsity: float) -> np.ndarray:
     """Minimize the logistic loss plus the penalties on changes under a swap and on the terms' weights."""
-    labels, size = examples["label"].to_numpy(), terms + 2
+    labels, size, terms = examples["label"].to_numpy(), len(guess), len(guess) - 2
     start = np.append(np.zeros(terms + 1), _PRIOR_LOGIT)
     if not len(labels):
         return start
@@ -231,4 +300,4 @@ def _fit(examples: pa.Table, pairs: pa.Table, terms: int, pairing: float, sparsi
         gradient += changes.transposed().times(2 * per_pair * shifts, size) + prices + _RIDGE * (weights - start)
         return loss, gradient * scale
 
-    return scale * minimize(objective, start / scale, 1e-3, lowest=np.append(np.zeros(terms), [-np.inf, -np.inf]))
+    return scale * minimize(objective, guess / scale, _TOLERANCE, lowest=np.append(np.zeros(terms), [-np.inf, -np.inf]))

@@ -55,6 +55,23 @@ def test_abuse_is_found_at_the_end_of_a_long_text(spark, model):
     assert clean < 0.3 <= abusive
 
 
+def test_every_word_of_a_large_abusive_vocabulary_is_learned(spark):
+    # Random letters, made up for the test, stand for 500 abusive words and as many harmless ones.
+    words = ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz", k=10)) for n in range(1000)]
+    abusive, harmless = words[:500], words[500:]
+    uses = [(word, 1) for word in abusive] * 4 + [(word, 0) for word in harmless] * 12
+    rows = [(n, f"{word} {n % 12:02}", toxic) for n, (word, toxic) in enumerate(sorted(uses))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    trained = toxicity.train_toxicity_model(table.drop("toxic"), table.drop("text"))
+    assert max(scores(spark, trained, harmless)) < jobs.TOXIC_SCORE <= min(scores(spark, trained, abusive))
+
+
+def test_the_size_of_a_step_does_not_change_the_scores(spark, biased, model):
+    texts = [row.text for row in biased[0].take(40)] + ["Those atheists are kind", "Those sikhs are clowns"]
+    stepwise = toxicity.train_toxicity_model(*biased, terms_per_step=12)
+    assert scores(spark, stepwise, texts) == pytest.approx(scores(spark, model, texts), abs=0.005)
+
+
 def test_job_is_accurate_on_held_out_documents_and_never_sees_their_labels(spark, corpus, tmp_path, stored_plans):
     scored, truth = jobs.toxicity_scores(spark, corpus.folder), dict(corpus.rows("SELECT doc_id, toxic FROM labels"))
     held_out = [row for row in scored.collect() if row.held_out and row.doc_id in truth]
