@@ -33,11 +33,16 @@ _SENSITIVE = re.compile(
 )
 # Words joined in snake, kebab, dotted, path or camel style, which no generator of keys is likely to produce.
 _WORDS = re.compile(r"(?:[_./-]*(?:[A-Z]?[a-z]{2,}(?![a-z])|[A-Z]{2,}(?![A-Za-z])))+\d{0,4}")
+# A line break, real or escaped, with the quotes, indentation and comment signs that source code puts around it.
+_LINE_BREAK = re.compile(r"""(?:\\[rn])*[ \t"',+\\]*(?:\r\n?|\n)(?:[ \t"'#>*]|[+/-]+[ \t])*|(?:\\r)?\\n""")
+_WHOLE_LINE = re.compile(r"""([A-Za-z0-9+/_-]+)(={0,2})(?=[ \t]*(?:[\r\n\\"']|$))""")
+# The first line of an armoured key and its headers, which can push the key itself out of reach.
+_ARMOUR = re.compile(r"PRIVATE KEY(?: BLOCK)?-----\s+(?:[A-Za-z-]+: [^\n]*\n\s*)+")
 # A level that finds matches of three characters, and a length below that at which literals are entropy coded.
 _LEVEL = 14
 _PART_LENGTH = 30
 
-# Names and placeholders that commonly stand where a secret would.
+# Names, placeholders and long words that commonly stand where a secret would.
 IDENTIFIERS = (
     "access_key_id",
     "access_token",
@@ -57,6 +62,11 @@ IDENTIFIERS = (
     "refresh_token",
     "secret_access_key",
     "your_api_key_here",
+    "characterization",
+    "internationalization",
+    "misconfiguration",
+    "misunderstanding",
+    "responsibilities",
     "0123456789",
     "abcdefghijklmnopqrstuvwxyz",
 )
@@ -81,7 +91,9 @@ class Scanner:
     """The settings of a scan.
 
     A candidate is a run of at least ``min_length`` key characters that starts within ``reach``
-    characters after a sensitive word. It is reported if each of its characters adds at least
+    characters after a sensitive word, or on the line after a candidate that ends its own; the last
+    line of a key so wrapped may be shorter. A name, made of words shorter than ``min_length``, is no
+    candidate. A candidate is reported if each of its characters adds at least
     ``min_novelty`` compressed bytes, given ``identifiers`` and ``context`` characters on each side.
     """
 
@@ -131,9 +143,33 @@ class Scanner:
         return "".join(parts) + text[done:]
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        after_headers = {armour.end() for armour in _ARMOUR.finditer(text)}
+        next_line = -1
         for run in re.finditer(rf"[A-Za-z0-9+/_.-]{{{self.min_length - 1},}}[A-Za-z0-9+/_-]={{0,2}}", text):
-            if _SENSITIVE.search(text, max(0, run.start() - self.reach), run.start()) and not _WORDS.fullmatch(run[0]):
-                yield run.span()
+            start, end = run.span()
+            wrapped = start <= next_line or start in after_headers
+            if not wrapped and not _SENSITIVE.search(text, max(0, start - self.reach), start):
+                continue
+            if self._is_name(run[0]) and not _closes_armour(text, end):
+                continue
+            yield start, end
+            if gap := _LINE_BREAK.match(text, end):
+                next_line = gap.end()
+                yield from self._short_last_line(text, next_line, wrapped)
+
+    def _short_last_line(self, text: str, start: int, wrapped: bool) -> Iterator[tuple[int, int]]:
+        """The line at ``start``, if it is too short to be a candidate by itself but reads as the end of a key."""
+        line = _WHOLE_LINE.match(text, start)
+        # The letter of an escaped line break counts toward the run after it.
+        if not line or len(line[1]) + (text[start - 1] == "n") >= self.min_length:
+            return
+        if _closes_armour(text, line.end()) or ((wrapped or line[2]) and not self._is_name(line[1])):
+            yield line.span()
+
+    def _is_name(self, run: str) -> bool:
+        """Whether a run is joined words. Letters of one case that are enough for a key do not pass as a word."""
+        long_stretch = rf"[a-z]{{{self.min_length}}}|[A-Z]{{{self.min_length}}}"
+        return not re.search(long_stretch, run) and bool(_WORDS.fullmatch(run))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
@@ -160,6 +196,11 @@ def redacted(text: Column, scanner: Scanner = Scanner(), mark: str = "[REDACTED]
     return F.when(text.isNotNull(), over_texts(kernel, "string", text))
 
 
+def _closes_armour(text: str, end: int) -> bool:
+    gap = _LINE_BREAK.match(text, end)
+    return bool(gap) and text.startswith("-----END", gap.end())
+
+
 def _marginal_bytes(primer: bytes, part: bytes) -> int:
     dictionary = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)

@@ -60,6 +60,34 @@ def test_what_the_dictionary_or_the_code_around_explains_is_no_secret(text):
     assert found(text) == []
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\n// ", "\\n", '\\n" +\n  "'])
+@pytest.mark.parametrize("last_length", [2, 8, 15, 16, 64])
+def test_every_line_of_a_wrapped_key_is_redacted(line_break, last_length):
+    alphabet = string.ascii_letters + string.digits + "+/"
+    lines = [random_key(seed, length, alphabet) for seed, length in enumerate([64] * 24 + [last_length])]
+    after = line_break.join(["-----END PRIVATE KEY-----", "and so on " * 6, random_key(99, 64)])
+    text = line_break.join(["-----BEGIN PRIVATE KEY-----", *lines, after])
+    finds = [find for _, find in found(text)]
+    assert len(finds) == len(lines) and all(map(str.endswith, finds, lines))
+    assert Scanner().redact(text, "").endswith(after)
+
+
+def test_a_key_is_followed_past_its_headers_but_not_into_the_words_after_it():
+    lines = [random_key(seed, 64) for seed in range(3)]
+    headers = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nComment: made up for this test alone\n"
+    for after in ("Thanks", "settings.DATABASE_ROOT_NAME"):
+        assert found("\n".join([headers, *lines, after])) == [("novel", line) for line in lines]
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("length", [16, 32, 200])
+def test_long_runs_of_one_case_are_judged_by_their_novelty(alphabet, length):
+    for seed in range(20):
+        key = random_key(seed, length, alphabet)
+        assert found(f"Bearer {key}") == [("novel", key)]
+    assert found(f"Bearer {alphabet[-1] * 2 * length}") == found("the key responsibilities are") == []
+
+
 def test_dictionary_is_a_parameter_and_a_key_does_not_excuse_itself():
     text = "signing key q7_zk9_hsm4_slot2_ref"
     assert Scanner().scan(text) and not Scanner(identifiers=("q7_zk9_hsm4_slot2",)).scan(text)
