@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import let, sliding, text_or_empty
 
-# Kana and Han characters, whose scripts have no spaces, are tokens by themselves. LD is a letter or digit.
-_UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
-WORDS = rf"[{_UNSPACED}]|[\p{{LD}}&&[^{_UNSPACED}]]+"
-CHARACTERS = r"\p{LD}"
+# Kana and Han characters, whose scripts have no spaces, are tokens by themselves.
+_UNSPACED = r"぀-ヿ一-鿿"
+# Only spaces, punctuation and ASCII signs separate tokens, so emoji, symbols and combining marks are hashed.
+_SEPARATORS = r"\s\x85\p{Z}\p{P}\p{Punct}"
+WORDS = rf"[^{_SEPARATORS}{_UNSPACED}]+|[{_UNSPACED}]"
+CHARACTERS = rf"[^{_SEPARATORS}]"
 
 _POSITION_MASK = (1 << 31) - 1
 

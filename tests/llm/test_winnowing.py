@@ -58,6 +58,14 @@ def test_likeness_ignores_case_and_spacing_and_falls_with_edits(spark):
     assert (same, other, null) == (1, 0, 0) and 0.2 < half < 0.5
 
 
+@pytest.mark.parametrize("token", [winnowing.WORDS, winnowing.CHARACTERS], ids=["words", "characters"])
+def test_emoji_symbols_and_combining_marks_tell_texts_apart_and_punctuation_does_not(spark, token):
+    unlike = [("😀 🎉 🚀", "🐍 🍕 🌧"), ("दिल मिल", "दाल माल"), ("5 €", "5 £"), ("x ≤ y", "x ≥ y"), ("x²", "x³")]
+    pairs = spark.createDataFrame([*unlike, ("«one» two — three", "one two three")], "one string, other string")
+    marks = (winnowing.fingerprint(F.col(side), token=token) for side in pairs.columns)
+    assert [row[0] for row in pairs.select(winnowing.likeness(*marks)).collect()] == [0] * len(unlike) + [1]
+
+
 def test_characters_can_be_the_tokens(spark):
     docs = documents(spark, [(1, "A do run run run, a do run run"), (2, "adorunrunrunadorunrun")])
     one, other = winnowing.add_fingerprints(docs, 5, 4, winnowing.CHARACTERS).collect()
