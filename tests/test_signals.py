@@ -73,6 +73,26 @@ def test_matching_removes_confounding_by_one_earlier_record_and_lists_every_pair
     assert balance.orderBy(balance.difference_before.desc()).first().covariate == trait
 
 
+def test_a_pair_that_differs_in_a_trait_outside_its_model_is_not_balanced(spark, tmp_path):
+    """Earlier drugs that always come together fill the model. Cohort 7 also leads to drug 101, less strongly."""
+    random, size, start = np.random.default_rng(0), 3000, date(2012, 1, 1)
+    treated, frail = random.random((2, size)) < 0.5
+    on_a = random.random(size) < 0.1 + 0.5 * treated + 0.3 * frail
+    source = write_source(
+        tmp_path,
+        person=[(n, 1, 1950) for n in range(size)],
+        observation_period=numbered([(n, "2010-01-01", "2018-01-01") for n in range(size)]),
+        drug_era=numbered(
+            [(n, 101 if on_a[n] else 102, start) for n in range(size)]
+            + [(n, 300 + k, "2010-02-01") for n in range(size) if treated[n] for k in range(matching.TRAITS)]
+        ),
+        cohort=[(7 if frail[n] else 8, n, "2011-01-01") for n in range(size)],
+        concept_relationship=[(101, 201, "Is a"), (102, 201, "Is a")],
+    )
+    row = estimation.propensity_matched_effects(spark, source).first()
+    assert row.imbalance_after > 0.5 and not row.balanced
+
+
 def test_couples_are_disjoint_and_followed_while_both_are(spark, tangled, monkeypatch):
     cdm = Cdm(spark, tangled.folder)
     outcomes = matching.onsets_by_person(cdm.cohort)
@@ -103,11 +123,29 @@ def test_couples_are_disjoint_and_followed_while_both_are(spark, tangled, monkey
         .groupby(["drug_a", "drug_b", "outcome_cohort_id"], as_index=False)[["couples", "a", "b"]]
         .sum()
     )
-    balance = matching.covariate_balance(arms, couples, pairs)
+    balance = matching.covariate_balance(users, arms, couples, pairs)
     effects = matching.matched_effects(couples, outcomes, balance, pairs, cdm.cohort).where("couples_at_risk > 0")
     assert (counts.a + counts.b).any()
     assert_rows(effects.select(effects.columns[:6]), list(counts.itertuples(index=False)))
 
+    history = {
+        (row.person_id, row.drug_concept_id): {name: row[name] for name in matching.COVARIATES}
+        | {f"{kind}:{one}": 1 for kind in ("drug", "cohort") for one in row[f"{kind}s_before"]}
+        for row in users.collect()
+    }
+    people, listed = arms.toPandas(), balance.toPandas()
+    for (drug_a, drug_b), pair in couples.toPandas().groupby(matching.PAIR):
+        whole = people[(people.drug_a == drug_a) & (people.drug_b == drug_b)]
+        stated = listed[(listed.drug_a == drug_a) & (listed.drug_b == drug_b)].set_index("covariate")
+        before = whole.person_id[whole.in_a], whole.person_id[~whole.in_a]
+        after = [[member["person_id"] for member in pair[arm]] for arm in "ab"]
+        for column, members in (("difference_before", before), ("difference_after", after)):
+            a, b = (pd.DataFrame([history[n, drug] for n in arm]) for arm, drug in zip(members, (drug_a, drug_b)))
+            assert {*a, *b} <= set(stated.index)
+            a, b = (arm.reindex(columns=stated.index).fillna(0) for arm in (a, b))
+            difference = ((a.mean() - b.mean()) / np.sqrt((a.var(ddof=0) + b.var(ddof=0)) / 2)).fillna(0)
+            assert stated[column].to_dict() == pytest.approx(difference.to_dict(), abs=1e-6)
+
 
 @pytest.mark.parametrize("cohort_id", [1, -7])
 def test_screen_of_all_outcomes_agrees_with_that_of_one(spark, tangled, cohort_id):
