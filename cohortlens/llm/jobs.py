@@ -64,10 +64,21 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """:func:`packed_sequences` for any documents. A checksum travels in place of each piece's ids."""
-    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json", tokenizer_dir))
-    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(described, SEQUENCE_TOKENS)
+    return packing.pack_pieces(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like :func:`sequence_layout`, with each piece's ``ids``, as ``packing.assemble_sequences`` takes them.
+
+    The pieces are placed without their ids, which come from a second reading of ``docs``. So the ids are
+    shuffled once and never checkpointed, and ``docs`` must give the same rows both times.
+    """
+    owner = F.format_string("%s:", F.col("doc_id").cast("string")).cast("binary")
+    pieces = _pieces(docs, tokenizer_dir).withColumn("digest", F.unhex(F.sha2(F.concat(owner, "ids"), 256)))
+    layout = packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    # Shuffling first spares the tokenizing tasks a sort of all ids.
+    ids = pieces.select("digest", "ids").repartition("digest").dropDuplicates(["digest"])
+    return layout.join(ids.hint("merge"), "digest").drop("digest")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +155,12 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json", tokenizer_dir))
+    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+
+
 def _language_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 

@@ -52,8 +52,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all documents out in sequences of 4,096 tokens, one row per piece. A null text is the end token alone."""
-    return jobs.sequence_layout(docs)
+    """Pack all documents into sequences of 4,096 tokens: one row per piece, with its place and its token ``ids``.
+
+    A null text is the end token alone.
+    """
+    return jobs.packed_tokens(docs)
 
 
 STAGES = [

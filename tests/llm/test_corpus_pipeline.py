@@ -1,11 +1,15 @@
 """The stages of the pipeline, alone and in a row. The password is made up for the test."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cohortlens.llm import jobs, packing
 from cohortlens.llm.secret_scan import Scanner
-from tests.llm.support import ODD_ROWS, assert_untouched, documents, with_clashes
+from cohortlens.llm.tokenizing import tokenizer_path
+from tests.llm.support import ODD_ROWS, assert_untouched, documents, prose, with_clashes
 from tests.support.compare import assert_rows
 
 
@@ -50,6 +54,20 @@ def test_stage_takes_odd_rows_and_no_rows(spark, corpus, name, ids):
     assert stage(spark, docs.limit(0), corpus.folder).collect() == []
 
 
+def test_the_last_stage_keeps_every_token(spark):
+    rows = [(1, prose(1, 3000)), (2, "twice"), (2, "twice"), (2, "other"), (None, "no id"), (None, "none"), (3, None)]
+    tokenizer, size = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json", None)), jobs.SEQUENCE_TOKENS
+    expected = []
+    for doc_id, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, jobs.END_OF_DOCUMENT]
+        expected += [(doc_id, ids[start : start + size]) for start in range(0, len(ids), size)]
+    stored = []
+    for row in packing.assemble_sequences(corpus_pipeline.pack(spark, documents(spark, rows), ""), pad_id=0).collect():
+        parts = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths))
+        stored += [(doc_id, part.tolist()) for doc_id, part in zip(row.doc_ids, parts)]
+    assert len(expected) > len(rows) and sorted(stored, key=str) == sorted(expected, key=str)
+
+
 def test_redaction_corrects_the_length_of_changed_texts_only(spark):
     docs = documents(spark, [(1, "my password=abcdef.", 19), (2, "nothing", 99)], n_chars=pa.int64())
     assert_rows(corpus_pipeline.redact_secrets(spark, docs, ""), [(1, "my [REDACTED]", 13), (2, "nothing", 99)])
