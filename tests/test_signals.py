@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from cohortlens.models import calibration, matching
-from cohortlens.operators import expected, vocabulary
+from cohortlens.operators import expected, skew, vocabulary
 from cohortlens.operators.exposures import drugs_in_use
 from cohortlens.plans import drugs, estimation, steps
 from cohortlens.sources.cdm import Cdm
@@ -147,6 +147,45 @@ def test_couples_are_disjoint_and_followed_while_both_are(spark, tangled, monkey
             assert stated[column].to_dict() == pytest.approx(difference.to_dict(), abs=1e-6)
 
 
+def test_a_large_arm_is_not_shuffled_to_find_a_few_partners(spark, monkeypatch):
+    arms = spark.range(20_000).selectExpr(
+        "101L AS drug_a",
+        "102L AS drug_b",
+        "id < 50 AS in_a",
+        "id AS person_id",
+        *(f"DATE'2012-01-01' AS {name}" for name in ("index_date", "observation_end")),
+        *(f"1 AS {name}" for name in ("gender_concept_id", "trait_bits", *matching.COVARIATES)),
+    )
+    shuffled = []
+
+    def counting(rows, *settings):
+        shuffled.append(rows.count())
+        return skew.number_rows(rows, *settings)
+
+    monkeypatch.setattr(matching, "number_rows", counting)
+    couples = matching.match_users(arms, matching.fit_propensities(arms), 0.1, seed=3)
+    drawn = arms.selectExpr("shiftrightunsigned(xxhash64(3L, drug_a, drug_b, person_id), 1)", "person_id", "in_a")
+    a, b = ([row.person_id for row in sorted(drawn.collect()) if row.in_a == arm] for arm in (True, False))
+    assert_rows(couples.selectExpr("a.person_id AS a", "b.person_id AS b"), list(zip(a, b)))
+    assert 100 <= sum(shuffled) < 200
+
+
+def test_matching_stores_no_arms_and_does_not_depend_on_the_tasks(spark, tangled, stored_plans, monkeypatch):
+    whole = sorted(estimation.propensity_matched_effects(spark, tangled.folder).collect())
+    stored = []
+
+    def recording(rows):
+        stored.append(set(rows.columns))
+        return matching.checkpoint(rows)
+
+    monkeypatch.setattr(estimation, "checkpoint", recording)
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    monkeypatch.setattr(matching, "task_count", lambda rows: 11)
+    assert sorted(estimation.propensity_matched_effects(spark, tangled.folder).collect()) == whole
+    assert not any({"in_a", "person_id"} <= columns for columns in stored)
+    assert_distributed(stored_plans)
+
+
 @pytest.mark.parametrize("cohort_id", [1, -7])
 def test_screen_of_all_outcomes_agrees_with_that_of_one(spark, tangled, cohort_id):
     cdm = Cdm(spark, tangled.folder)
