@@ -20,14 +20,16 @@ _BLOCK_DAYS = 128
 _PAIR = {"drug_a": "least(drug_concept_id, rival_id)", "drug_b": "greatest(drug_concept_id, rival_id)"}
 
 
-def exposed_at_risk(eras: DataFrame, spans: DataFrame, outcome: DataFrame, hot: dict[int, int]) -> DataFrame:
+def exposed_at_risk(
+    eras: DataFrame, spans: DataFrame, outcome: DataFrame, hot: dict[int, int], tasks: int = 1
+) -> DataFrame:
     """Collapsed exposures cut to the person's observed days up to onset, and whether each ``ends_in_onset``."""
     at_risk = (
         spans.join(outcome_dates(outcome), "person_id", "left")
         .selectExpr("person_id", "span_start", "least(span_end, outcome_date) AS risk_end", "outcome_date")
         .where("span_start <= risk_end")
     )
-    exposures = merge_intervals(dated_eras(eras), USER, PERSISTENCE_DAYS)
+    exposures = merge_intervals(dated_eras(eras), USER, PERSISTENCE_DAYS, tasks)
     return overlap_join(exposures, at_risk, ("starts", "ends"), ("span_start", "risk_end"), hot).selectExpr(
         *USER,
         "greatest(starts, span_start) AS starts",

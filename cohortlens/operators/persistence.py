@@ -11,7 +11,9 @@ from cohortlens.operators.skew import broadcast_if_small
 from cohortlens.study import PERSISTENCE_DAYS
 
 
-def persistence(eras: DataFrame, periods: DataFrame, spans: DataFrame, classes: DataFrame, days: int) -> DataFrame:
+def persistence(
+    eras: DataFrame, periods: DataFrame, spans: DataFrame, classes: DataFrame, days: int, tasks: int = 1
+) -> DataFrame:
     """Per drug, what became of the new users who were observed for ``days`` after their start.
 
     Each counts under the first that applies: the first exposure lasts that long, a drug of the same
@@ -19,7 +21,7 @@ def persistence(eras: DataFrame, periods: DataFrame, spans: DataFrame, classes:
     """
     last_day = f"index_date + {days:d}"
     courses = (
-        merge_intervals(dated_eras(eras), USER, PERSISTENCE_DAYS)
+        merge_intervals(dated_eras(eras), USER, PERSISTENCE_DAYS, tasks)
         .withColumn("index_date", F.min("starts").over(Window.partitionBy(*USER)))
         .where(f"starts <= {last_day}")
         .groupBy(*USER, "index_date")

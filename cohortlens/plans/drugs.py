@@ -10,7 +10,7 @@ from cohortlens.operators import drug_pairs, expected, exposures, followup, inci
 from cohortlens.operators.cohorts import members, select_cohort
 from cohortlens.operators.observation import observation_spans, people_with_many_periods
 from cohortlens.operators.persistence import persistence
-from cohortlens.plans.steps import followed_users, population_rates, users_at_risk
+from cohortlens.plans.steps import followed_users, population_rates, tasks_for, users_at_risk
 from cohortlens.sources.cdm import Cdm, SourceLike, table_path
 from cohortlens.sources.schemas import ERA_COLUMNS
 from cohortlens.sources.storage import checkpoint, output_folder, spread, write_partitioned, write_table
@@ -210,7 +210,8 @@ def concomitant_drug_outcomes(
     """Outcome rates while two drugs are taken together, as a screen for interactions."""
     cdm = Cdm(spark, source)
     spans, hot = observation_spans(cdm.periods, window), people_with_many_periods(cdm.periods)
-    exposed = drug_pairs.exposed_at_risk(cdm.eras, spans, select_cohort(cdm.cohort, cohort_id), hot)
+    outcome = select_cohort(cdm.cohort, cohort_id)
+    exposed = drug_pairs.exposed_at_risk(cdm.eras, spans, outcome, hot, tasks_for(cdm, "drug_era"))
     return drug_pairs.concomitant_rates(checkpoint(exposed))
 
 
@@ -223,7 +224,8 @@ def treatment_persistence(
     """
     cdm = Cdm(spark, source)
     classes = checkpoint(vocabulary.direct_classes(exposures.drugs_in_use(cdm.eras), cdm.relationships))
-    return persistence(cdm.eras, cdm.periods, observation_spans(cdm.periods, window), classes, days)
+    tasks = tasks_for(cdm, "drug_era")
+    return persistence(cdm.eras, cdm.periods, observation_spans(cdm.periods, window), classes, days, tasks)
 
 
 def _new_users(cdm: Cdm) -> DataFrame:

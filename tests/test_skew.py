@@ -1,5 +1,6 @@
 """Hot keys are spread over tasks without changing any result, and scans read no more than they need."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -36,6 +37,13 @@ def test_salted_join_equals_the_plain_one(spark, lopsided, how):
     assert_same(*(rows.groupBy(rows.columns).count() for rows in (salted, plain)))
 
 
+def test_both_sides_of_a_salted_join_are_divided_alike(spark, lopsided, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = skew.salted_join(lopsided, spark.range(10).toDF("key"), "key", tasks=23)
+    assert most_tasks([plan_of(joined)], "key") == most_tasks([plan_of(joined)], "lookup_key") == 23
+    assert joined.count() == lopsided.where("key < 10").count()
+
+
 @pytest.mark.parametrize(("size", "strategy"), [(10, "BroadcastHashJoin"), (11, "row_salt")])
 def test_lookup_is_broadcast_only_up_to_the_limit(spark, lopsided, settings, monkeypatch, size, strategy):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -71,6 +79,26 @@ def test_jobs_that_join_raw_rows_spread_a_hot_person(spark, hot_person, stored_p
     assert_same(result, hot_person.defined(name))
 
 
+def most_tasks(plans: list[str], key: str) -> int:
+    """The most partitions into which a shuffle of the plans deals rows by a key, alone or with others after it."""
+    return max(int(count) for plan in plans for count in re.findall(rf"hashpartitioning\({key}#.*?, (\d+)\), ", plan))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cdm_consistency_report",
+        "collapsed_drug_eras",
+        "treatment_persistence",
+    ],
+)
+def test_the_tasks_of_a_job_grow_with_its_rows(spark, hot_person, stored_plans, monkeypatch, name):
+    monkeypatch.setattr(skew, "TASK_ROWS", 2000)
+    result = all_jobs()[name](spark, hot_person.folder)
+    assert most_tasks([*stored_plans, plan_of(result)], "person_id") >= 30
+    assert_same(result, hot_person.defined(name))
+
+
 def test_dividing_people_by_the_calendar_changes_no_summary(spark, tangled, stored_plans, monkeypatch):
     monkeypatch.setattr(followup, "people_with_many_periods", lambda periods: {n: n for n in range(1, 100)})
     assert_same(drugs.drug_outcome_all_cohorts(spark, tangled.folder), tangled.defined("drug_outcome_all_cohorts"))
