@@ -125,13 +125,13 @@ def drug_use_windows(entries: DataFrame, eras: DataFrame, windows: Mapping[str,
     return users.join(_cohort_sizes(entries), _COHORT).selectExpr("*", "users / members AS share")
 
 
-def treatment_pathways(entries: DataFrame, eras: DataFrame, spans: DataFrame, days: int) -> DataFrame:
+def treatment_pathways(entries: DataFrame, eras: DataFrame, spans: DataFrame, days: int, tasks: int = 1) -> DataFrame:
     """The orders in which members, observed for ``days`` after entry, start drugs they never had before."""
     horizon = f"onset + {days:d}"
     followed = observed_on(entries, spans, "onset", horizon)
     new_drug = "if(index_date IS NULL, NULL, struct(index_date, drug_concept_id))"
     return (
-        join_person(followed, first_exposures(eras), f"index_date BETWEEN onset AND {horizon}", "left")
+        join_person(followed, first_exposures(eras, tasks), f"index_date BETWEEN onset AND {horizon}", "left")
         .groupBy(_COHORT, "person_id")
         .agg(*named(pathway=f"sort_array(collect_list({new_drug})).drug_concept_id"))
         .groupBy(_COHORT, "pathway")

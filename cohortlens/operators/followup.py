@@ -61,6 +61,7 @@ def followup_totals(
     outcomes: DataFrame,
     by: str = "drug_concept_id",
     washout_days: int = WASHOUT_DAYS,
+    tasks: int = 1,
 ) -> DataFrame:
     """The integer ``TOTALS`` per ``by`` and outcome. They add up over disjoint sets of people.
 
@@ -68,19 +69,21 @@ def followup_totals(
     who have that outcome at any date. People without an outcome are never repeated for it.
 
     Periods are stacked into disjoint stretches that carry their count and their summed ends, so an
-    exposure meets one stretch per outcome however many period rows hold it.
+    exposure meets one stretch per outcome however many period rows hold it. If ``exposures`` are divided
+    among ``tasks`` by person, the stretches are brought to them and they need no further shuffle.
     """
     observed, hot = valid_periods(periods), people_with_many_periods(periods)
     stretches = period_depth(
         observed.unionByName(salted_join(observed, outcomes, "person_id", hot=hot), allowMissingColumns=True),
         washout_days,
         ["person_id", "outcome_cohort_id", "outcome_date"],
+        tasks,
         summed_ends="unix_date(ends)",
         reaching_outcome="if(ends >= outcome_date, 1, 0)",
         days_past_outcome="greatest(datediff(ends, outcome_date), 0)",
     ).where("washed_out > 0")
     return (
-        calendar_join(exposures, stretches, "index_date", hot)
+        calendar_join(exposures, stretches, "index_date", hot, tasks)
         .selectExpr(
             "*",
             "washed_out * holding AS copies",
@@ -95,9 +98,9 @@ def followup_totals(
     )
 
 
-def drug_followup_totals(eras: DataFrame, periods: DataFrame, cohort: DataFrame) -> DataFrame:
+def drug_followup_totals(eras: DataFrame, periods: DataFrame, cohort: DataFrame, tasks: int = 1) -> DataFrame:
     """:func:`followup_totals` of each drug's first exposures, with every cohort in the table as an outcome."""
-    return followup_totals(first_exposures(eras), periods, as_outcomes(members(cohort)))
+    return followup_totals(first_exposures(eras, tasks), periods, as_outcomes(members(cohort)), tasks=tasks)
 
 
 def outcome_rates(totals: DataFrame, by: str = "drug_concept_id") -> DataFrame:
@@ -152,28 +155,29 @@ def followup_breakdown(totals: DataFrame) -> DataFrame:
     return totals.groupBy("drug_concept_id").agg(*named(**summed))
 
 
-def cohort_outcome_summary(cohort: DataFrame, periods: DataFrame) -> DataFrame:
+def cohort_outcome_summary(cohort: DataFrame, periods: DataFrame, tasks: int = 1) -> DataFrame:
     """:func:`outcome_rates` with each cohort's first episodes as exposures and every other cohort as outcome."""
     by = "target_cohort_id"
     episodes = cohort.withColumnsRenamed({"cohort_definition_id": by, "subject_id": "person_id"})
-    entries = earliest_interval(episodes, ["person_id", by], "cohort_start_date", "cohort_end_date")
-    totals = followup_totals(entries, periods, as_outcomes(members(cohort)), by)
+    entries = earliest_interval(episodes, ["person_id", by], "cohort_start_date", "cohort_end_date", tasks)
+    totals = followup_totals(entries, periods, as_outcomes(members(cohort)), by, tasks=tasks)
     return outcome_rates(totals, by).where(f"{by} <> outcome_cohort_id")
 
 
 def class_outcome_summary(
-    eras: DataFrame, periods: DataFrame, cohort: DataFrame, concept: DataFrame, ancestors: DataFrame
+    eras: DataFrame, periods: DataFrame, cohort: DataFrame, concept: DataFrame, ancestors: DataFrame, tasks: int = 1
 ) -> DataFrame:
     """:func:`outcome_rates` of one outcome for each person's first era of any drug under each class.
 
     ``ancestors`` comes from :func:`cohortlens.operators.vocabulary.drug_ancestors`. The first era of a
     class is the first era of one of its drugs, so only those are repeated for the classes above.
+    People are divided among ``tasks`` before that, so the repeats stay in their task.
     """
     by = "class_concept_id"
     classes = ancestors.where("min_levels > 0").selectExpr("drug_concept_id", f"ancestor_concept_id AS {by}")
-    under_class = lookup_join(first_exposures(eras), classes, "drug_concept_id")
+    under_class = lookup_join(first_exposures(eras, tasks), classes, "drug_concept_id")
     exposures = earliest_interval(under_class, ["person_id", by], "index_date", "exposure_end")
-    rates = outcome_rates(followup_totals(exposures, periods, as_outcomes(members(cohort)), by), by)
+    rates = outcome_rates(followup_totals(exposures, periods, as_outcomes(members(cohort)), by, tasks=tasks), by)
     return attach_name(rates, concept, by, "class_name").select(by, "class_name", *RATES)
 
 

@@ -10,6 +10,7 @@ from cohortlens.operators.case_rules import CaseDefinition, CaseRule, apply_defi
 from cohortlens.operators.cohorts import onsets, select_cohort
 from cohortlens.operators.observation import observation_spans, people_with_many_periods
 from cohortlens.plans.steps import concurrently
+from cohortlens.plans.steps import tasks_for
 from cohortlens.sources.cdm import Cdm, SourceLike, table_path
 from cohortlens.sources.storage import checkpoint, output_folder, write_table
 from cohortlens.study import DEFAULT_COHORT, DEFAULT_SEED, STUDY_WINDOW, StudyWindow
@@ -78,7 +79,7 @@ def treatment_pathways(
     """For every cohort, the orders in which members start new drugs after entry, and how common each is."""
     cdm = Cdm(spark, source)
     spans = observation_spans(cdm.periods, window)
-    return characterization.treatment_pathways(onsets(cdm.cohort), cdm.eras, spans, days)
+    return characterization.treatment_pathways(onsets(cdm.cohort), cdm.eras, spans, days, tasks_for(cdm, "drug_era"))
 
 
 def frequent_drug_sets(

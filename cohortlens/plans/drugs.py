@@ -10,7 +10,7 @@ from cohortlens.operators import drug_pairs, expected, exposures, followup, inci
 from cohortlens.operators.cohorts import members, select_cohort
 from cohortlens.operators.observation import observation_spans, people_with_many_periods
 from cohortlens.operators.persistence import persistence
-from cohortlens.plans.steps import followed_users, population_rates, tasks_for, users_at_risk
+from cohortlens.plans.steps import drug_totals, first_uses, followed_users, population_rates, tasks_for, users_at_risk
 from cohortlens.sources.cdm import Cdm, SourceLike, table_path
 from cohortlens.sources.schemas import ERA_COLUMNS
 from cohortlens.sources.storage import checkpoint, output_folder, spread, write_partitioned, write_table
@@ -22,7 +22,7 @@ def new_user_cohort(
 ) -> DataFrame:
     """Store ``new_user_cohort``, a cohort table with a cohort per drug: first eras that pass the washout."""
     cdm = Cdm(spark, source)
-    rows = exposures.new_user_cohort(cdm.eras, cdm.periods, washout_days)
+    rows = exposures.new_user_cohort(cdm.eras, cdm.periods, washout_days, tasks_for(cdm, "drug_era"))
     return write_table(rows, table_path(output_folder(spark, out_dir), "new_user_cohort"))
 
 
@@ -67,7 +67,7 @@ def top_drugs_per_outcome(spark: SparkSession, source: SourceLike, *, count: int
 def cohort_outcome_summary(spark: SparkSession, source: SourceLike) -> DataFrame:
     """For the newly diagnosed people of every cohort, how often each other cohort follows."""
     cdm = Cdm(spark, source)
-    return followup.cohort_outcome_summary(cdm.cohort, cdm.periods)
+    return followup.cohort_outcome_summary(cdm.cohort, cdm.periods, tasks_for(cdm, "cohort", "observation_period"))
 
 
 def drug_class_outcome_summary(
@@ -77,13 +77,14 @@ def drug_class_outcome_summary(
     cdm = Cdm(spark, source)
     ancestors = checkpoint(vocabulary.drug_ancestors(exposures.drugs_in_use(cdm.eras), cdm.relationships))
     outcome = select_cohort(cdm.cohort, cohort_id)
-    return followup.class_outcome_summary(cdm.eras, cdm.periods, outcome, cdm.concept, ancestors)
+    tasks = tasks_for(cdm, "drug_era", "observation_period")
+    return followup.class_outcome_summary(cdm.eras, cdm.periods, outcome, cdm.concept, ancestors, tasks)
 
 
 def followup_breakdown(spark: SparkSession, source: SourceLike, *, cohort_id: int = DEFAULT_COHORT) -> DataFrame:
     """Explain each drug's time at risk: all follow-up, that of people with an earlier outcome, that after a case."""
     cdm = Cdm(spark, source)
-    totals = followup.drug_followup_totals(cdm.eras, cdm.periods, select_cohort(cdm.cohort, cohort_id))
+    totals = drug_totals(cdm, select_cohort(cdm.cohort, cohort_id))
     return followup.followup_breakdown(totals)
 
 
@@ -92,7 +93,8 @@ def new_user_attrition(
 ) -> DataFrame:
     """For every drug, how many users each entry rule removes on the way to the population at risk."""
     cdm = Cdm(spark, source)
-    return risk.new_user_attrition(cdm.eras, cdm.periods, select_cohort(cdm.cohort, cohort_id), washout_days)
+    tasks = tasks_for(cdm, "drug_era", "observation_period")
+    return risk.new_user_attrition(cdm.eras, cdm.periods, select_cohort(cdm.cohort, cohort_id), washout_days, tasks)
 
 
 def drug_outcome_as_of_releases(
@@ -131,7 +133,7 @@ def washout_sensitivity(
 ) -> DataFrame:
     """How each drug's population at risk and outcome rate respond to the length of the washout."""
     cdm = Cdm(spark, source)
-    users = risk.followed_users(exposures.first_exposures(cdm.eras), cdm.periods, washouts, study_end)
+    users = risk.followed_users(first_uses(cdm), cdm.periods, washouts, study_end)
     at_risk = risk.time_at_risk(users, select_cohort(cdm.cohort, cohort_id))
     return risk.itt_rates(at_risk, "washout_days", "drug_concept_id")
 
@@ -229,8 +231,8 @@ def treatment_persistence(
 
 
 def _new_users(cdm: Cdm) -> DataFrame:
-    return exposures.new_users(exposures.first_exposures(cdm.eras), cdm.periods)
+    return exposures.new_users(first_uses(cdm), cdm.periods)
 
 
 def _all_outcomes(cdm: Cdm) -> DataFrame:
-    return followup.drug_outcome_summary(followup.drug_followup_totals(cdm.eras, cdm.periods, cdm.cohort), cdm.concept)
+    return followup.drug_outcome_summary(drug_totals(cdm, cdm.cohort), cdm.concept)

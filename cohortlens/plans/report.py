@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import followup, incidence, summaries
 from cohortlens.operators.cohorts import select_cohort
 from cohortlens.operators.strata import STRATUM
-from cohortlens.plans.steps import concurrently
+from cohortlens.plans.steps import concurrently, drug_totals
 from cohortlens.sources.cdm import Cdm, SourceLike
 from cohortlens.sources.csv import describe_csv, result_name, write_csv
 from cohortlens.sources.storage import checkpoint, output_folder
@@ -147,7 +147,7 @@ class _Report:
         return rows
 
     def drug_outcome_summary(self) -> DataFrame:
-        totals = followup.drug_followup_totals(self.cdm.eras, self.cdm.periods, self.cohort)
+        totals = drug_totals(self.cdm, self.cohort)
         rows = checkpoint(followup.drug_outcome_summary(totals, self.cdm.concept))
         for name in (self.file_name("drug_outcome_summary"), SUMMARY_COPY):
             write_csv(rows, self.folder, name)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.dates import age_decile
 from cohortlens.operators import strata
-from cohortlens.operators.exposures import first_exposures
 from cohortlens.operators.skew import lookup_join
+from cohortlens.plans.steps import first_uses
 from cohortlens.sources.cdm import Cdm, SourceLike
 from cohortlens.sources.storage import checkpoint
 from cohortlens.study import YearRange
@@ -48,4 +48,4 @@ def cases_by_stratum(
 
 def first_exposure(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each person's first era of each drug, before any washout applies."""
-    return first_exposures(Cdm(spark, source).eras)
+    return first_uses(Cdm(spark, source))

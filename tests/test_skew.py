@@ -90,6 +90,9 @@ def most_tasks(plans: list[str], key: str) -> int:
         "cdm_consistency_report",
         "collapsed_drug_eras",
         "treatment_persistence",
+        "drug_class_outcome_summary",
+        "drug_outcome_all_cohorts",
+        "washout_sensitivity",
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, hot_person, stored_plans, monkeypatch, name):
