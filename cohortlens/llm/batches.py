@@ -32,7 +32,8 @@ def over_texts(kernel: Kernel, result_type: str, text: Column | str, slice_bytes
             release_memory()
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return kernel(slices(batches))
+        yield from kernel(slices(batches))
+        release_memory()
 
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(F.make_valid_utf8(text_or_empty(text)))
 

@@ -195,28 +195,41 @@ def _leaning_terms(sample: DataFrame) -> DataFrame:
 def _pulls(model: ToxicityModel, sample: DataFrame, swaps: DataFrame, pairing: float) -> DataFrame:
     """For every ``term``, its ``pull``, how fast weight on it lowers the loss, and its feature's sum of ``squares``."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in row_ranges(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
-                counts, terms = _count_terms(batch["text"][first:last])
-                values = np.log1p(counts.values)
-                residual, labelled = (batch[name][first:last].to_numpy() for name in ("residual", "labelled"))
-                pull = np.bincount(counts.columns, values * residual[counts.rows], len(terms))
-                squares = np.bincount(counts.columns, values**2 * labelled[counts.rows], len(terms))
-                yield pa.record_batch({"term": terms, "pull": pull.astype(float), "squares": squares.astype(float)})
-
+            for first, last in row_ranges(pc.binary_length(batch[0]).to_numpy(), _SLICE_BYTES):
+                yield batch[first:last]
+            release_memory()
+
+    def logits(texts: pa.Array) -> np.ndarray:
+        return _features(texts, pa.array(model.terms, pa.string())).times(model.weights, len(texts))
+
+    def add_up(texts: pa.Array, residual: np.ndarray, labelled: bool) -> pa.RecordBatch:
+        counts, terms = _count_terms(texts)
+        values = np.log1p(counts.values)
+        pull = np.bincount(counts.columns, values * residual[counts.rows], len(terms))
+        squares = np.bincount(counts.columns, values**2 * labelled, len(terms))
+        return pa.record_batch({"term": terms, "pull": pull.astype(float), "squares": squares.astype(float)})
+
+    def of_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in sliced(batches):
+            missed = part["label"].to_numpy() - logistic(logits(part["text"]))
+            yield add_up(part["text"], part["weight"].to_numpy() / mean_weight * missed, labelled=True)
+
+    def of_swaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in sliced(batches):
+            shift = 2 * pairing * rows / pairs * (logits(part["original"]) - logits(part["swapped"]))
+            yield add_up(part["original"], -shift, labelled=False)
+            yield add_up(part["swapped"], shift, labelled=False)
+
+    # Texts are scored where their terms are counted. Each further Python step in a task would start a worker
+    # of its own, which then holds executor memory for as long as the session lasts.
     rows, mean_weight = sample.agg(F.count("*"), F.avg("weight")).first()
-    missed = F.col("weight") / mean_weight * (F.col("label") - model.score("text"))
-    residuals = sample.select("text", missed.alias("residual"), F.lit(1).alias("labelled"))
+    schema = "term string, pull double, squares double"
+    pulls = sample.select("text", "label", "weight").mapInArrow(of_examples, schema)
     if pairs := swaps.count():
-        shift = 2 * pairing * rows / pairs * (model.logit("original") - model.logit("swapped"))
-        sides = swaps.withColumn("shift", shift).selectExpr("stack(2, original, -shift, 0, swapped, shift, 0)")
-        residuals = residuals.union(sides)
-    return (
-        residuals.mapInArrow(add_up, "term string, pull double, squares double")
-        .groupBy("term")
-        .agg(F.sum("pull").alias("pull"), F.sum("squares").alias("squares"))
-    )
+        pulls = pulls.union(swaps.mapInArrow(of_swaps, schema))
+    return pulls.groupBy("term").agg(F.sum("pull").alias("pull"), F.sum("squares").alias("squares"))
 
 
 def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[_Sparse, pa.Array]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm import jobs, learning, toxicity
 from tests.llm.support import ODD_ROWS, Corpus, assert_untouched, documents, prose, with_clashes
 from tests.support.compare import assert_same
-from tests.support.plans import assert_distributed
+from tests.support.plans import assert_distributed, plan_of
 
 
 def scores(spark, model, texts) -> list[float]:
@@ -72,6 +72,20 @@ def test_the_size_of_a_step_does_not_change_the_scores(spark, biased, model):
     assert scores(spark, stepwise, texts) == pytest.approx(scores(spark, model, texts), abs=0.005)
 
 
+def test_pulls_are_right_and_take_one_python_worker_per_task(spark):
+    model = toxicity.ToxicityModel(("xx ",), np.array([2.0, 0.0, -1.0]))
+    sample = spark.createDataFrame([("xx yy", 1, 3.0), ("yy", 0, 1.0)], "text string, label int, weight double")
+    swaps = spark.createDataFrame([("xx", "zz")], "original string, swapped string")
+    pulls = toxicity._pulls(model, sample, swaps, pairing=0.25)
+    plan = plan_of(pulls)
+    assert "EvalPython" not in plan and plan.count(") MapInArrow") == plan.count(") Scan") == 2
+
+    once = np.log(2)
+    toxic, clean, shift = 1.5 * (1 - learning.logistic(2 * once - 1)), -0.5 * learning.logistic(-1), 2 * once
+    expected = {"xx ": (toxic - shift, 1), "yy ": (toxic + clean, 2), "zz ": (shift, 0)}
+    assert {row.term: pytest.approx((row.pull / once, row.squares / once**2)) for row in pulls.collect()} == expected
+
+
 def test_job_is_accurate_on_held_out_documents_and_never_sees_their_labels(spark, corpus, tmp_path, stored_plans):
     scored, truth = jobs.toxicity_scores(spark, corpus.folder), dict(corpus.rows("SELECT doc_id, toxic FROM labels"))
     held_out = [row for row in scored.collect() if row.held_out and row.doc_id in truth]
