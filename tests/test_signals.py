@@ -166,7 +166,7 @@ def test_a_large_arm_is_not_shuffled_to_find_a_few_partners(spark, monkeypatch):
     couples = matching.match_users(arms, matching.fit_propensities(arms), 0.1, seed=3)
     drawn = arms.selectExpr("shiftrightunsigned(xxhash64(3L, drug_a, drug_b, person_id), 1)", "person_id", "in_a")
     a, b = ([row.person_id for row in sorted(drawn.collect()) if row.in_a == arm] for arm in (True, False))
-    assert_rows(couples.selectExpr("a.person_id AS a", "b.person_id AS b"), list(zip(a, b)))
+    assert_rows(couples.selectExpr("a.person_id AS a", "b.person_id AS b"), sorted(zip(a, b)))
     assert 100 <= sum(shuffled) < 200
 
 
