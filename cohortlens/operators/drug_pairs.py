concomitant_drug_outcomes: shuffle by person and stay there

Symptom: The job shuffled 561 MB for 118 MB of input, and needed over five times its input in scratch disk.
Evidence: Eras were shuffled three times to be merged and cut (97, 97 and 84 MB), exposures once for each side of the pair join (208 MB), and every person's pairs again to count people (43 MB).
Fix: Eras move once, by person, and are merged by one sort and cut in that task. Both sides of the pair join share one shuffle by person, so on large inputs only totals leave it. Hot people are merged beforehand and still paired by calendar block.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 875 -> 697 s, shuffle 5.91 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.97 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 424 -> 457 MB; at 6 GB of input CPU 3648 -> 2366 s, shuffle 36.29 -> 12.22 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 5.87 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 746 -> 713 s, shuffle 5.12 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.36 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 424 MB.

@@ -1,6 +1,6 @@
 """Analyses of two drugs: taken together, or as rivals within a class."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import named, sums
@@ -9,7 +9,15 @@ from cohortlens.functions.rates import daily_rate_per_1000
 from cohortlens.operators.cohorts import outcome_dates
 from cohortlens.operators.exposures import USER, dated_eras
 from cohortlens.operators.intervals import merge_intervals
-from cohortlens.operators.skew import lookup_join, overlap_join
+from cohortlens.operators.skew import (
+    gathered,
+    hot_keys,
+    lookup_join,
+    needs_dividing,
+    overlap_join,
+    shrink_hot,
+    split_hot,
+)
 from cohortlens.operators.strata import with_demographics
 from cohortlens.operators.vocabulary import rivals
 from cohortlens.sources.storage import checkpoint
@@ -17,20 +25,26 @@ from cohortlens.study import PERSISTENCE_DAYS
 
 # About the length of a typical exposure. It sets the cost of the overlap join, not its result.
 _BLOCK_DAYS = 128
+# Each of a person's exposures meets each other one, so fewer rows than usual make them hot.
+_HOT_EXPOSURE_ROWS = 1_000
 _PAIR = {"drug_a": "least(drug_concept_id, rival_id)", "drug_b": "greatest(drug_concept_id, rival_id)"}
 
 
 def exposed_at_risk(
     eras: DataFrame, spans: DataFrame, outcome: DataFrame, hot: dict[int, int], tasks: int = 1
 ) -> DataFrame:
-    """Collapsed exposures cut to the person's observed days up to onset, and whether each ``ends_in_onset``."""
+    """Collapsed exposures cut to the person's observed days up to onset, and whether each ``ends_in_onset``.
+
+    Eras are shuffled once, by person, to be both merged and cut. Those of hot people are merged before that.
+    """
     at_risk = (
         spans.join(outcome_dates(outcome), "person_id", "left")
         .selectExpr("person_id", "span_start", "least(span_end, outcome_date) AS risk_end", "outcome_date")
         .where("span_start <= risk_end")
     )
-    exposures = merge_intervals(dated_eras(eras), USER, PERSISTENCE_DAYS, tasks)
-    return overlap_join(exposures, at_risk, ("starts", "ends"), ("span_start", "risk_end"), hot).selectExpr(
+    dated = shrink_hot(dated_eras(eras), "person_id", lambda rows: merge_intervals(rows, USER, PERSISTENCE_DAYS, tasks))
+    exposures = merge_intervals(gathered(dated, tasks, "person_id"), USER, PERSISTENCE_DAYS, aggregate=False)
+    return overlap_join(exposures, at_risk, ("starts", "ends"), ("span_start", "risk_end"), hot, tasks).selectExpr(
         *USER,
         "greatest(starts, span_start) AS starts",
         "least(ends, risk_end) AS ends",
@@ -38,36 +52,28 @@ def exposed_at_risk(
     )
 
 
-def concomitant_rates(exposed: DataFrame) -> DataFrame:
+def concomitant_rates(exposed: DataFrame, tasks: int = 1) -> DataFrame:
     """People, shared days and onsets for each two drugs that overlap in :func:`exposed_at_risk`.
 
-    Two exposures overlap if one starts while the other runs. Each start is looked up among the
-    exposures running in its own block of the calendar. So each overlap is found once, a person's
-    exposures at other times never meet, and a long history spreads over many tasks.
+    Where the rows are divided among ``tasks``, a task has room to pair a person's exposures and to count
+    that person, so only totals move on. Long histories, and undivided inputs, are paired by the calendar.
     """
-    starting = exposed.withColumn("block", calendar_block("starts", _BLOCK_DAYS))
-    running = starting.withColumn("last_block", calendar_block("ends", _BLOCK_DAYS)).selectExpr(
-        "person_id",
-        "drug_concept_id AS rival_id",
-        "starts AS rival_starts",
-        "ends AS rival_ends",
-        "ends_in_onset AS rival_ends_in_onset",
-        "explode(sequence(block, last_block)) AS block",
-    )
-    return (
-        starting.join(running, ["person_id", "block"])
-        .where("starts BETWEEN rival_starts AND rival_ends")
-        .where("starts > rival_starts OR drug_concept_id > rival_id")
-        .groupBy(*named(**_PAIR))
-        .agg(
-            *named(
-                people="count(DISTINCT person_id)",
-                person_days="sum(datediff(least(ends, rival_ends), starts) + 1)",
-                cases="count_if(ends_in_onset AND rival_ends_in_onset)",
-            )
-        )
-        .withColumn("rate_per_1000", daily_rate_per_1000("cases", "person_days"))
-    )
+    figures = {
+        "people": "count(DISTINCT person_id)",
+        "person_days": "sum(datediff(last_day, first_day) + 1)",
+        "cases": "count_if(ends_in_onset)",
+    }
+
+    def totals(overlaps: DataFrame) -> DataFrame:
+        return overlaps.groupBy(*named(**_PAIR)).agg(*named(**figures))
+
+    if needs_dividing(exposed, tasks):
+        short, long = split_hot(exposed, "person_id", hot_keys(exposed, "person_id", _HOT_EXPOSURE_ROWS))
+        both = totals(_overlaps(short, tasks, "person_id")).union(totals(_overlaps_by_calendar(long, tasks)))
+        pairs = both.groupBy(*_PAIR).agg(*sums(*figures))
+    else:
+        pairs = totals(_overlaps_by_calendar(exposed, tasks))
+    return pairs.withColumn("rate_per_1000", daily_rate_per_1000("cases", "person_days"))
 
 
 def compare_rivals(at_risk: DataFrame, person: DataFrame, classes: DataFrame) -> DataFrame:
@@ -113,3 +119,40 @@ def compare_rivals(at_risk: DataFrame, person: DataFrame, classes: DataFrame) ->
         )
         .where("users_a > 0 AND users_b > 0")
     )
+
+
+def _overlaps(exposed: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """The days, ``first_day`` to ``last_day``, that two exposures with equal ``keys`` share; each couple once.
+
+    Both sides of the join are the same rows, so one shuffle serves them. It takes twice the tasks to hold both.
+    """
+    own = gathered(exposed, 2 * tasks, *keys)
+    other = own.selectExpr(
+        *keys,
+        "drug_concept_id AS rival_id",
+        "starts AS rival_starts",
+        "ends AS rival_ends",
+        "ends_in_onset AS rival_ends_in_onset",
+    )
+    return (
+        own.join(other, list(keys))
+        .where("drug_concept_id < rival_id AND starts <= rival_ends AND rival_starts <= ends")
+        .selectExpr(
+            *keys,
+            "drug_concept_id",
+            "rival_id",
+            "greatest(starts, rival_starts) AS first_day",
+            "least(ends, rival_ends) AS last_day",
+            "ends_in_onset AND rival_ends_in_onset AS ends_in_onset",
+        )
+    )
+
+
+def _overlaps_by_calendar(exposed: DataFrame, tasks: int) -> DataFrame:
+    """Each person's :func:`_overlaps`, found in the block of the calendar in which they begin.
+
+    Exposures at different times never meet, and a long history spreads over many tasks.
+    """
+    first, last, beginning = (calendar_block(day, _BLOCK_DAYS) for day in ("starts", "ends", "first_day"))
+    in_blocks = exposed.withColumn("block", F.explode(F.sequence(first, last)))
+    return _overlaps(in_blocks, tasks, "person_id", "block").where(F.col("block") == beginning)

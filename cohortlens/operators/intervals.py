@@ -1,6 +1,6 @@
 """Algebra on intervals with inclusive ``starts`` and ``ends``, which may be dates or integers.
 
-Each operator first aggregates to one row per key and boundary. The window that follows therefore
+By default each operator first aggregates to one row per key and boundary. The window that follows therefore
 sees at most one row per calendar day of a key, however many rows the key has. Both steps are divided
 among ``tasks`` tasks; see :func:`cohortlens.operators.skew.divided`.
 """
@@ -14,29 +14,35 @@ from cohortlens.functions.columns import named
 from cohortlens.operators.skew import divided
 
 
-def by_start(intervals: DataFrame, keys: Sequence[str], tasks: int = 1, **counts: str) -> DataFrame:
+def by_start(
+    intervals: DataFrame, keys: Sequence[str], tasks: int = 1, *, aggregate: bool = True, **counts: str
+) -> DataFrame:
     """One row per key and start, with its latest end, the ``next_start`` and the ``reach``.
 
     The reach is the latest end among this and the key's earlier starts. ``counts`` are further
-    aggregates over the rows that share the start.
+    aggregates over the rows that share the start. Without ``aggregate`` those rows stay apart, uncounted,
+    and only the last of them has the full reach and a later ``next_start``.
     """
-    starts = divided(intervals, tasks, *keys, "starts").groupBy(*keys, "starts").agg(*named(ends="max(ends)", **counts))
-    return divided(starts, tasks, *keys).selectExpr(
+    if aggregate:
+        starts = divided(intervals, tasks, *keys, "starts").groupBy(*keys, "starts")
+        intervals = starts.agg(*named(ends="max(ends)", **counts))
+    return divided(intervals, tasks, *keys).selectExpr(
         "*", f"max(ends) {_so_far(keys)} AS reach", f"lead(starts) {_in_order(keys)} AS next_start"
     )
 
 
 def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], gap: int = 1, tasks: int = 1, **counts: str
+    intervals: DataFrame, keys: Sequence[str], gap: int = 1, tasks: int = 1, *, aggregate: bool = True, **counts: str
 ) -> DataFrame:
     """Fuse each key's intervals that start at most ``gap`` after the latest end so far.
 
     The default fuses those that overlap or touch. ``counts`` are aggregates that can be taken per
-    start and then added up over each merged interval.
+    start and then added up over each merged interval. With no counts and no hot key, one sort does the
+    work and there is no need to ``aggregate`` by start first.
     """
     # Only the last row of each merged interval is kept. The one kept before it knows where it began.
     return (
-        by_start(intervals, keys, tasks, **counts)
+        by_start(intervals, keys, tasks, aggregate=aggregate, **counts)
         .selectExpr(
             *keys,
             "starts",

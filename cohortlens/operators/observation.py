@@ -29,7 +29,7 @@ def people_with_many_periods(periods: DataFrame) -> dict[int, int]:
     return hot_keys(periods, "person_id", _HOT_PERIOD_ROWS)
 
 
-def observation_spans(periods: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
+def observation_spans(periods: DataFrame, window: StudyWindow = STUDY_WINDOW, tasks: int = 1) -> DataFrame:
     """Each person's maximal runs of observed days inside the window.
 
     Spans neither overlap nor touch, so a day lies in at most one of a person's spans.
@@ -40,7 +40,7 @@ def observation_spans(periods: DataFrame, window: StudyWindow = STUDY_WINDOW) ->
         .where(f"starts <= {last} AND ends >= {first}")
         .selectExpr("person_id", f"greatest(starts, {first}) AS starts", f"least(ends, {last}) AS ends")
     )
-    return merge_intervals(clipped, ["person_id"], period_rows="count(*)").selectExpr(
+    return merge_intervals(clipped, ["person_id"], tasks=tasks, period_rows="count(*)").selectExpr(
         "person_id",
         "starts AS span_start",
         "ends AS span_end",

@@ -1,7 +1,7 @@
 """Joining and ranking where one key may hold a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,14 @@ def divided(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if needs_dividing(rows, tasks) else rows
 
 
+def gathered(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Like :func:`divided`, also where the session has tasks enough, so that later steps within a key share a shuffle.
+
+    Only rows that ask for a single task, being few or bucketed, are left alone.
+    """
+    return divided(rows.repartition(*keys), tasks, *keys) if tasks > 1 else rows
+
+
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> dict[int, int]:
     """The heaviest values of ``key``, each with the number of tasks to spread it over.
 
@@ -73,6 +81,20 @@ def salt(rows: DataFrame, key: str, hot: dict[int, int]) -> Column:
     return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salt_count(key, hot))
 
 
+def split_hot(rows: DataFrame, key: str, hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary keys, null among them, and those of the ``hot`` ones."""
+    is_hot = salt_count(key, hot) > 1
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def shrink_hot(rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``shrink`` to the rows of the hot keys only, so that they fit a task when they are :func:`gathered`."""
+    if not (hot := hot_keys(rows, key)):
+        return rows
+    ordinary, heavy = split_hot(rows, key, hot)
+    return ordinary.unionByName(shrink(heavy))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

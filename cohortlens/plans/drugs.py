@@ -211,10 +211,11 @@ def concomitant_drug_outcomes(
 ) -> DataFrame:
     """Outcome rates while two drugs are taken together, as a screen for interactions."""
     cdm = Cdm(spark, source)
-    spans, hot = observation_spans(cdm.periods, window), people_with_many_periods(cdm.periods)
+    tasks = tasks_for(cdm, "drug_era")
+    spans, hot = observation_spans(cdm.periods, window, tasks), people_with_many_periods(cdm.periods)
     outcome = select_cohort(cdm.cohort, cohort_id)
-    exposed = drug_pairs.exposed_at_risk(cdm.eras, spans, outcome, hot, tasks_for(cdm, "drug_era"))
-    return drug_pairs.concomitant_rates(checkpoint(exposed))
+    exposed = drug_pairs.exposed_at_risk(cdm.eras, spans, outcome, hot, tasks)
+    return drug_pairs.concomitant_rates(checkpoint(exposed), tasks)
 
 
 def treatment_persistence(
