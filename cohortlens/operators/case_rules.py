rule_based_cohorts: give each task a bounded share of the people

Symptom: The job spilled to disk on large inputs, because what a task holds grew with the data.
Evidence: Every era and episode went through a distinct, a list of cohorts per day and a sort, in the session's fixed number of partitions; the distinct left 6.7 of 7.1 million rows. On 1.2 GB with 12 partitions, Spark's event log shows these two stages spilling 553 and 2,550 MB.
Fix: Records are dealt by person to one task per 500,000 rows and go straight into the rule windows, with no hash table or lists in front. Only hot people's repeats are dropped beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 739 -> 543 s, shuffle 1.59 -> 0.83 GB, spill 0.87 -> 0.00 GB, read 0.58 -> 1.02 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 755 -> 191 MB; at 6 GB of input CPU 2914 -> 1835 s, shuffle 9.81 -> 5.18 GB, spill 3.57 -> 0.00 GB, read 3.49 -> 6.13 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 629 -> 235 MB; with hot keys, at 1 GB of input CPU 734 -> 472 s, shuffle 1.38 -> 0.74 GB, spill 0.67 -> 0.00 GB, read 0.55 -> 1.37 GB, longest task 33 -> 5 s, peak JVM execution memory of a task 688 -> 195 MB.

@@ -11,7 +11,7 @@ from cohortlens.functions.columns import named
 from cohortlens.operators.cohorts import dated_episodes
 from cohortlens.operators.exposures import dated_eras
 from cohortlens.operators.observation import SPAN_DAYS
-from cohortlens.operators.skew import overlap_join
+from cohortlens.operators.skew import gathered, overlap_join, shrink_hot
 
 _RULE = re.compile(r"(no-)?(episode|era):(-?\d+):(-?\d+)")
 
@@ -61,11 +61,17 @@ class CaseDefinition:
 
 
 def apply_definitions(
-    cohort: DataFrame, eras: DataFrame, spans: DataFrame, definitions: Sequence[CaseDefinition], hot: dict[int, int]
+    cohort: DataFrame,
+    eras: DataFrame,
+    spans: DataFrame,
+    definitions: Sequence[CaseDefinition],
+    hot: dict[int, int],
+    tasks: int = 1,
 ) -> DataFrame:
     """Per ``definition_name``, cohort and subject: the earliest observed start that qualifies, to the end of its span.
 
-    Records are first reduced to one row per person and day, so each rule is a window over the calendar.
+    People are divided among ``tasks``, and each rule is a window over the days on which their records start.
+    Repeats change no rule, so they are dropped only for hot people, whose rows the calendar then bounds.
     """
     rules = dict.fromkeys(rule for definition in definitions for rule in definition.rules)
     flags = {rule: f"rule_{number}" for number, rule in enumerate(rules)}
@@ -76,20 +82,18 @@ def apply_definitions(
         found = {rule: F.count_if(F.expr(present)).over(frame) > 0 for rule, frame in frames.items()}
         return rows.withColumns({flags[rule]: found[rule] == rule.required for rule in found})
 
-    days = (
+    # Eras are the rows without a cohort.
+    records = (
         dated_episodes(cohort)
         .unionByName(dated_eras(eras), allowMissingColumns=True)
         .select("person_id", "starts", "cohort_definition_id")
-        .distinct()
-        .repartition("person_id")
-        .groupBy("person_id", "starts")
-        .agg(*named(cohorts="collect_list(cohort_definition_id)", has_era="bool_or(cohort_definition_id IS NULL)"))
     )
-    episodes = judged(days, "era", "has_era", "person_id").withColumn("cohort_definition_id", F.explode("cohorts"))
+    days = gathered(shrink_hot(records, "person_id", lambda rows: rows.distinct()), tasks, "person_id")
+    episodes = judged(days, "era", "cohort_definition_id IS NULL", "person_id").dropna(subset="cohort_definition_id")
     candidates = judged(episodes, "episode", "true", "person_id", "cohort_definition_id")
     met = (f"if({' AND '.join(['true', *map(flags.get, one.rules)])}, '{one.name}', NULL)" for one in definitions)
     return (
-        overlap_join(candidates, spans, ("starts", "starts"), SPAN_DAYS, hot)
+        overlap_join(candidates, spans, ("starts", "starts"), SPAN_DAYS, hot, tasks)
         .selectExpr("*", f"explode(array_compact(array({', '.join(met)}))) AS definition_name")
         .groupBy("definition_name", "cohort_definition_id", *named(subject_id="person_id"))
         .agg(*named(cohort_start_date="min(starts)", cohort_end_date="min(span_end)"))

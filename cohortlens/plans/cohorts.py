@@ -43,8 +43,9 @@ def rule_based_cohorts(
         raise ValueError("there must be a definition, and each needs a name of its own")
     cdm = Cdm(spark, source)
     folder = output_folder(spark, out_dir)
-    spans, hot = observation_spans(cdm.periods, window), people_with_many_periods(cdm.periods)
-    entries = checkpoint(apply_definitions(cdm.cohort, cdm.eras, spans, definitions, hot))
+    tasks = tasks_for(cdm, "drug_era", "cohort", "observation_period")
+    spans, hot = observation_spans(cdm.periods, window, tasks), people_with_many_periods(cdm.periods)
+    entries = checkpoint(apply_definitions(cdm.cohort, cdm.eras, spans, definitions, hot, tasks))
 
     def store(name: str) -> DataFrame:
         own = entries.where(entries.definition_name == name).drop("definition_name")

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from cohortlens.operators import drug_pairs, skew
-from cohortlens.plans import drugs
+from cohortlens.operators import drug_pairs, observation, skew
+from cohortlens.plans import cohorts, drugs
 from tests.support.compare import Sql, assert_rows, assert_same
 from tests.support.plans import measured
 from tests.support.sources import numbered, tangled_tables, write_source
@@ -59,3 +59,27 @@ def test_drugs_taken_together_are_counted_alike_for_odd_and_hot_rows(spark, odd,
     for module in (skew, drug_pairs):
         monkeypatch.setattr(module, "hot_keys", lambda *_: hot)
     assert_same(drugs.concomitant_drug_outcomes(spark, odd.folder), odd.defined("concomitant_drug_outcomes"))
+
+
+def test_records_are_shuffled_once_to_be_judged_and_never_collected(spark, odd, stored_plans):
+    cohorts.rule_based_cohorts(spark, odd.folder)
+    assert len(shuffles_of(stored_plans[0], "cohort_definition_id")) == 1
+    assert "collect_list" not in stored_plans[0]
+
+
+@with_and_without_hot_people
+def test_case_rules_judge_odd_and_hot_rows_alike(spark, odd, monkeypatch, hot):
+    for module in (skew, observation):
+        monkeypatch.setattr(module, "hot_keys", lambda *_: hot)
+    assert_same(cohorts.rule_based_cohorts(spark, odd.folder), odd.defined("rule_based_cohorts"))
+
+
+def test_an_episode_without_a_cohort_is_no_candidate(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        observation_period=[(1, 1, "2010-01-01", "2012-12-31")],
+        drug_era=[(1, 1, 101, "2011-01-01")],
+        cohort=[(None, 1, "2011-01-01"), (4, 1, "2011-01-01"), (4, 1, "2011-01-01")],
+    )
+    entries = cohorts.rule_based_cohorts(spark, source)
+    assert_rows(entries.select("definition_name", "cohort_definition_id"), [("treated", 4)])

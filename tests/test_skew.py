@@ -93,6 +93,7 @@ def most_tasks(plans: list[str], key: str) -> int:
         "drug_class_outcome_summary",
         "drug_outcome_all_cohorts",
         "washout_sensitivity",
+        "rule_based_cohorts",
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, hot_person, stored_plans, monkeypatch, name):
