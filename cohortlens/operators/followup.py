drug_outcome_all_cohorts: stack periods where they are repeated

Symptom: The job shuffled 378 MB for 118 MB of input.
Evidence: Each period was repeated for its person's outcomes and split into four boundaries, and those 6.0 million rows were shuffled twice (130 and 103 MB). Adding them up in between only brought them down to 4.5 million.
Fix: One left join repeats the periods, one sort stacks their boundaries in the task that makes them, and only the finished stretches go on to the exposures. Hot people's boundaries are still added up over many tasks first. The other jobs built on follow-up totals share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 659 -> 530 s, shuffle 3.92 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.89 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 197 MB; at 6 GB of input CPU 3095 -> 1883 s, shuffle 24.19 -> 10.29 GB, spill 6.26 -> 0.00 GB, read 5.68 -> 5.34 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 1309 -> 537 MB; with hot keys, at 1 GB of input CPU 659 -> 502 s, shuffle 3.54 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.27 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 197 MB.

@@ -16,7 +16,7 @@ from cohortlens.functions.rates import proportion_per_1000, rate_per_1000
 from cohortlens.operators.cohorts import as_outcomes, members
 from cohortlens.operators.exposures import earliest_interval, first_exposures
 from cohortlens.operators.observation import people_with_many_periods, period_depth, valid_periods
-from cohortlens.operators.skew import calendar_join, lookup_join, salted_join
+from cohortlens.operators.skew import calendar_join, divided, lookup_join, needs_dividing, salted_join, split_hot
 from cohortlens.operators.vocabulary import attach_name
 from cohortlens.study import WASHOUT_DAYS
 
@@ -72,16 +72,13 @@ def followup_totals(
     exposure meets one stretch per outcome however many period rows hold it. If ``exposures`` are divided
     among ``tasks`` by person, the stretches are brought to them and they need no further shuffle.
     """
-    observed, hot = valid_periods(periods), people_with_many_periods(periods)
-    stretches = period_depth(
-        observed.unionByName(salted_join(observed, outcomes, "person_id", hot=hot), allowMissingColumns=True),
-        washout_days,
-        ["person_id", "outcome_cohort_id", "outcome_date"],
-        tasks,
-        summed_ends="unix_date(ends)",
-        reaching_outcome="if(ends >= outcome_date, 1, 0)",
-        days_past_outcome="greatest(datediff(ends, outcome_date), 0)",
-    ).where("washed_out > 0")
+    hot = people_with_many_periods(periods)
+    ordinary, heavy = split_hot(valid_periods(periods), "person_id", hot)
+    stretches = _stretches(ordinary, outcomes, washout_days, {}, tasks)
+    if hot:
+        stretches = stretches.unionByName(_stretches(heavy, outcomes, washout_days, hot, tasks))
+    else:
+        stretches = divided(stretches, tasks, "person_id")
     return (
         calendar_join(exposures, stretches, "index_date", hot, tasks)
         .selectExpr(
@@ -214,3 +211,30 @@ def top_drugs(summary: DataFrame, count: int, min_cases: int) -> DataFrame:
             "ir_pp_1000pp",
         )
     )
+
+
+def _stretches(
+    observed: DataFrame, outcomes: DataFrame, washout_days: int, hot: dict[int, int], tasks: int
+) -> DataFrame:
+    """The stretches in which new use can begin, once without an outcome and once for each that the person has.
+
+    Either all the people are ``hot`` or none is. A period has four boundaries per outcome, which are worth a
+    shuffle only for hot people, where many coincide. The others' are stacked in the task that makes them.
+    """
+    keys = ["person_id", "outcome_cohort_id", "outcome_date"]
+    # People who have no outcome get their row without one from the left join.
+    followed_for = outcomes.unionByName(outcomes.select("person_id").distinct(), allowMissingColumns=True)
+    # Stacking gets tasks of its own, so that none holds both boundaries and exposures.
+    intervals = salted_join(observed, followed_for, "person_id", "left", hot=hot, tasks=2 * tasks)
+    if not hot and not needs_dividing(intervals, tasks):
+        intervals = intervals.repartition(*keys)
+    return period_depth(
+        intervals,
+        washout_days,
+        keys,
+        tasks,
+        aggregate=bool(hot),
+        summed_ends="unix_date(ends)",
+        reaching_outcome="if(ends >= outcome_date, 1, 0)",
+        days_past_outcome="greatest(datediff(ends, outcome_date), 0)",
+    ).where("washed_out > 0")

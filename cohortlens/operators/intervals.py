@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import named
+from cohortlens.functions.columns import named, sums
 from cohortlens.operators.skew import divided
 
 
@@ -71,31 +71,30 @@ def overlapping_starts(intervals: DataFrame, keys: Sequence[str], tasks: int = 1
     )
 
 
-def stack_intervals(intervals: DataFrame, keys: Sequence[str], weights: Sequence[str], tasks: int = 1) -> DataFrame:
+def stack_intervals(
+    intervals: DataFrame, keys: Sequence[str], weights: Sequence[str], tasks: int = 1, *, aggregate: bool = True
+) -> DataFrame:
     """Cut each key's intervals into disjoint stretches and sum the weights of those that cover each.
 
     A point then matches one stretch instead of every interval that holds it. Gaps come out as
     stretches of weight 0. The result is partitioned by the first key, ready for a join on it.
+    Rows that are so already, and have no hot key, need no ``aggregate`` by boundary and then no shuffle.
     """
-    boundaries = intervals.selectExpr("*", "explode(array(1, -1)) AS direction").withColumn(
-        "starts", F.expr("if(direction = 1, starts, ends + 1)")
-    )
-    steps = (
-        divided(boundaries, tasks, *keys, "starts")
-        .groupBy(*keys, "starts")
-        .agg(*named(**{weight: f"sum(direction * {weight})" for weight in weights}))
-        .repartition(keys[0])
-    )
-    return (
-        divided(steps, tasks, keys[0])
-        .selectExpr(
-            *keys,
-            "starts",
-            f"lead(starts) {_in_order(keys)} - 1 AS ends",
-            *(f"sum({weight}) {_so_far(keys)} AS {weight}" for weight in weights),
-        )
-        .where("ends IS NOT NULL")
+    steps = intervals.selectExpr("*", "explode(array(1, -1)) AS direction").selectExpr(
+        *keys,
+        "if(direction = 1, starts, ends + 1) AS starts",
+        *(f"direction * {weight} AS {weight}" for weight in weights),
     )
+    if aggregate:
+        steps = divided(steps, tasks, *keys, "starts").groupBy(*keys, "starts").agg(*sums(*weights))
+        steps = divided(steps.repartition(keys[0]), tasks, keys[0])
+    # Of the steps at one boundary, only the last has taken them all in and leads to a later one.
+    return steps.selectExpr(
+        *keys,
+        "starts",
+        f"lead(starts) {_in_order(keys)} - 1 AS ends",
+        *(f"sum({weight}) {_so_far(keys)} AS {weight}" for weight in weights),
+    ).where("starts <= ends")
 
 
 def split_by_year(rows: DataFrame, start: str, end: str) -> DataFrame:

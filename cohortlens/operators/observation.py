@@ -116,12 +116,19 @@ def eligible_stretches(periods: DataFrame, washouts: Sequence[int]) -> DataFrame
 
 
 def period_depth(
-    intervals: DataFrame, washout_days: int, keys: Sequence[str] = ("person_id",), tasks: int = 1, **weights: str
+    intervals: DataFrame,
+    washout_days: int,
+    keys: Sequence[str] = ("person_id",),
+    tasks: int = 1,
+    *,
+    aggregate: bool = True,
+    **weights: str,
 ) -> DataFrame:
     """Disjoint stretches of the days in valid periods, with how many period rows apply to each.
 
     ``holding`` counts the rows that hold the day and ``washed_out`` those of them that began at least
     ``washout_days`` earlier. Each of ``weights`` is summed over the rows that hold the day.
+    For ``aggregate`` see :func:`cohortlens.operators.intervals.stack_intervals`.
     """
     both_roles = (
         intervals.selectExpr("*", "explode(array(0, 1)) AS washed_out")
@@ -135,7 +142,8 @@ def period_depth(
         )
         .where("starts <= ends")
     )
-    return stack_intervals(both_roles, keys, ["holding", "washed_out", *weights], tasks).where("holding > 0")
+    stretches = stack_intervals(both_roles, keys, ["holding", "washed_out", *weights], tasks, aggregate=aggregate)
+    return stretches.where("holding > 0")
 
 
 def _checked(washout_days: int) -> int:

@@ -83,3 +83,16 @@ def test_an_episode_without_a_cohort_is_no_candidate(spark, tmp_path):
     )
     entries = cohorts.rule_based_cohorts(spark, source)
     assert_rows(entries.select("definition_name", "cohort_definition_id"), [("treated", 4)])
+
+
+@pytest.mark.parametrize("task_rows", [300, 500_000])
+def test_only_finished_stretches_of_periods_are_shuffled(spark, odd, stored_plans, monkeypatch, task_rows):
+    monkeypatch.setattr(skew, "TASK_ROWS", task_rows)
+    drugs.drug_outcome_all_cohorts(spark, odd.folder)
+    assert len(shuffles_of(stored_plans[0], "washed_out")) == 1
+
+
+@with_and_without_hot_people
+def test_follow_up_is_totalled_alike_for_odd_and_hot_rows(spark, odd, monkeypatch, hot):
+    monkeypatch.setattr(observation, "hot_keys", lambda *_: hot)
+    assert_same(drugs.drug_outcome_all_cohorts(spark, odd.folder), odd.defined("drug_outcome_all_cohorts"))
