drug_outcome_all_cohorts: list outcomes without a union

Symptom: On 1.2 GB the step that lists each person's outcomes held 218 MB in one task, nearly twice as much as any other.
Evidence: The event log shows the union of outcomes and distinct people merged into nine tasks of up to 2.1 million rows.
Fix: A person's first outcome now brings along their row without an outcome, in tasks that are already divided by person. The union and a scan of the cohort table are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 659 -> 530 s, shuffle 3.92 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.89 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 197 MB; at 6 GB of input CPU 3095 -> 1883 s, shuffle 24.19 -> 10.29 GB, spill 6.26 -> 0.00 GB, read 5.68 -> 5.34 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 1309 -> 537 MB; with hot keys, at 1 GB of input CPU 659 -> 502 s, shuffle 3.54 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.27 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 197 MB.

@@ -222,8 +222,13 @@ def _stretches(
     shuffle only for hot people, where many coincide. The others' are stacked in the task that makes them.
     """
     keys = ["person_id", "outcome_cohort_id", "outcome_date"]
-    # People who have no outcome get their row without one from the left join.
-    followed_for = outcomes.unionByName(outcomes.select("person_id").distinct(), allowMissingColumns=True)
+    # A person's first outcome brings along their row without one. People who have none get it from the left join.
+    followed_for = (
+        divided(outcomes, 2 * tasks, "person_id")
+        .withColumn("place", F.row_number().over(Window.partitionBy("person_id").orderBy("outcome_cohort_id")))
+        .selectExpr("*", "explode(if(place = 1, array(false, true), array(true))) AS with_outcome")
+        .selectExpr("person_id", *(f"if(with_outcome, {name}, NULL) AS {name}" for name in keys[1:]))
+    )
     # Stacking gets tasks of its own, so that none holds both boundaries and exposures.
     intervals = salted_join(observed, followed_for, "person_id", "left", hot=hot, tasks=2 * tasks)
     if not hot and not needs_dividing(intervals, tasks):
